@@ -73,3 +73,35 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     joined = local.join(renamed, on=cond, how="inner")
     out_cols = [c for c in df.columns]
     return joined.select(*[F.col(c) for c in out_cols], (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+
+
+def previous_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
+                    name: str = "previous", num_partitions: int | None = None) -> DataFrame:
+    """Add the ``value`` of the preceding row within the ``keys`` group under ``order`` (NULL for the first).
+
+    Equivalent to ``lag(value) over (partition by keys order by order)``. As in ``position_within`` the rows
+    are range-partitioned so a hot group is spread over several slices; the first row of a slice takes the
+    last value of the same group in the slices before it from a small per-slice summary.
+    """
+    keys = list(keys)
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _cols(order)
+    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    win = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
+    local = (
+        tagged.withColumn("_local_prev", F.lag(value).over(win))
+        .withColumn("_first_in_slice", F.row_number().over(win) == 1)
+    )
+    # Last value of each (slice, group), then for every slice the last value of the slice before it.
+    tails = latest_by(local.withColumn("_v", F.col(value)), ["_slice", *keys], order_cols, ["_v"])
+    carried = tails.withColumn(
+        "_carry", F.lag("_v").over(Window.partitionBy(*keys).orderBy("_slice"))
+    ).select(F.col("_slice").alias("_c_slice"), *[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)], "_carry")
+    cond = F.col("_slice") == F.col("_c_slice")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_c_{i}"))
+    joined = local.join(carried, on=cond, how="left")
+    prev = F.when(F.col("_first_in_slice"), F.col("_carry")).otherwise(F.col("_local_prev"))
+    return joined.select(*[F.col(c) for c in df.columns], prev.alias(name))

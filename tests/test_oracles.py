@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from sellerflow.plans import reporting
+from sellerflow.plans import integrity, inventory, reporting, stores
 
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
@@ -15,6 +15,24 @@ CASES = [
     ("route_orders", reporting.route_orders, reporting.ROUTE_ORDERS_SQL),
     ("store_totals", reporting.store_totals, reporting.STORE_TOTALS_SQL),
     ("daily_store_metrics", reporting.daily_store_metrics, reporting.DAILY_STORE_METRICS_SQL),
+    ("expiring_tokens", stores.expiring_tokens, stores.EXPIRING_TOKENS_SQL),
+    ("store_defaults", stores.store_defaults, stores.STORE_DEFAULTS_SQL),
+    ("current_tokens", stores.current_tokens, stores.CURRENT_TOKENS_SQL),
+    ("token_refresh_job", stores.token_refresh_job, stores.TOKEN_REFRESH_JOB_SQL),
+    ("listing_quota", stores.listing_quota, stores.LISTING_QUOTA_SQL),
+    ("default_policies", stores.default_policies, stores.DEFAULT_POLICIES_SQL),
+    ("product_margins", stores.product_margins, stores.PRODUCT_MARGINS_SQL),
+    ("constraint_violations", integrity.constraint_violations, integrity.CONSTRAINT_VIOLATIONS_SQL),
+    ("duplicate_keys", integrity.duplicate_keys, integrity.DUPLICATE_KEYS_SQL),
+    ("orphan_rows", integrity.orphan_rows, integrity.ORPHAN_ROWS_SQL),
+    ("seed_suppliers", integrity.seed_suppliers, integrity.SEED_SUPPLIERS_SQL),
+    ("cascade_delete_stores", integrity.cascade_delete_stores, integrity.CASCADE_DELETE_STORES_SQL),
+    ("current_orders", integrity.current_orders, integrity.CURRENT_ORDERS_SQL),
+    ("stock_changes", inventory.stock_changes, inventory.STOCK_CHANGES_SQL),
+    ("sync_summary", inventory.sync_summary, inventory.SYNC_SUMMARY_SQL),
+    ("inventory_sync_job", inventory.inventory_sync_job, inventory.INVENTORY_SYNC_JOB_SQL),
+    ("assign_batches", inventory.assign_batches, inventory.ASSIGN_BATCHES_SQL),
+    ("price_history", inventory.price_history, inventory.PRICE_HISTORY_SQL),
 ]
 
 
