@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from sellerflow.plans import integrity, inventory, reporting, stores
+from sellerflow.plans import integrity, inventory, publishing, reporting, stores
 
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
@@ -33,6 +33,19 @@ CASES = [
     ("inventory_sync_job", inventory.inventory_sync_job, inventory.INVENTORY_SYNC_JOB_SQL),
     ("assign_batches", inventory.assign_batches, inventory.ASSIGN_BATCHES_SQL),
     ("price_history", inventory.price_history, inventory.PRICE_HISTORY_SQL),
+    ("validate_listings", publishing.validate_listings, publishing.VALIDATE_LISTINGS_SQL),
+    ("plan_publications", publishing.plan_publications, publishing.PLAN_PUBLICATIONS_SQL),
+    ("add_item_payloads", publishing.add_item_payloads, publishing.ADD_ITEM_PAYLOADS_SQL),
+    ("publish_request_job", publishing.publish_request_job, publishing.PUBLISH_REQUEST_JOB_SQL),
+    ("publish_results_job", publishing.publish_results_job, publishing.PUBLISH_RESULTS_JOB_SQL),
+    ("batch_stats", publishing.batch_stats, publishing.BATCH_STATS_SQL),
+    ("due_listings", publishing.due_listings, publishing.DUE_LISTINGS_SQL),
+    ("recent_results", publishing.recent_results, publishing.RECENT_RESULTS_SQL),
+    ("queue_status", publishing.queue_status, publishing.QUEUE_STATUS_SQL),
+    ("reschedule_failures", publishing.reschedule_failures, publishing.RESCHEDULE_FAILURES_SQL),
+    ("enqueue_listings", publishing.enqueue_listings, publishing.ENQUEUE_LISTINGS_SQL),
+    ("event_counters", publishing.event_counters, publishing.EVENT_COUNTERS_SQL),
+    ("duration_histogram", publishing.duration_histogram, publishing.DURATION_HISTOGRAM_SQL),
 ]
 
 
