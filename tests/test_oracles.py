@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from sellerflow.plans import integrity, inventory, publishing, reporting, stores
+from sellerflow.plans import catalog, integrity, inventory, publishing, reporting, stores
 
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
@@ -46,6 +46,18 @@ CASES = [
     ("enqueue_listings", publishing.enqueue_listings, publishing.ENQUEUE_LISTINGS_SQL),
     ("event_counters", publishing.event_counters, publishing.EVENT_COUNTERS_SQL),
     ("duration_histogram", publishing.duration_histogram, publishing.DURATION_HISTOGRAM_SQL),
+    ("build_prompts", catalog.build_prompts, catalog.BUILD_PROMPTS_SQL),
+    ("finalize_titles", catalog.finalize_titles, catalog.FINALIZE_TITLES_SQL),
+    ("assemble_descriptions", catalog.assemble_descriptions, catalog.ASSEMBLE_DESCRIPTIONS_SQL),
+    ("fallback_keywords", catalog.fallback_keywords, catalog.FALLBACK_KEYWORDS_SQL),
+    ("estimate_ctr", catalog.estimate_ctr, catalog.ESTIMATE_CTR_SQL),
+    ("listing_confidence", catalog.listing_confidence, catalog.LISTING_CONFIDENCE_SQL),
+    ("product_potential", catalog.product_potential, catalog.PRODUCT_POTENTIAL_SQL),
+    ("category_titles", catalog.category_titles, catalog.CATEGORY_TITLES_SQL),
+    ("validate_template_data", catalog.validate_template_data, catalog.VALIDATE_TEMPLATE_DATA_SQL),
+    ("validate_category_fields", catalog.validate_category_fields, catalog.VALIDATE_CATEGORY_FIELDS_SQL),
+    ("template_registry", catalog.template_registry, catalog.TEMPLATE_REGISTRY_SQL),
+    ("templates_by_category", catalog.templates_by_category, catalog.TEMPLATES_BY_CATEGORY_SQL),
 ]
 
 
