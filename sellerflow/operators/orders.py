@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import utc_date
 from sellerflow.functions.ordering import latest_by
+from sellerflow.operators.maintenance import assign_ids
 
 # Order statuses that do not count as sales.
 EXCLUDED_SALE_STATUSES = ["cancelled", "refunded"]
@@ -128,3 +129,27 @@ def daily_store_metrics(orders: DataFrame, listings: DataFrame) -> DataFrame:
         F.when(F.col("views") > 0, F.lit(100.0) * F.col("orders_received") / F.col("views"))
         .otherwise(F.lit(0.0)).alias("conversion_rate"),
     )
+
+
+def new_orders(parsed: DataFrame, stored_orders: DataFrame) -> DataFrame:
+    """Well-formed parsed payloads that start a new order.
+
+    Per order number the earliest delivery wins (by received_at, ties by the smaller delivery id); numbers
+    already stored are dropped (exact match). The winner per number is picked with a map-side
+    aggregation and the stored numbers are matched with an anti join.
+    """
+    good = parsed.filter(F.col("parse_error").isNull())
+    cols = ["delivery_id", "received_at", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
+            "order_date", "product", "quantity", "ship_country"]
+    first = latest_by(good, ["order_number"], ["received_at", "delivery_id"], cols, earliest=True)
+    known = stored_orders.select(F.col("order_number").alias("_known")).filter(F.col("_known").isNotNull())
+    return first.join(known, first.order_number == known._known, "left_anti")
+
+
+def as_order_rows(new: DataFrame, first_id: int) -> DataFrame:
+    """New orders shaped as stored order rows, with consecutive ids after ``first_id`` in arrival order."""
+    numbered = assign_ids(new, first_id, ["received_at", "delivery_id"])
+    return numbered.select(
+        "id", "order_number", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
+        "order_date", "product", "quantity", "ship_country", "delivery_id",
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))

@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from sellerflow.plans import catalog, integrity, inventory, publishing, reporting, stores
+from sellerflow.plans import catalog, intake, integrity, inventory, publishing, reporting, stores
 
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
@@ -58,6 +58,7 @@ CASES = [
     ("validate_category_fields", catalog.validate_category_fields, catalog.VALIDATE_CATEGORY_FIELDS_SQL),
     ("template_registry", catalog.template_registry, catalog.TEMPLATE_REGISTRY_SQL),
     ("templates_by_category", catalog.templates_by_category, catalog.TEMPLATES_BY_CATEGORY_SQL),
+    ("order_intake_job", intake.order_intake_job, intake.ORDER_INTAKE_JOB_SQL),
 ]
 
 
