@@ -77,3 +77,14 @@ def inventory_sync_stream(spark: SparkSession, data_dir: str, sink_dir: str | No
     if applied is None:
         applied = spark.createDataFrame([], APPLIED_SCHEMA)
     return current_stock_from(read_table(spark, data_dir, "products"), applied)
+
+
+INVENTORY_SYNC_STREAM_SQL = """
+WITH r AS (
+  SELECT * FROM stock_feed
+  WHERE supplier_id IS NOT NULL AND supplier_sku IS NOT NULL AND available_quantity IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY supplier_id, supplier_sku ORDER BY observed_at DESC, reading_id DESC) = 1)
+SELECT p.id AS product_id, r.available_quantity AS current_stock, r.reading_id, r.observed_at
+FROM products p JOIN r ON p.supplier_id = r.supplier_id AND p.supplier_sku = r.supplier_sku
+WHERE p.is_active
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators import orders as orders_ops
 from sellerflow.operators.maintenance import max_id
-from sellerflow.plans.intake import NEW_ORDER_COLUMNS, quarantined
+from sellerflow.plans.intake import NEW_ORDER_COLUMNS, ORDER_INTAKE_JOB_SQL, quarantined
 from sellerflow.session import new_run_dir
 from sellerflow.sources.payloads import parse_order_payloads
 from sellerflow.sources.tables import read_table
@@ -59,3 +59,7 @@ def order_intake_stream(spark: SparkSession, data_dir: str, sink_dir: str | None
     if out is None:
         return spark.createDataFrame([], NEW_ORDER_SCHEMA)
     return out.select(*NEW_ORDER_COLUMNS)
+
+
+# The stream's final result equals the batch intake's.
+ORDER_INTAKE_STREAM_SQL = ORDER_INTAKE_JOB_SQL

@@ -89,7 +89,7 @@ def _stateful(key, frames: Iterator[pd.DataFrame], group_state) -> Iterator[pd.D
     yield pd.DataFrame([_row(key[0], st)])
 
 
-def _batch(key, events: pd.DataFrame) -> pd.DataFrame:
+def _batch(key, events):
     return pd.DataFrame([_row(key[0], fold_events(_fresh_state(), events))])
 
 

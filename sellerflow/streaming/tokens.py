@@ -61,3 +61,17 @@ def token_expiry_stream(spark: SparkSession, data_dir: str, sink_dir: str | None
     # Each trigger emits the full current state of the stores it touched; the latest emission wins.
     state = latest_by(emitted, ["store_id"], ["event_at", "event_id"], ["token_expires_at", "event_at", "event_id"])
     return due_from_state(read_table(spark, data_dir, "stores"), state, as_of)
+
+
+TOKEN_EXPIRY_STREAM_SQL = """
+WITH e AS (
+  SELECT * FROM token_events WHERE event_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY event_at DESC, event_id DESC) = 1),
+j AS (
+  SELECT s.id AS store_id, s.is_active,
+         CASE WHEN e.store_id IS NOT NULL THEN e.token_expires_at ELSE s.token_expires_at END AS token_expires_at,
+         e.event_at AS last_event_at
+  FROM stores s LEFT JOIN e ON e.store_id = s.id)
+SELECT store_id, token_expires_at, last_event_at FROM j
+WHERE is_active AND token_expires_at IS NOT NULL AND token_expires_at < TIMESTAMPTZ '2026-01-01 01:00:00+00'
+"""
