@@ -22,14 +22,18 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
               earliest: bool = False) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is greatest (or least with ``earliest``).
 
-    Ties on the whole order tuple pick any of the tied rows, so callers end the tuple with a unique column
-    when the choice matters. Rows whose order tuple is entirely NULL still take part. The result holds
+    Rows that tie on the whole order tuple are ranked further by their own values, so the choice is the
+    same in every run. Rows whose order tuple is entirely NULL still take part. The result holds
     ``keys`` followed by ``columns`` (default: all other columns).
     """
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
     payload = F.struct(*[F.col(c) for c in columns])
-    rank = F.struct(*_cols(order))
+    # Rows that tie on the whole order tuple are told apart by their own (orderable) values, so the pick
+    # does not depend on partitioning or arrival order.
+    types = dict(df.dtypes)
+    tiebreak = [F.col(c) for c in columns if not types.get(c, "").startswith("map")]
+    rank = F.struct(*_cols(order), *tiebreak)
     pick = F.min_by(payload, rank) if earliest else F.max_by(payload, rank)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
