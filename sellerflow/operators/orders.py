@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellerflow.functions.columns import utc_date
+from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal, utc_date
 from sellerflow.functions.ordering import latest_by
 from sellerflow.operators.maintenance import assign_ids
 
@@ -153,3 +153,30 @@ def as_order_rows(new: DataFrame, first_id: int) -> DataFrame:
         "id", "order_number", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
         "order_date", "product", "quantity", "ship_country", "delivery_id",
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+
+
+def apply_fulfilment(orders: DataFrame, confirmations: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """(new order row versions, unknown confirmations) for supplier confirmations.
+
+    Orders are an append log, so a confirmation adds a new version of the order: its current row with the
+    confirmed ``supplier_order_id`` and ``status`` and ``updated_at = as_of``. Confirmations are matched on
+    the exact order number; the latest confirmation per order number (by ``confirmed_at``, then
+    ``confirmation_id``) wins. Confirmations of unknown order numbers are returned apart.
+    """
+    conf = latest_by(confirmations, ["order_number"], ["confirmed_at", "confirmation_id"],
+                     ["supplier_order_id", "status"]).select(
+        "order_number", F.col("supplier_order_id").alias("_sup"), F.col("status").alias("_status"))
+    current = current_orders(orders)
+    versions = current.join(conf, "order_number", "inner")
+    cols = []
+    for name in orders.columns:
+        if name == "supplier_order_id":
+            cols.append(F.col("_sup").alias(name))
+        elif name == "status":
+            cols.append(F.col("_status").alias(name))
+        elif name == "updated_at":
+            cols.append(as_of_literal(as_of or DEFAULT_AS_OF).alias(name))
+        else:
+            cols.append(F.col(name))
+    unknown = confirmations.join(current.select("order_number"), "order_number", "left_anti")
+    return versions.select(*cols), unknown

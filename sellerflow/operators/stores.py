@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_date, as_of_literal
 from sellerflow.functions.ordering import latest_by, position_within
-from sellerflow.operators.maintenance import STORE_DEFAULTS, apply_defaults
+from sellerflow.operators.maintenance import STORE_DEFAULTS, apply_defaults, assign_ids, max_id
 
 # Marketplaces with a token refresh service.
 REFRESH_PLATFORMS = ["ebay", "amazon"]
@@ -130,3 +130,69 @@ def product_margins(products: DataFrame) -> DataFrame:
         (F.lit(100) * (F.col("suggested_price") - F.col("cost_price")) / F.col("suggested_price")).cast("double"),
     )
     return products.select("id", margin.alias("margin_percent"))
+
+
+def register_stores(stores: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_OF,
+                    order_by: tuple[str, ...] = ("requested_at", "request_id")) -> tuple[DataFrame, DataFrame]:
+    """(new stores, rejected candidates) for a load of store registrations.
+
+    A candidate is rejected when its store name or its eBay username already belongs to a store (exact
+    comparison; NULL never matches) or when an earlier candidate of the same load has the same name or
+    username. Accepted stores get the schema defaults and ids above the current maximum, in load order.
+    Two anti joins replace the OR condition, which would otherwise need a nested-loop join.
+    """
+    names = stores.select(F.col("store_name").alias("_n")).where(F.col("_n").isNotNull()).distinct()
+    users = stores.select(F.col("ebay_username").alias("_u")).where(F.col("_u").isNotNull()).distinct()
+    fresh = (candidates.join(names, candidates["store_name"] == names["_n"], "left_anti")
+             .join(users, candidates["ebay_username"] == users["_u"], "left_anti"))
+    first_name = latest_by(fresh.filter(F.col("store_name").isNotNull()), ["store_name"], list(order_by),
+                           list(order_by), earliest=True).select(*[F.col(c).alias(f"_fn_{c}") for c in order_by])
+    first_user = latest_by(fresh.filter(F.col("ebay_username").isNotNull()), ["ebay_username"], list(order_by),
+                           list(order_by), earliest=True).select(*[F.col(c).alias(f"_fu_{c}") for c in order_by])
+    first_name = first_name.withColumn("_first_name", F.lit(True))
+    first_user = first_user.withColumn("_first_user", F.lit(True))
+    cond_n = [fresh[c] == first_name[f"_fn_{c}"] for c in order_by]
+    cond_u = [fresh[c] == first_user[f"_fu_{c}"] for c in order_by]
+    flagged = fresh.join(first_name, cond_n, "left").join(first_user, cond_u, "left")
+    ok = ((F.col("store_name").isNull() | F.col("_first_name").isNotNull())
+          & (F.col("ebay_username").isNull() | F.col("_first_user").isNotNull()))
+    accepted = flagged.filter(ok).select(*fresh.columns)
+    rejected = candidates.join(accepted.select(*order_by), list(order_by), "left_anti").withColumn(
+        "reason", F.lit("store name or eBay username already registered"))
+    with_defaults = apply_defaults(accepted, STORE_DEFAULTS, as_of, timestamp_columns=("created_at", "updated_at"))
+    numbered = assign_ids(with_defaults, max_id(stores), list(order_by))
+    return numbered, rejected
+
+
+# Seconds a granted access token lives when the grant names no lifetime, and the refresh token's lifetime.
+DEFAULT_ACCESS_SECONDS = 7200
+REFRESH_TOKEN_DAYS = 365
+
+
+def record_token_grants(tokens: DataFrame, stores: DataFrame, grants: DataFrame, as_of=DEFAULT_AS_OF
+                        ) -> tuple[DataFrame, DataFrame]:
+    """(current tokens, unmatched grants) after recording OAuth grants.
+
+    The store is named by the part of ``state`` before the first colon (the whole state without one) and
+    matched exactly; among stores sharing a name the smallest id is taken. The access token expires
+    ``expires_in`` seconds (default 7200) after ``as_of``, the refresh token 365 days after it. Grants
+    replace a store's token row whole; the latest grant per store wins.
+    """
+    name = F.substring_index(F.col("state"), ":", 1)
+    by_name = stores.where(F.col("store_name").isNotNull()).groupBy(F.col("store_name").alias("_name")).agg(
+        F.min("id").alias("store_id"))
+    named = grants.withColumn("_name", name)
+    matched = named.join(by_name, "_name", "inner")
+    unmatched = named.join(by_name, "_name", "left_anti").drop("_name").withColumn(
+        "reason", F.lit("no store with this name"))
+    now = as_of_literal(as_of)
+    rows = matched.select(
+        "store_id", F.col("token_ref"),
+        (now + F.make_dt_interval(secs=F.coalesce(F.col("expires_in"), F.lit(DEFAULT_ACCESS_SECONDS)))
+         ).alias("token_expires_at"),
+        (now + F.make_dt_interval(days=F.lit(REFRESH_TOKEN_DAYS))).alias("refresh_expires_at"),
+        now.alias("updated_at"), F.col("granted_seq"))
+    old = tokens.select("store_id", "token_ref", "token_expires_at", "refresh_expires_at", "updated_at",
+                        F.lit(-1).cast("long").alias("granted_seq"))
+    current = latest_by(old.unionByName(rows), ["store_id"], ["updated_at", "granted_seq"])
+    return current.drop("granted_seq"), unmatched
