@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from sellerflow.functions.columns import empty_if_null
 from sellerflow.operators.enrich import (
     assembled_description,
+    parse_supplier_choices,
+    supplier_prompt,
     confidence_score,
     ctr_estimate,
     description_prompt,
@@ -29,6 +31,7 @@ from sellerflow.operators.enrich import (
     title_prompt,
 )
 from sellerflow.operators.models import ModelStep, run_models
+from sellerflow.operators.orders import ROUTED_SUPPLIERS
 from sellerflow.operators.rule_models import default_models
 
 # Generation settings per optimization level: (batch size factor, beams, temperature).
@@ -172,3 +175,28 @@ class _with_params:
         takes_all = any(p.kind == p.VAR_KEYWORD for p in accepted.values())
         params = {k: v for k, v in self.params.items() if takes_all or k in accepted}
         return lambda frame: fn(frame, **params)
+
+
+def choose_suppliers(orders: DataFrame, suppliers: DataFrame, models: Mapping | None = None,
+                     keep: Sequence[str] = ("order_number", "delivery_id")) -> DataFrame:
+    """A supplier per order chosen by the supplier model, the reply parsed, the supplier id and the route.
+
+    ``orders`` carries order_number, product, quantity and ship_country. The supplier id is the smallest
+    id among suppliers named exactly as chosen. The route is the chosen name when it is exactly one of the
+    routed suppliers, else 'unrouted'. A reply that is not a JSON object keeps an error instead of failing.
+    """
+    m = _models(models)
+    prompts = orders.select(*keep, supplier_prompt(F.col("order_number"), F.col("product"), F.col("quantity"),
+                                                   F.col("ship_country")).alias("_prompt"))
+    replies = run_models(prompts, [ModelStep("supplier", m["supplier"], {"prompt": "_prompt"}, "reply")],
+                         keep=list(keep))
+    parsed = replies.select(*keep, "reply", parse_supplier_choices(F.col("reply")).alias("c"), "model_error")
+    ids = suppliers.groupBy(F.col("name").alias("_name")).agg(F.min("id").alias("supplier_id"))
+    joined = parsed.join(ids, F.col("c.supplier") == F.col("_name"), "left")
+    chosen = F.col("c.supplier")
+    return joined.select(
+        *keep, chosen.alias("supplier"), F.col("c.reason").alias("reason"),
+        F.col("c.estimated_cost").alias("estimated_cost"), F.col("c.shipping_days").alias("shipping_days"),
+        "supplier_id",
+        F.coalesce(F.col("model_error"), F.col("c.reply_error")).alias("reply_error"),
+        F.when(chosen.isin(*ROUTED_SUPPLIERS), chosen).otherwise(F.lit("unrouted")).alias("route"))

@@ -68,27 +68,13 @@ def first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplier_choice(spark: SparkSession, data_dir: str, models: Mapping | None = None) -> DataFrame:
-    """A supplier per ordered delivery chosen by a model, its reply parsed, and the supplier's id.
+    """A supplier per ordered delivery chosen by a model, its reply parsed, the supplier's id and route.
 
     The supplier id is the smallest id among suppliers named exactly as chosen; a reply that is not
-    valid JSON keeps its text and an error instead of failing the job.
+    valid JSON keeps an error instead of failing the job.
     """
-    m = {**default_models(), **(models or {})}
-    orders = first_deliveries(spark, data_dir).select(
-        "order_number", "delivery_id",
-        enrich.supplier_prompt(F.col("order_number"), F.col("product"), F.col("quantity"), F.col("ship_country"))
-        .alias("_prompt"))
-    replies = run_models(orders, [ModelStep("supplier", m["supplier"], {"prompt": "_prompt"}, "reply")],
-                         keep=["order_number", "delivery_id"])
-    parsed = replies.select("order_number", "delivery_id", "reply", enrich.parse_supplier_choices(F.col("reply")).alias("c"),
-                            "model_error")
-    suppliers = (read_table(spark, data_dir, "suppliers").groupBy("name").agg(F.min("id").alias("supplier_id"))
-                 .withColumnRenamed("name", "_name"))
-    joined = parsed.join(suppliers, F.col("c.supplier") == F.col("_name"), "left")
-    return joined.select("order_number", "delivery_id", F.col("c.supplier").alias("supplier"),
-                         F.col("c.reason").alias("reason"), F.col("c.estimated_cost").alias("estimated_cost"),
-                         F.col("c.shipping_days").alias("shipping_days"), "supplier_id",
-                         F.coalesce(F.col("model_error"), F.col("c.reply_error")).alias("reply_error"))
+    return optimize.choose_suppliers(first_deliveries(spark, data_dir), read_table(spark, data_dir, "suppliers"),
+                                     models)
 
 
 def optimize_with_retry(products: DataFrame, models: Mapping | None = None, marketplace: str = "ebay",

@@ -26,11 +26,15 @@ def batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return path_exists(spark, f"{folder}/batch_id={batch_id}/_SUCCESS")
 
 
-def write_batch(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(spark: SparkSession, df: DataFrame, folder: str, batch_id: int,
+                partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=N`` unless that batch is already committed."""
     if batch_committed(spark, folder, batch_id):
         return
-    df.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:

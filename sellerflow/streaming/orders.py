@@ -2,17 +2,21 @@
 
 Each micro-batch is parsed, its malformed deliveries are quarantined, the earliest delivery per order
 number is kept, and numbers already stored (in the orders table or in earlier batches of this stream)
-are dropped however late they arrive. The stream's own output table is the memory of seen numbers, so
+are dropped however late they arrive. The new orders then get a supplier from the supplier model and are
+routed: ``routed/`` holds one row per new order with its supplier and route, partitioned by route. The stream's own output table is the memory of seen numbers, so
 the result survives stop and restart from the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.operators import orders as orders_ops
 from sellerflow.operators.maintenance import max_id
+from sellerflow.operators.optimize import choose_suppliers
 from sellerflow.plans.intake import NEW_ORDER_COLUMNS, ORDER_INTAKE_JOB_SQL, quarantined
 from sellerflow.session import new_run_dir
 from sellerflow.sources.payloads import parse_order_payloads
@@ -25,14 +29,15 @@ NEW_ORDER_SCHEMA = ("order_number string, store_id bigint, platform_order_id str
 
 
 def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Consume all available deliveries into ``sink_dir`` (orders/ and quarantine/ per batch)."""
+                       max_files_per_trigger: int | None = None, models: Mapping | None = None) -> None:
+    """Consume all available deliveries into ``sink_dir`` (orders/, quarantine/ and routed/ per batch)."""
     stored = read_table(spark, data_dir, "shop_orders").select("id", "order_number")
+    suppliers = read_table(spark, data_dir, "suppliers")
     stored_max = max_id(stored)
-    orders_dir, quarantine_dir = f"{sink_dir}/orders", f"{sink_dir}/quarantine"
+    orders_dir, quarantine_dir, routed_dir = f"{sink_dir}/orders", f"{sink_dir}/quarantine", f"{sink_dir}/routed"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(spark, orders_dir, batch_id) and batch_committed(spark, quarantine_dir, batch_id):
+        if all(batch_committed(spark, d, batch_id) for d in (orders_dir, quarantine_dir, routed_dir)):
             return
         parsed = parse_order_payloads(batch)
         write_batch(spark, quarantined(parsed), quarantine_dir, batch_id)
@@ -45,6 +50,8 @@ def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkp
             base = max(base, max_id(earlier))
         rows = orders_ops.as_order_rows(orders_ops.new_orders(parsed, known), base)
         write_batch(spark, rows, orders_dir, batch_id)
+        written = spark.read.parquet(f"{orders_dir}/batch_id={batch_id}")
+        write_batch(spark, choose_suppliers(written, suppliers, models), routed_dir, batch_id, ["route"])
 
     stream = table_stream(spark, data_dir, "order_payloads", max_files_per_trigger)
     run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", name=None)

@@ -4,11 +4,13 @@ Each test splits the streamed table into three Parquet parts in received order.
 parts; the third part then arrives and the stream restarts from its checkpoint.
 """
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import compare
 from sellerflow.plans import intake
@@ -109,7 +111,6 @@ def brute_force_states(rows):
                 if retries < 3:
                     retries += 1
                     status = "scheduled"
-                    import datetime as dt
                     due = e["event_at"] + dt.timedelta(minutes=5 * retries)
                 else:
                     status, due = "failed", None
@@ -139,3 +140,15 @@ def test_publication_state_stream_matches_plain_fold(spark, stage, sf_dir):
 
 def test_batch_intake_equals_sql(spark, sf_dir):
     compare(intake.order_intake_job(spark, sf_dir), intake.ORDER_INTAKE_JOB_SQL, sf_dir)
+
+
+def test_order_stream_routes_every_new_order(spark, stage, sf_dir):
+    data, parts, sink = stage("order_payloads", "received_at")
+    release(parts, data, "order_payloads")
+    result = orders.order_intake_stream(spark, data, sink_dir=sink, max_files_per_trigger=2)
+    routed = spark.read.parquet(f"{sink}/routed")
+    assert routed.select("order_number").distinct().count() == routed.count() == result.count()
+    routes = {r["route"] for r in routed.select("route").distinct().collect()}
+    assert routes <= {"amazon", "cj", "eprolo", "unrouted"}
+    bad = routed.filter((F.col("route") != "unrouted") & (F.col("route") != F.col("supplier")))
+    assert bad.count() == 0
