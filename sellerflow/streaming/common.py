@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sellerflow.sources.tables import SCHEMAS
 
@@ -68,14 +69,24 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  output_mode: str = "append", name: str | None = None) -> None:
-    """Process everything available now through ``handler`` and stop; restarts resume from ``checkpoint``."""
+                  output_mode: str = "append", name: str | None = None, every: str | None = None
+                  ) -> StreamingQuery | None:
+    """Run ``handler`` on the stream's micro-batches; restarts resume from ``checkpoint``.
+
+    Without ``every`` everything available now is processed and the call returns when done. With
+    ``every`` (for example ``"30 minutes"``) a micro-batch starts on that schedule and the running query
+    is returned to the caller.
+    """
     writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()
+    if every:
+        return query
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
+    return None

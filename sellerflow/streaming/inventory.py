@@ -32,7 +32,9 @@ def applied_readings(readings: DataFrame) -> DataFrame:
 
 
 def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None, as_of: str = DEFAULT_AS_OF) -> None:
+                         max_files_per_trigger: int | None = None, as_of: str = DEFAULT_AS_OF,
+                         every: str | None = None):
+    """Apply readings into ``sink_dir``: everything available now, or on a schedule such as ``"30 minutes"``."""
     products = read_table(spark, data_dir, "products")
     listings = read_table(spark, data_dir, "listings")
     active = products.filter(F.col("is_active"))
@@ -56,7 +58,7 @@ def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, chec
                     f"{sink_dir}/system_logs", batch_id)
 
     stream = applied_readings(table_stream(spark, data_dir, "stock_feed", max_files_per_trigger))
-    run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update")
+    return run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)
 
 
 def current_stock_from(products: DataFrame, applied: DataFrame) -> DataFrame:

@@ -42,12 +42,13 @@ def due_from_state(stores: DataFrame, state: DataFrame, as_of=DEFAULT_AS_OF,
 
 
 def start_token_watch(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                      max_files_per_trigger: int | None = None, as_of=DEFAULT_AS_OF) -> None:
+                      max_files_per_trigger: int | None = None, as_of=DEFAULT_AS_OF, every: str | None = None):
+    """Fold token events into ``sink_dir``: everything available now, or on a schedule such as ``"1 hour"``."""
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(spark, updated, f"{sink_dir}/state", batch_id)
 
     stream = latest_token_state(table_stream(spark, data_dir, "token_events", max_files_per_trigger), as_of)
-    run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update")
+    return run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)
 
 
 def token_expiry_stream(spark: SparkSession, data_dir: str, sink_dir: str | None = None, as_of=DEFAULT_AS_OF,

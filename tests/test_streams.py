@@ -152,3 +152,15 @@ def test_order_stream_routes_every_new_order(spark, stage, sf_dir):
     assert routes <= {"amazon", "cj", "eprolo", "unrouted"}
     bad = routed.filter((F.col("route") != "unrouted") & (F.col("route") != F.col("supplier")))
     assert bad.count() == 0
+
+
+def test_scheduled_token_watch_runs_until_stopped(spark, stage, sf_dir):
+    data, parts, sink = stage("token_events", "event_id")
+    release(parts, data, "token_events")
+    query = tokens.start_token_watch(spark, data, sink, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = tokens.token_expiry_stream(spark, data, sink_dir=sink)
+    compare(result, tokens.TOKEN_EXPIRY_STREAM_SQL, sf_dir)
