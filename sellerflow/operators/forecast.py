@@ -214,29 +214,49 @@ def predict_series(coef: dict, dates: list[_dt.date], interval: float = 0.8) ->
                          "yhat_upper": np.maximum(upper, yhat)})
 
 
-def daily_revenue(orders: DataFrame, key: str = "store_id") -> DataFrame:
-    """Daily revenue per store from current orders, zero-filled from each store's first to last order day.
+def daily_sales(orders: DataFrame, key: str = "store_id") -> DataFrame:
+    """Revenue per store and UTC day on the days a store has sales (current, not cancelled or refunded).
 
-    Orders are collapsed to their latest stored row, cancelled and refunded ones are left out, and amounts
-    are summed per store and UTC day with a map-side partial aggregation before any shuffle.
+    Orders are collapsed to their latest stored row and summed per store and day with a map-side partial
+    aggregation, so a store with a large share of the orders is pre-aggregated before the shuffle.
     """
     sales = sale_orders(orders).filter(F.col(key).isNotNull())
-    daily = sales.groupBy(key, utc_date("order_date").alias("ds")).agg(
+    return sales.groupBy(key, utc_date("order_date").alias("ds")).agg(
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).cast("double").alias("y"))
+
+
+def daily_revenue(orders: DataFrame, key: str = "store_id") -> DataFrame:
+    """Daily revenue per store, zero-filled from each store's first to last sales day."""
+    daily = daily_sales(orders, key)
     spans = daily.groupBy(key).agg(F.min("ds").alias("_first"), F.max("ds").alias("_last"))
     calendar = spans.select(key, F.explode(F.sequence("_first", "_last")).alias("ds"))
     return (calendar.join(daily, [key, "ds"], "left")
             .select(key, "ds", F.coalesce(F.col("y"), F.lit(0.0)).alias("y")))
 
 
-def fit_sales_models(history: DataFrame, key: str = "store_id") -> DataFrame:
-    """One coefficient row per series of ``history`` (key, ds date, y double)."""
+def _zero_filled(pdf: pd.DataFrame) -> tuple[list[_dt.date], np.ndarray]:
+    """Consecutive days from the first to the last day of a series, missing days as zero."""
+    days = pd.to_datetime(pdf["ds"])
+    sums = pdf.assign(ds=days).groupby("ds")["y"].sum()
+    full = sums.reindex(pd.date_range(days.min(), days.max(), freq="D"), fill_value=0.0)
+    return list(full.index.date), full.to_numpy(dtype=float)
+
+
+def fit_sales_models(history: DataFrame, key: str = "store_id", partitions: int | None = None) -> DataFrame:
+    """One coefficient row per series of ``history`` (key, ds date, y double).
+
+    Days missing from a series count as zero between its first and last day, so ``history`` may hold only
+    the days with sales. History is small in bytes but each series costs a regression, so it is
+    hash-partitioned by series into ``partitions`` tasks (default ``spark.sql.shuffle.partitions``) with an
+    explicit repartition, which adaptive execution keeps instead of merging everything into one task.
+    """
     key_type = dict(history.dtypes)[key]
+    n = partitions or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    history = history.repartition(n, key)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        dates = list(pd.to_datetime(pdf["ds"]).dt.date)
-        coef = fit_series(dates, pdf["y"].to_numpy(dtype=float))
+        dates, y = _zero_filled(pdf)
+        coef = fit_series(dates, y)
         return pd.DataFrame([{key: pdf[key].iloc[0], **coef}])
 
     return history.groupBy(key).applyInPandas(fit, f"{key} {key_type}, {COEFFICIENT_SCHEMA}")

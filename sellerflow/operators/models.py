@@ -6,8 +6,9 @@ weights load once per worker, not per row or per batch. A batch function takes a
 input columns for up to ``batch_size`` rows and returns one output per row, in order.
 
 Only the narrow input columns and the columns a caller asks to keep cross from the JVM to Python, as Arrow
-batches; rows never shuffle. A failing batch is retried row by row so that one bad input marks only its own
-row (``model_error``) and never loses the rest of the partition.
+batches, after one round-robin repartition that spreads the model work evenly over tasks. A failing batch
+is retried row by row so that one bad input marks only its own row (``model_error``) and never loses the
+rest of the partition.
 """
 
 from __future__ import annotations
@@ -78,11 +79,16 @@ def _run_batch(fn: Callable, frame: pd.DataFrame, params: dict, task: str) -> tu
 
 
 def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], batch_size: int = 64,
-               error_col: str = "model_error") -> DataFrame:
+               error_col: str = "model_error", partitions: int | None = None) -> DataFrame:
     """Run every step on every row of ``df``; return ``keep`` columns, one column per step and ``error_col``.
 
     Steps run in order within the same Python task, so several models share one pass over the data. The
     first error of a row is reported; the other steps still run on it.
+
+    Model calls cost far more per row than moving the narrow input columns, so rows are first spread
+    round-robin over ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``). That decouples the
+    parallelism of inference from the file layout, where one large row group would otherwise be one task.
+    Pass ``partitions=0`` to keep the input partitioning.
     """
     in_cols = []
     for i, step in enumerate(steps):
@@ -90,6 +96,9 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
             c = F.col(col) if isinstance(col, str) else col
             in_cols.append(c.alias(f"_s{i}_{name}"))
     narrow = df.select(*[F.col(k) for k in keep], *in_cols)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if partitions is None else partitions
+    if n > 0:
+        narrow = narrow.repartition(n)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields if f.name in keep]
                        + [f"`{s.output}` {TASK_TYPES[s.task]}" for s in steps] + [f"`{error_col}` string"])
     keep = list(keep)

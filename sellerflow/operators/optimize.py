@@ -3,8 +3,8 @@
 ``optimize_listings`` builds model inputs with native expressions, runs the title, description and entity
 models in one Python pass, applies the marketplace title rules and assembles the description on the JVM,
 scores the sentiment of the generated description in a second Python pass, and finishes with the CTR and
-confidence formulas. ``optimize_catalog`` is the bulk form that keeps every input column. Both are narrow
-(map-only) plans: rows never shuffle, so they scale with the number of tasks.
+confidence formulas. ``optimize_catalog`` is the bulk form that keeps every input column. The only
+exchange is the round-robin spread of the model inputs over tasks; there is no join or aggregation.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def optimize_listings(products: DataFrame, models: Mapping | None = None, market
     second = run_models(shaped, [ModelStep("sentiment", m["sentiment"], {"text": "optimized_description"},
                                            "_sentiment")],
                         keep=["id", "confidence", "_err1", "optimized_title", "optimized_description", "keywords"],
-                        batch_size=batch_size, error_col="_err2")
+                        batch_size=batch_size, error_col="_err2", partitions=0)
     sentiment = normalize_sentiment(F.col("_sentiment.label"), F.col("_sentiment.score"), "unit")
     return second.select(
         "id", "optimized_title", "optimized_description", "keywords",

@@ -12,7 +12,7 @@ from sellerflow.sources.tables import read_table, write_and_reload, write_snapsh
 def sales_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted trend, seasonality and holiday coefficients of every store's daily revenue, stored as a table."""
     run_dir = new_run_dir(spark, "sales_model_fit")
-    history = forecast.daily_revenue(read_table(spark, data_dir, "shop_orders"))
+    history = forecast.daily_sales(read_table(spark, data_dir, "shop_orders"))
     return write_and_reload(spark, forecast.fit_sales_models(history), f"{run_dir}/models")
 
 
@@ -23,7 +23,7 @@ def sales_forecast(spark: SparkSession, data_dir: str, periods: int = 30) -> Dat
     that have no model (no sales history) are written to an ``errors`` table of the same run.
     """
     run_dir = new_run_dir(spark, "sales_forecast")
-    history = forecast.daily_revenue(read_table(spark, data_dir, "shop_orders"))
+    history = forecast.daily_sales(read_table(spark, data_dir, "shop_orders"))
     models = write_and_reload(spark, forecast.fit_sales_models(history), f"{run_dir}/models")
     stores = read_table(spark, data_dir, "stores").withColumnRenamed("id", "store_id")
     write_snapshot(forecast.unmodelled_series(stores, models), f"{run_dir}/errors")
