@@ -41,8 +41,10 @@ def duration_histogram(observations: DataFrame, label: str = "marketplace", valu
 
 def model_latency_summary(calls: DataFrame, model: str = "model", operation: str = "operation",
                           seconds: str = "seconds") -> DataFrame:
-    """Call count and total time per (model, operation)."""
-    return calls.groupBy(model, operation).agg(F.count(F.lit(1)).alias("calls"), F.sum(seconds).alias("total_seconds"))
+    """Call count, total and mean time per (model, operation); a partial aggregation on the JVM."""
+    return calls.groupBy(model, operation).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(seconds).alias("total_seconds"),
+        (F.avg(seconds) * F.lit(1000.0)).alias("mean_ms"))
 
 
 def latest_gauges(observations: DataFrame, labels: list[str], value: str = "value", ts: str = "observed_at",

@@ -14,6 +14,7 @@ rest of the partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+import time
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -79,7 +80,8 @@ def _run_batch(fn: Callable, frame: pd.DataFrame, params: dict, task: str) -> tu
 
 
 def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], batch_size: int = 64,
-               error_col: str = "model_error", partitions: int | None = None) -> DataFrame:
+               error_col: str = "model_error", partitions: int | None = None,
+               timing_col: str | None = None) -> DataFrame:
     """Run every step on every row of ``df``; return ``keep`` columns, one column per step and ``error_col``.
 
     Steps run in order within the same Python task, so several models share one pass over the data. The
@@ -89,6 +91,9 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
     round-robin over ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``). That decouples the
     parallelism of inference from the file layout, where one large row group would otherwise be one task.
     Pass ``partitions=0`` to keep the input partitioning.
+
+    With ``timing_col`` each row also gets a map from task to the seconds its model call took (the batch
+    time shared evenly over the batch's rows); ``model_call_log`` turns it into a call log.
     """
     in_cols = []
     for i, step in enumerate(steps):
@@ -100,7 +105,8 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
     if n > 0:
         narrow = narrow.repartition(n)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields if f.name in keep]
-                       + [f"`{s.output}` {TASK_TYPES[s.task]}" for s in steps] + [f"`{error_col}` string"])
+                       + [f"`{s.output}` {TASK_TYPES[s.task]}" for s in steps] + [f"`{error_col}` string"]
+                       + ([f"`{timing_col}` map<string,double>"] if timing_col else []))
     keep = list(keep)
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,14 +116,24 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
                 chunk = batch.iloc[start:start + batch_size].reset_index(drop=True)
                 out = chunk[keep].copy()
                 errors = [None] * len(chunk)
+                seconds = {}
                 for i, (step, fn) in enumerate(zip(steps, fns)):
                     prefix = f"_s{i}_"
                     frame = chunk[[c for c in chunk.columns if c.startswith(prefix)]]
                     frame.columns = [c[len(prefix):] for c in frame.columns]
+                    started = time.perf_counter()
                     values, errs = _run_batch(fn, frame, step.params, step.task)
+                    seconds[step.task] = (time.perf_counter() - started) / max(len(chunk), 1)
                     out[step.output] = values
                     errors = [e0 if e0 is not None else e1 for e0, e1 in zip(errors, errs)]
                 out[error_col] = errors
+                if timing_col:
+                    out[timing_col] = [dict(seconds)] * len(chunk)
                 yield out
 
     return narrow.mapInPandas(infer, schema)
+
+
+def model_call_log(results: DataFrame, timing_col: str = "model_seconds", key: str = "id") -> DataFrame:
+    """One row per (input row, model task) with the seconds attributed to that call."""
+    return results.select(key, F.explode(timing_col).alias("operation", "seconds"))

@@ -16,7 +16,8 @@ from sellerflow.functions.ordering import latest_by
 from sellerflow.operators import optimize
 from sellerflow.operators import enrich
 from sellerflow.operators.incremental import process_with_retry
-from sellerflow.operators.models import ModelStep, run_models
+from sellerflow.operators.metrics import model_latency_summary as summarize
+from sellerflow.operators.models import ModelStep, model_call_log, run_models
 from sellerflow.operators.rule_models import default_models
 from sellerflow.session import new_run_dir
 from sellerflow.sources.payloads import parse_order_payloads
@@ -107,3 +108,15 @@ def listing_enrichment_job(spark: SparkSession, data_dir: str, models: Mapping |
     products = read_table(spark, data_dir, "products")
     results = optimize_with_retry(products, models, marketplace, language, run_dir=f"{run_dir}/work")
     return write_and_reload(spark, results, f"{run_dir}/results")
+
+
+def model_latency_summary(spark: SparkSession, data_dir: str, models: Mapping | None = None,
+                          model_name: str = "rule-based") -> DataFrame:
+    """Calls and time per model task over one enrichment of the whole catalog.
+
+    Each product makes one call per task (title, description, entities, sentiment); the seconds of a batch
+    are shared over its rows. Counts are exact; times are measurements of this run.
+    """
+    results = optimize.optimize_listings(read_table(spark, data_dir, "products"), models, timings=True)
+    calls = model_call_log(results).withColumn("model", F.lit(model_name))
+    return summarize(calls)
