@@ -124,3 +124,24 @@ def test_no_unpartitioned_window_over_fact_tables(spark, small_dir, job):
         if re.search(r"\bWindow \[", line):
             # Window [functions], [partition columns], [order columns]
             assert not re.search(r"\], \[\], \[", line), line
+
+
+def test_due_listings_per_marketplace_matches_plain_python(spark, small_dir):
+    from sellerflow.operators import queue
+
+    events = read_table(spark, small_dir, "publish_events")
+    items = queue.queue_items(events).filter(F.col("scheduled_at") <= F.lit(dt.datetime(2026, 1, 1))).collect()
+    out = queue.due_listings(events, "2026-01-01 00:00:00", limit=3, per="marketplace")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    got = {}
+    for r in out.collect():
+        got.setdefault(r["marketplace"], []).append((r["rank"], r["queue_id"]))
+    expected = {}
+    for r in sorted(items, key=lambda r: (r["priority"] is None, r["priority"] or 0, r["scheduled_at"],
+                                          r["queue_id"])):
+        expected.setdefault(r["marketplace"], [])
+        if len(expected[r["marketplace"]]) < 3:
+            expected[r["marketplace"]].append((len(expected[r["marketplace"]]) + 1, r["queue_id"]))
+    assert {m: sorted(v) for m, v in got.items()} == expected
+    # Each task keeps at most ``limit`` rows per marketplace before the shuffle.
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
