@@ -100,3 +100,39 @@ def referenced(child: DataFrame, removed_keys: DataFrame, fk: str, key: str = "i
     """Child rows whose ``fk`` is among ``removed_keys``."""
     return child.join(removed_keys.select(F.col(key).alias("_removed_key")),
                       child[fk] == F.col("_removed_key"), "left_semi")
+
+
+# Rows removed together with a parent row (declared ON DELETE CASCADE rules): parent table -> list of
+# (child table, foreign key column).
+CASCADES: dict[str, list[tuple[str, str]]] = {
+    "stores": [("business_policies", "store_id"), ("token_events", "store_id"), ("oauth_tokens", "store_id"),
+               ("listings", "store_id"), ("shop_orders", "store_id"), ("store_metrics", "store_id")],
+    "products": [("listings", "product_id"), ("ai_queue", "product_id")],
+    "listings": [("shop_orders", "listing_id")],
+}
+
+
+def cascade_delete(tables: dict[str, DataFrame], table: str, removed_keys: DataFrame, key: str = "id",
+                   cascades: dict[str, list[tuple[str, str]]] = CASCADES) -> dict[str, DataFrame]:
+    """Tables after deleting the rows of ``table`` whose ``key`` is in ``removed_keys``, with every
+    dependent row of the given tables removed in dependency order (a removed listing removes its orders).
+
+    Rows whose foreign key is NULL stay. Each step is an anti join against the removed keys of its parent,
+    so no step needs more than the key column of the parent's removed rows. Tables missing from ``tables``
+    are skipped.
+    """
+    removed = {table: removed_keys.select(F.col(key).alias("id"))}
+    kept = dict(tables)
+    kept[table] = keep_unreferenced(tables[table], removed[table], key)
+    pending = [table]
+    while pending:
+        parent = pending.pop(0)
+        for child, fk in cascades.get(parent, []):
+            if child not in kept:
+                continue
+            if child in cascades:
+                gone = referenced(kept[child], removed[parent], fk).select("id")
+                removed[child] = gone if child not in removed else removed[child].unionByName(gone)
+                pending.append(child)
+            kept[child] = keep_unreferenced(kept[child], removed[parent], fk)
+    return kept

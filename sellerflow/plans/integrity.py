@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators import integrity
 from sellerflow.operators import orders as orders_ops
-from sellerflow.operators.maintenance import assign_ids, insert_if_absent, keep_unreferenced, max_id, referenced
+from sellerflow.operators.maintenance import assign_ids, cascade_delete, insert_if_absent, max_id
 from sellerflow.session import new_run_dir
 from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot
 
@@ -153,17 +153,10 @@ def cascade_delete_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "cascade_delete_stores")
     stores = read_table(spark, data_dir, "stores")
     deleted = stores.filter(F.col("status") == "inactive").select("id")
-    kept_stores = stores.filter(~(F.col("status") == "inactive") | F.col("status").isNull())
-    kept = {"stores": kept_stores}
     originals = {"stores": stores}
     for name in STORE_CHILDREN:
         originals[name] = read_table(spark, data_dir, name)
-    removed_listings = referenced(originals["listings"], deleted, "store_id").select("id")
-    kept["business_policies"] = keep_unreferenced(originals["business_policies"], deleted, "store_id")
-    kept["token_events"] = keep_unreferenced(originals["token_events"], deleted, "store_id")
-    kept["listings"] = keep_unreferenced(originals["listings"], deleted, "store_id")
-    kept["shop_orders"] = keep_unreferenced(
-        keep_unreferenced(originals["shop_orders"], deleted, "store_id"), removed_listings, "listing_id")
+    kept = cascade_delete(originals, "stores", deleted)
     rows = []
     for name in ["stores", "business_policies", "token_events", "listings", "shop_orders"]:
         snap = write_and_reload(spark, kept[name], f"{run_dir}/{name}")

@@ -145,3 +145,22 @@ def test_registry_file_round_trip(spark, tmp_path):
     back = registry_files.load_saved_templates(spark, out)
     w2 = {r["template_id"]: r for r in tpl.registry(back)[0].collect()}
     assert w2["lamp"]["version"] == "2.0.0" and back.count() == 5
+
+
+def test_cascade_delete_follows_dependencies(spark):
+    from sellerflow.operators.maintenance import cascade_delete
+
+    tables = {
+        "products": spark.createDataFrame([(1,), (2,)], "id bigint"),
+        "listings": spark.createDataFrame([(10, 1, 5), (11, 2, 5), (12, None, 6)],
+                                          "id bigint, product_id bigint, store_id bigint"),
+        "shop_orders": spark.createDataFrame([(100, 10, 5), (101, 11, 5), (102, None, 5)],
+                                             "id bigint, listing_id bigint, store_id bigint"),
+    }
+    removed = spark.createDataFrame([(1,)], "id bigint")
+    kept = cascade_delete(tables, "products", removed)
+    assert sorted(r["id"] for r in kept["products"].collect()) == [2]
+    assert sorted(r["id"] for r in kept["listings"].collect()) == [11, 12]
+    assert sorted(r["id"] for r in kept["shop_orders"].collect()) == [101, 102]
+    by_store = cascade_delete(tables, "listings", spark.createDataFrame([(11,)], "id bigint"))
+    assert sorted(r["id"] for r in by_store["shop_orders"].collect()) == [100, 102]
