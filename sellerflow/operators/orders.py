@@ -131,18 +131,25 @@ def daily_store_metrics(orders: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def new_orders(parsed: DataFrame, stored_orders: DataFrame) -> DataFrame:
+def new_orders(parsed: DataFrame, stored_orders: DataFrame, few_candidates: bool = False) -> DataFrame:
     """Well-formed parsed payloads that start a new order.
 
     Per order number the earliest delivery wins (by received_at, ties by the smaller delivery id); numbers
     already stored are dropped (exact match). The winner per number is picked with a map-side
     aggregation and the stored numbers are matched with an anti join.
+
+    With ``few_candidates`` (a micro-batch against a large order log) the stored numbers among the
+    candidates are found first with a semi join whose build side is the candidate numbers: Spark broadcasts
+    that side when its measured size allows, so the log is only scanned, never shuffled.
     """
     good = parsed.filter(F.col("parse_error").isNull())
     cols = ["delivery_id", "received_at", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
             "order_date", "product", "quantity", "ship_country"]
     first = latest_by(good, ["order_number"], ["received_at", "delivery_id"], cols, earliest=True)
     known = stored_orders.select(F.col("order_number").alias("_known")).filter(F.col("_known").isNotNull())
+    if few_candidates:
+        candidates = first.select(F.col("order_number").alias("_candidate"))
+        known = known.join(candidates, known._known == candidates._candidate, "left_semi")
     return first.join(known, first.order_number == known._known, "left_anti")
 
 

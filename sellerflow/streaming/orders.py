@@ -48,7 +48,7 @@ def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkp
             earlier = earlier.filter(F.col("batch_id") != batch_id)
             known = known.unionByName(earlier.select("order_number"))
             base = max(base, max_id(earlier))
-        rows = orders_ops.as_order_rows(orders_ops.new_orders(parsed, known), base)
+        rows = orders_ops.as_order_rows(orders_ops.new_orders(parsed, known, few_candidates=True), base)
         write_batch(spark, rows, orders_dir, batch_id)
         written = spark.read.parquet(f"{orders_dir}/batch_id={batch_id}")
         write_batch(spark, choose_suppliers(written, suppliers, models), routed_dir, batch_id, ["route"])
