@@ -47,12 +47,14 @@ def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, chec
         changes = active.join(pairs, inv.PAIR, "inner").filter(
             ~F.col("available_quantity").eqNullSafe(F.col("current_stock"))).select(
             F.col("id").alias("product_id"), F.col("available_quantity").alias("new_stock"))
-        new_products, new_listings = inv.apply_stock(products, listings, changes, as_of)
+        # Only the changed products and their listings are touched: both tables are first cut down to them
+        # with semi joins against the trigger's (small) change set, then updated.
         changed_ids = changes.select(F.col("product_id").alias("_cid"))
-        write_batch(spark, new_products.join(changed_ids, F.col("id") == F.col("_cid"), "left_semi"),
-                    f"{sink_dir}/products", batch_id)
-        write_batch(spark, new_listings.join(changed_ids, F.col("product_id") == F.col("_cid"), "left_semi"),
-                    f"{sink_dir}/listings", batch_id)
+        touched_products = products.join(changed_ids, F.col("id") == F.col("_cid"), "left_semi")
+        touched_listings = listings.join(changed_ids, F.col("product_id") == F.col("_cid"), "left_semi")
+        new_products, new_listings = inv.apply_stock(touched_products, touched_listings, changes, as_of)
+        write_batch(spark, new_products, f"{sink_dir}/products", batch_id)
+        write_batch(spark, new_listings, f"{sink_dir}/listings", batch_id)
         counts = changes.agg(F.count(F.lit(1)).alias("products_updated")).withColumn("trigger", F.lit(batch_id))
         write_batch(spark, log_records(counts, "info", "inventory_stream", "Stock readings applied", as_of),
                     f"{sink_dir}/system_logs", batch_id)
