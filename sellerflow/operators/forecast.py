@@ -254,7 +254,7 @@ def fit_sales_models(history: DataFrame, key: str = "store_id", partitions: int
     n = partitions or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     history = history.repartition(n, key)
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(pdf):
         dates, y = _zero_filled(pdf)
         coef = fit_series(dates, y)
         return pd.DataFrame([{key: pdf[key].iloc[0], **coef}])

@@ -9,6 +9,7 @@ exchange is the round-robin spread of the model inputs over tasks; there is no j
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -174,8 +175,6 @@ class _with_params:
         self.cache_key = (getattr(loader, "cache_key", loader), tuple(sorted(params.items())))
 
     def __call__(self):
-        import inspect
-
         fn = self.loader()
         accepted = inspect.signature(fn).parameters
         takes_all = any(p.kind == p.VAR_KEYWORD for p in accepted.values())

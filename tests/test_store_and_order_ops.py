@@ -164,3 +164,22 @@ def test_cascade_delete_follows_dependencies(spark):
     assert sorted(r["id"] for r in kept["shop_orders"].collect()) == [101, 102]
     by_store = cascade_delete(tables, "listings", spark.createDataFrame([(11,)], "id bigint"))
     assert sorted(r["id"] for r in by_store["shop_orders"].collect()) == [100, 102]
+
+
+def test_latest_gauges_and_model_latency(spark):
+    from sellerflow.operators.metrics import latest_gauges, model_latency_summary
+
+    obs = spark.createDataFrame([
+        (1, "ebay", 5, 10.0, dt.datetime(2025, 1, 1)),
+        (2, "ebay", 5, 12.0, dt.datetime(2025, 1, 2)),
+        (3, "ebay", 5, 11.0, dt.datetime(2025, 1, 2)),
+        (4, "amazon", 7, 3.0, dt.datetime(2025, 1, 1)),
+    ], "id bigint, marketplace string, store_id bigint, value double, observed_at timestamp")
+    got = {(r["marketplace"], r["store_id"]): r["value"]
+           for r in latest_gauges(obs, ["marketplace", "store_id"]).collect()}
+    assert got == {("ebay", 5): 11.0, ("amazon", 7): 3.0}
+    calls = spark.createDataFrame([("m", "title", 0.5), ("m", "title", 1.5), ("m", "sentiment", 0.25)],
+                                  "model string, operation string, seconds double")
+    out = {r["operation"]: r for r in model_latency_summary(calls).collect()}
+    assert out["title"]["calls"] == 2 and out["title"]["total_seconds"] == 2.0
+    assert out["title"]["mean_ms"] == pytest.approx(1000.0)
