@@ -13,11 +13,13 @@ rest of the partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import hashlib
 import time
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,24 @@ Loader = Callable[[], Callable[[pd.DataFrame], Sequence]]
 _LOADED: dict[object, Callable] = {}
 
 
+def loader_key(loader: Loader) -> object:
+    """Identity of a loader across tasks: its ``cache_key`` attribute, else a digest of its pickled form.
+
+    A loader defined as a closure is unpickled as a new object in every task; its pickled bytes stay the
+    same, so the digest lets every task of a worker reuse the model loaded by the first one.
+    """
+    key = getattr(loader, "cache_key", None)
+    if key is not None:
+        return key
+    try:
+        return hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
+    except Exception:
+        return loader
+
+
 def loaded(loader: Loader) -> Callable:
     """The batch function of ``loader``, built once per Python worker."""
-    key = getattr(loader, "cache_key", loader)
+    key = loader_key(loader)
     fn = _LOADED.get(key)
     if fn is None:
         fn = loader()
