@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerflow.session import ship_package
+
 RESPONSE_FIELDS = "status string, response string, error string"
 
 
@@ -25,6 +27,7 @@ def deliver(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame],
     ``response_schema`` columns. A client exception fails only its batch: those rows come back with
     status 'error' and the exception text, so one bad call never loses the rest of the run.
     """
+    ship_package(requests.sparkSession)
     out_schema = f"{key} {dict(requests.dtypes)[key]}, {response_schema}"
     names = [part.strip().split(" ")[0] for part in response_schema.split(",")]
 

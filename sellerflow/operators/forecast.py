@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import utc_date
 from sellerflow.operators.orders import sale_orders
+from sellerflow.session import ship_package
 
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -251,6 +252,7 @@ def fit_sales_models(history: DataFrame, key: str = "store_id", partitions: int
     explicit repartition, which adaptive execution keeps instead of merging everything into one task.
     """
     key_type = dict(history.dtypes)[key]
+    ship_package(history.sparkSession)
     n = partitions or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     history = history.repartition(n, key)
 
@@ -269,6 +271,7 @@ def forecast_sales(models: DataFrame, periods: int = 30, include_history: bool =
     One model row per series, so this is a map over the coefficient table with no shuffle.
     """
     key_type = dict(models.dtypes)[key]
+    ship_package(models.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellerflow.session import ship_package
+
 # Output type of each model task.
 TASK_TYPES = {
     "title": "string",
@@ -117,6 +119,7 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
         for name, col in step.inputs.items():
             c = F.col(col) if isinstance(col, str) else col
             in_cols.append(c.alias(f"_s{i}_{name}"))
+    ship_package(df.sparkSession)
     narrow = df.select(*[F.col(k) for k in keep], *in_cols)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if partitions is None else partitions
     if n > 0:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sellerflow.functions.ordering import latest_by
 from sellerflow.operators.queue import MAX_RETRIES, RETRIED_ERRORS, RETRY_STEP_MINUTES
-from sellerflow.session import new_run_dir
+from sellerflow.session import new_run_dir, ship_package
 from sellerflow.streaming.common import read_batches, run_available, table_stream, write_batch
 
 OUTPUT_SCHEMA = ("queue_id string, listing_id bigint, marketplace string, status string, retries int, "
@@ -95,6 +95,7 @@ def _batch(key, events):
 
 def publication_states(events: DataFrame) -> DataFrame:
     """Batch twin: current state of every publication from a whole event table."""
+    ship_package(events.sparkSession)
     return events.select(*EVENT_COLUMNS).groupBy("queue_id").applyInPandas(_batch, OUTPUT_SCHEMA)
 
 
@@ -103,6 +104,7 @@ def start_publication_state(spark: SparkSession, data_dir: str, sink_dir: str, c
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(spark, updated, f"{sink_dir}/states", batch_id)
 
+    ship_package(spark)
     events = table_stream(spark, data_dir, "publish_events", max_files_per_trigger).select(*EVENT_COLUMNS)
     folded = events.groupBy("queue_id").applyInPandasWithState(
         _stateful, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
