@@ -164,3 +164,21 @@ def test_scheduled_token_watch_runs_until_stopped(spark, stage, sf_dir):
         query.stop()
     result = tokens.token_expiry_stream(spark, data, sink_dir=sink)
     compare(result, tokens.TOKEN_EXPIRY_STREAM_SQL, sf_dir)
+
+
+def test_catalog_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
+    from sellerflow.operators import optimize
+    from sellerflow.sources.tables import read_table
+    from sellerflow.streaming import catalog
+
+    data, parts, sink = stage("products", "id")
+    release(parts[:2], data, "products")
+    catalog.start_catalog_enrichment(spark, data, sink, max_files_per_trigger=1)
+    release(parts[2:], data, "products")
+    result = catalog.catalog_enrichment_stream(spark, data, sink_dir=sink, max_files_per_trigger=1)
+    cols = ["id", "optimized_title", "optimized_description", "keywords", "sentiment_score", "estimated_ctr",
+            "confidence"]
+    got = sorted(tuple(r) for r in result.select(*cols).collect())
+    batch = optimize.optimize_listings(read_table(spark, sf_dir, "products"))
+    assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
+    assert result.select("id").distinct().count() == result.count()
