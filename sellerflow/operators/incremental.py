@@ -66,18 +66,24 @@ def enrich_incremental(current: DataFrame, previous: DataFrame | None, step: Cal
 
     ``previous`` holds earlier output of this operator (the step's columns plus ``input_hash`` and
     ``computed_at``). Output adds ``input_hash``, ``computed_at`` and ``reused``. Writing the output as the
-    next run's ``previous`` makes reruns cheap.
+    next run's ``previous`` makes reruns cheap. A step that passes the ``input_hash`` column of its input
+    through saves a join of its output back to the fingerprints.
     """
     now = as_of_literal(as_of)
     cur = current.withColumn("input_hash", input_fingerprint(input_cols))
+
+    def run(rows: DataFrame) -> DataFrame:
+        out = step(rows)
+        if "input_hash" not in out.columns:
+            out = out.join(rows.select(key, "input_hash"), key)
+        return out
+
     if previous is None:
-        fresh = step(cur.drop("input_hash")).join(cur.select(key, "input_hash"), key)
-        return fresh.withColumn("computed_at", now).withColumn("reused", F.lit(False))
+        return run(cur).withColumn("computed_at", now).withColumn("reused", F.lit(False))
     valid = previous.filter(F.col("computed_at") > now - F.make_dt_interval(secs=F.lit(ttl_seconds)))
     valid_keys = valid.select(key, "input_hash")
     reused = (valid.join(cur.select(key, "input_hash"), [key, "input_hash"], "left_semi")
               .withColumn("reused", F.lit(True)))
     todo = cur.join(valid_keys, [key, "input_hash"], "left_anti")
-    computed = step(todo.drop("input_hash")).join(todo.select(key, "input_hash"), key)
-    computed = computed.withColumn("computed_at", now).withColumn("reused", F.lit(False))
+    computed = run(todo).withColumn("computed_at", now).withColumn("reused", F.lit(False))
     return reused.unionByName(computed, allowMissingColumns=False)

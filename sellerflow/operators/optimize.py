@@ -53,17 +53,19 @@ def first_error(*cols: Column) -> Column:
 
 
 def optimize_listings(products: DataFrame, models: Mapping | None = None, marketplace: str = "ebay",
-                      language: str = "it", batch_size: int = 64, timings: bool = False) -> DataFrame:
+                      language: str = "it", batch_size: int = 64, timings: bool = False,
+                      carry: Sequence[str] = ()) -> DataFrame:
     """Optimized title, description, keywords, unit sentiment, CTR and confidence per product.
 
     ``models`` maps a task (title, description, entities, sentiment) to a loader; missing tasks use the
     rule-based stand-ins. Keywords come from the product's own name and description; sentiment is scored
     on the generated description, whole. With ``timings`` a ``model_seconds`` map (task to seconds) is
-    added per row.
+    added per row. ``carry`` names input columns passed through unchanged to the output.
     """
     m = _models(models)
+    carry = list(carry)
     base = products.select(
-        "id", "category", "brand", "features", "benefits",
+        "id", *carry, "category", "brand", "features", "benefits",
         title_prompt(F.col("title"), F.col("category"), F.col("features"), marketplace).alias("_p_title"),
         description_prompt(F.col("title"), language).alias("_p_desc"),
         F.col("description").alias("_source"),
@@ -76,12 +78,12 @@ def optimize_listings(products: DataFrame, models: Mapping | None = None, market
         ModelStep("description", m["description"], {"prompt": "_p_desc", "source": "_source"}, "_gen_desc"),
         ModelStep("entities", m["entities"], {"text": "_kw_text"}, "_entities"),
     ]
-    first = run_models(base, steps, keep=["id", "category", "brand", "features", "benefits", "confidence",
+    first = run_models(base, steps, keep=["id", *carry, "category", "brand", "features", "benefits", "confidence",
                                           "_p_desc"], batch_size=batch_size, error_col="_err1",
                        timing_col="_t1" if timings else None)
     carried = ["_t1"] if timings else []
     shaped = first.select(
-        "id", "confidence", "_err1", *carried,
+        "id", *carry, "confidence", "_err1", *carried,
         final_title(F.col("_gen_title"), F.lit(marketplace), F.col("brand")).alias("optimized_title"),
         F.when(F.col("_gen_desc").isNotNull(),
                assembled_description(remove_prompt_echo(F.col("_gen_desc"), F.col("_p_desc")), F.col("features"),
@@ -90,13 +92,13 @@ def optimize_listings(products: DataFrame, models: Mapping | None = None, market
     )
     second = run_models(shaped, [ModelStep("sentiment", m["sentiment"], {"text": "optimized_description"},
                                            "_sentiment")],
-                        keep=["id", "confidence", "_err1", *carried, "optimized_title", "optimized_description",
-                              "keywords"],
+                        keep=["id", *carry, "confidence", "_err1", *carried, "optimized_title",
+                              "optimized_description", "keywords"],
                         batch_size=batch_size, error_col="_err2", partitions=0,
                         timing_col="_t2" if timings else None)
     sentiment = normalize_sentiment(F.col("_sentiment.label"), F.col("_sentiment.score"), "unit")
     return second.select(
-        "id", "optimized_title", "optimized_description", "keywords",
+        "id", *carry, "optimized_title", "optimized_description", "keywords",
         sentiment.alias("sentiment_score"),
         F.when(F.col("optimized_title").isNotNull(),
                ctr_estimate(F.col("optimized_title"), F.size(F.col("keywords")), sentiment)).alias("estimated_ctr"),
