@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF
-from sellerflow.operators import metrics, publishing, queue
+from sellerflow.operators import metrics, optimize, publishing, queue
 from sellerflow.operators.clients import StandInMarketplace
 from sellerflow.operators.delivery import deliver
 from sellerflow.session import new_run_dir
@@ -346,3 +346,34 @@ def deliver_requests(spark: SparkSession, data_dir: str, client=None, max_concur
     out = write_and_reload(spark, responses, new_run_dir(spark, "deliver_requests") + "/responses")
     return out.join(requests, "request_id").select("request_id", "queue_id", "listing_id", "marketplace", "status",
                                                    "response", "error")
+
+
+def enriched_listing_requests(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
+    """AddItem requests carrying optimized listing text: the catalog is enriched with the models, each
+    listing takes its product's optimized title and description, is validated for eBay and, when valid,
+    gets a request. Products whose enrichment failed keep their stored text.
+
+    Enrichment runs once per product (not per listing) and is written before the listings join it, so a
+    product listed in many stores costs one model pass. Returns one row per listing with its status, error
+    and request; the rows are written partitioned by status.
+    """
+    run_dir = new_run_dir(spark, "enriched_listing_requests")
+    listings, products = _lp(spark, data_dir)
+    optimized = write_and_reload(spark, optimize.optimize_listings(products, models), f"{run_dir}/enrichment")
+    text = optimized.select(F.col("id").alias("_oid"), "optimized_title", "optimized_description")
+    prod = products.join(text, products.id == text._oid, "left").select(
+        "id", F.coalesce("optimized_title", "title").alias("title"),
+        F.coalesce("optimized_description", "description").alias("description"), "category_id")
+    fields = publishing.listing_fields(listings, prod).withColumn("errors", publishing.ebay_errors())
+    valid = F.size("errors") == 0
+    plan = fields.select(
+        F.col("id").alias("listing_id"), F.lit("ebay").alias("marketplace"),
+        F.when(valid, F.lit("pending")).otherwise(F.lit("failed")).alias("status"),
+        F.when(~valid, F.array_join("errors", ", ")).alias("error"),
+        F.when(valid, publishing.add_item_payload(F.col("title"), F.col("description"), F.col("category_id"),
+                                                  F.col("price"), F.col("condition"), F.col("quantity"),
+                                                  F.col("duration"))).alias("payload"),
+    )
+    write_snapshot(plan, f"{run_dir}/requests", partition_by=["status"])
+    return spark.read.parquet(f"{run_dir}/requests").select("listing_id", "marketplace", "status", "error",
+                                                           "payload")

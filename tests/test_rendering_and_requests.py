@@ -159,3 +159,22 @@ def test_deliver_requests_reports_client_failures_per_batch(spark, sf_dir):
     assert all((r["status"] == "error") == (r["error"] is not None) for r in rows)
     assert all(r["error"].startswith("ConnectionError") for r in rows if r["status"] == "error")
     assert all(r["status"] == "error" for r in rows if r["queue_id"].endswith("7"))
+
+
+def test_enriched_listing_requests_use_optimized_text(spark, small_dir):
+    from sellerflow.operators import optimize
+
+    out = {r["listing_id"]: r for r in publishing.enriched_listing_requests(spark, small_dir).collect()}
+    listings = {r["id"]: r for r in read_table(spark, small_dir, "listings").collect()}
+    assert set(out) == set(listings)
+    opt = {r["id"]: r for r in optimize.optimize_listings(read_table(spark, small_dir, "products")).collect()}
+    pending = [r for r in out.values() if r["status"] == "pending"]
+    assert pending
+    for r in pending:
+        item = ET.fromstring(r["payload"]).find(f"{NS}Item")
+        o = opt[listings[r["listing_id"]]["product_id"]]
+        if o["model_error"] is None:
+            assert item.find(f"{NS}Title").text == o["optimized_title"]
+            assert (item.find(f"{NS}Description").text or "") == o["optimized_description"]
+    for r in out.values():
+        assert (r["status"] == "failed") == (r["payload"] is None) == (r["error"] is not None)
