@@ -2,7 +2,8 @@
 
 The newest reading per (supplier, sku) is a streaming ``max_by`` aggregation kept in Spark's state store,
 so a late reading older than the applied one never wins and the state survives restarts. Every trigger
-writes the pairs whose reading changed, the products and listings that change with them, and a log row.
+writes the pairs whose reading changed, the products whose stock changes with them (compared with the
+stock as of the previous trigger) and their listings, and a log row.
 """
 
 from __future__ import annotations
@@ -44,8 +45,19 @@ def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, chec
         pairs = read_batches(spark, f"{sink_dir}/applied/batch_id={batch_id}")
         if pairs is None:
             return
-        changes = active.join(pairs, inv.PAIR, "inner").filter(
-            ~F.col("available_quantity").eqNullSafe(F.col("current_stock"))).select(
+        # A product changes when the applied reading differs from its stock as of the previous trigger: the
+        # latest version this stream wrote, else the stored one.
+        candidates = active.join(pairs, inv.PAIR, "inner").select("id", "current_stock", "available_quantity")
+        earlier = read_batches(spark, f"{sink_dir}/products")
+        if earlier is not None:
+            ids = candidates.select(F.col("id").alias("_cand"))
+            previous = latest_by(earlier.filter(F.col("batch_id") < batch_id)
+                                 .join(ids, F.col("id") == F.col("_cand"), "left_semi"),
+                                 ["id"], ["batch_id"], ["current_stock"])
+            previous = previous.select(F.col("id").alias("_pid"), F.col("current_stock").alias("_written"))
+            candidates = (candidates.join(previous, F.col("id") == F.col("_pid"), "left")
+                          .withColumn("current_stock", F.coalesce("_written", "current_stock")))
+        changes = candidates.filter(~F.col("available_quantity").eqNullSafe(F.col("current_stock"))).select(
             F.col("id").alias("product_id"), F.col("available_quantity").alias("new_stock"))
         # Only the changed products and their listings are touched: both tables are first cut down to them
         # with semi joins against the trigger's (small) change set, then updated.

@@ -76,6 +76,17 @@ def test_inventory_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     compare(result, inventory.INVENTORY_SYNC_STREAM_SQL, sf_dir)
     logs = spark.read.parquet(f"{sink}/system_logs")
     assert logs.select("batch_id").distinct().count() == logs.count() >= 3
+    # The last written version of each changed product carries the stock of its applied reading.
+    written = spark.read.parquet(f"{sink}/products")
+    last = {}
+    for r in written.select("id", "batch_id", "current_stock").collect():
+        if r["id"] not in last or r["batch_id"] > last[r["id"]][0]:
+            last[r["id"]] = (r["batch_id"], r["current_stock"])
+    final = {r["product_id"]: r["current_stock"] for r in result.collect()}
+    assert last and all(final[pid] == stock for pid, (_, stock) in last.items())
+    listings = spark.read.parquet(f"{sink}/listings")
+    assert listings.join(written.select(F.col("id").alias("product_id")).distinct(), "product_id",
+                         "left_anti").count() == 0
 
 
 def test_token_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
