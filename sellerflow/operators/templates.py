@@ -133,52 +133,74 @@ def validate_template_data(products: DataFrame) -> DataFrame:
                                                                 "errors")
 
 
-def _render_parts(body: Column, scalars: Column, lists: Column) -> Column:
-    """Render a template body against a map of scalar variables and a map of list variables."""
+def parse_template(body: Column) -> Column:
+    """A template body as an array of parts, parsed once per template rather than once per rendered row.
 
-    def render_inner(inner: Column, loop_var: Column, item: Column) -> Column:
-        pieces = F.regexp_extract_all(inner, F.lit(_INNER), 0)
+    Each part is (kind, text, name, sep, loop_var, inner): ``text`` is literal text, ``var`` a
+    ``{{ name }}``, ``join`` a ``{{ name | join(sep) }}``, ``for`` a ``{% for loop_var in name %}``
+    block whose body is ``inner`` (literal text and ``{{ var }}`` pieces), ``skip`` any other tag.
+    """
 
-        def one(p):
-            name = F.regexp_extract(p, _VAR, 1)
-            is_var = p.rlike(_VAR)
-            value = F.when(name == loop_var, item).otherwise(F.coalesce(F.try_element_at(scalars, name), F.lit("")))
-            return F.when(is_var, value).when(p.startswith("{{"), F.lit("")).otherwise(p)
+    def inner_piece(q: Column) -> Column:
+        return F.struct(
+            F.when(q.rlike(_VAR), F.lit("var")).when(q.startswith("{{"), F.lit("skip")).otherwise(F.lit("text"))
+            .alias("kind"),
+            q.alias("text"),
+            F.regexp_extract(q, _VAR, 1).alias("name"))
+
+    def part(p: Column) -> Column:
+        kind = (F.when(p.rlike(_FOR), F.lit("for")).when(p.rlike(_JOIN), F.lit("join"))
+                .when(p.rlike(_VAR), F.lit("var"))
+                .when(p.startswith("{{") | p.startswith("{%"), F.lit("skip")).otherwise(F.lit("text")))
+        name = (F.when(p.rlike(_FOR), F.regexp_extract(p, _FOR, 2)).when(p.rlike(_JOIN), F.regexp_extract(p, _JOIN, 1))
+                .otherwise(F.regexp_extract(p, _VAR, 1)))
+        return F.struct(
+            kind.alias("kind"), p.alias("text"), name.alias("name"),
+            F.regexp_extract(p, _JOIN, 3).alias("sep"),
+            F.regexp_extract(p, _FOR, 1).alias("loop_var"),
+            F.transform(F.regexp_extract_all(F.regexp_extract(p, _FOR, 3), F.lit(_INNER), 0), inner_piece)
+            .alias("inner"))
+
+    return F.transform(F.regexp_extract_all(body, F.lit(_PART), 0), part)
+
+
+def render_parsed(parts: Column, scalars: Column, lists: Column) -> Column:
+    """Render parsed template parts against a map of scalar variables and a map of list variables."""
+
+    def list_of(name: Column) -> Column:
+        return F.coalesce(F.try_element_at(lists, name), F.array().cast("array<string>"))
 
-        return F.array_join(F.transform(pieces, one), "")
+    def one(p: Column) -> Column:
+        def loop_item(x: Column) -> Column:
+            return F.array_join(F.transform(p["inner"], lambda q: F.when(q["kind"] == "var", F.when(
+                q["name"] == p["loop_var"], x).otherwise(F.coalesce(F.try_element_at(scalars, q["name"]), F.lit(""))))
+                .when(q["kind"] == "skip", F.lit("")).otherwise(q["text"])), "")
 
-    def list_of(name):
-        return F.coalesce(F.try_element_at(lists, name), F.array().cast("array<string>"))
+        return (F.when(p["kind"] == "text", p["text"])
+                .when(p["kind"] == "var", F.coalesce(F.try_element_at(scalars, p["name"]),
+                                                      F.array_join(F.try_element_at(lists, p["name"]), ", "), F.lit("")))
+                .when(p["kind"] == "join", F.call_function("array_join", list_of(p["name"]), p["sep"]))
+                .when(p["kind"] == "for", F.array_join(F.transform(list_of(p["name"]), loop_item), ""))
+                .otherwise(F.lit("")))
 
-    def part(p):
-        var = F.regexp_extract(p, _VAR, 1)
-        join_list = F.regexp_extract(p, _JOIN, 1)
-        join_sep = F.regexp_extract(p, _JOIN, 3)
-        loop_var = F.regexp_extract(p, _FOR, 1)
-        loop_list = F.regexp_extract(p, _FOR, 2)
-        loop_body = F.regexp_extract(p, _FOR, 3)
-        return (
-            F.when(p.rlike(_FOR), F.array_join(F.transform(list_of(loop_list),
-                                                           lambda x: render_inner(loop_body, loop_var, x)), ""))
-            .when(p.rlike(_JOIN), F.call_function("array_join", list_of(join_list), join_sep))
-            .when(p.rlike(_VAR), F.coalesce(F.try_element_at(scalars, var),
-                                             F.array_join(F.try_element_at(lists, var), ", "), F.lit("")))
-            .when(p.startswith("{{") | p.startswith("{%"), F.lit(""))
-            .otherwise(p)
-        )
-
-    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_PART), 0), part), "")
+    return F.array_join(F.transform(parts, one), "")
 
 
-def render(body: Column, product_name: Column, features: Column, benefits: Column, price: Column, category: Column,
-           brand: Column) -> Column:
-    """Render one template body with the listing variables."""
+def _variables(product_name: Column, features: Column, benefits: Column, price: Column, category: Column,
+               brand: Column) -> tuple[Column, Column]:
     scalars = F.create_map(
         F.lit("product_name"), empty_if_null(product_name), F.lit("price"), empty_if_null(money_text(price)),
         F.lit("category"), empty_if_null(category), F.lit("brand"), empty_if_null(brand))
     lists = F.create_map(F.lit("features"), F.coalesce(features, F.array().cast("array<string>")),
                          F.lit("benefits"), F.coalesce(benefits, F.array().cast("array<string>")))
-    return _render_parts(body, scalars, lists)
+    return scalars, lists
+
+
+def render(body: Column, product_name: Column, features: Column, benefits: Column, price: Column, category: Column,
+           brand: Column) -> Column:
+    """Render one template body with the listing variables (parses the body in place)."""
+    scalars, lists = _variables(product_name, features, benefits, price, category, brand)
+    return render_parsed(parse_template(body), scalars, lists)
 
 
 def render_listings(products: DataFrame, winners: DataFrame) -> DataFrame:
@@ -190,8 +212,9 @@ def render_listings(products: DataFrame, winners: DataFrame) -> DataFrame:
     """
     valid = winners.filter(F.col("is_valid"))
     per_key = latest_by(valid, ["category", "language"], ["registered_at", "template_id"], ["template_id", "body"])
+    # Templates are parsed once here, on the small template side; rows then only look values up.
     tpl = per_key.select(F.col("category").alias("t_category"), F.col("language").alias("t_language"),
-                         "template_id", "body")
+                         "template_id", parse_template(F.col("body")).alias("parts"))
     prod = products.select("id", "title", "features", "benefits", "suggested_price", "brand", "category",
                            F.lower(F.col("category")).alias("_cat"),
                            F.coalesce(F.col("language"), F.lit(DEFAULT_LANGUAGE)).alias("_lang"))
@@ -200,8 +223,9 @@ def render_listings(products: DataFrame, winners: DataFrame) -> DataFrame:
                                 F.col("category"))
     error = (F.when(F.col("template_id").isNull(), F.lit("template not found"))
              .when(F.size(errs) > 0, F.concat(F.lit("invalid data: "), F.array_join(errs, ", "))))
-    text = render(F.col("body"), F.col("title"), F.col("features"), F.col("benefits"), F.col("suggested_price"),
-                  F.col("t_category"), F.col("brand"))
+    scalars, lists = _variables(F.col("title"), F.col("features"), F.col("benefits"), F.col("suggested_price"),
+                                F.col("t_category"), F.col("brand"))
+    text = render_parsed(F.col("parts"), scalars, lists)
     return j.select("id", "template_id", F.when(error.isNull(), text).alias("rendered"), error.alias("error"))
 
 
