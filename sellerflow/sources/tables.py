@@ -72,11 +72,18 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one commerce table with its declared schema.
 
-    The schema is applied by name, so a stored file may hold extra columns or another column order.
+    The schema is applied by name, so a stored file may hold extra columns or another column order. Text
+    formats (``csv`` with a header line, ``json`` lines) are read as text and cast, so exports that store
+    booleans as 0/1 or money as text load as booleans and decimals.
     """
     reader = spark.read.format(fmt)
     if name in SCHEMAS and fmt != "parquet":
-        reader = reader.schema(SCHEMAS[name])
+        as_text = T.StructType([T.StructField(f.name, S, True) for f in SCHEMAS[name].fields
+                                if not isinstance(f.dataType, T.ArrayType)]
+                               + [f for f in SCHEMAS[name].fields if isinstance(f.dataType, T.ArrayType)])
+        reader = reader.schema(as_text)
+        if fmt == "csv":
+            reader = reader.option("header", "true")
     df = reader.load(table_path(data_dir, name) if fmt == "parquet" else f"{data_dir.rstrip('/')}/{name}.{fmt}")
     if name in SCHEMAS:
         schema = SCHEMAS[name]

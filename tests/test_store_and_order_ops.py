@@ -183,3 +183,18 @@ def test_latest_gauges_and_model_latency(spark):
     out = {r["operation"]: r for r in model_latency_summary(calls).collect()}
     assert out["title"]["calls"] == 2 and out["title"]["total_seconds"] == 2.0
     assert out["title"]["mean_ms"] == pytest.approx(1000.0)
+
+
+def test_text_exports_load_with_declared_types(spark, tmp_path):
+    from sellerflow.sources.tables import read_table
+
+    # Invented export rows with 0/1 booleans and money as text, as a relational dump writes them.
+    (tmp_path / "suppliers.csv").write_text("id,name,is_active,created_at\n1,amazon,1,2024-01-01 10:00:00\n"
+                                            "2,cj,0,2024-01-02 11:00:00\n3,eprolo,,2024-01-03 12:00:00\n")
+    rows = {r["id"]: r for r in read_table(spark, str(tmp_path), "suppliers", fmt="csv").collect()}
+    assert rows[1]["is_active"] is True and rows[2]["is_active"] is False and rows[3]["is_active"] is None
+    assert rows[1]["created_at"] == dt.datetime(2024, 1, 1, 10, 0, 0)
+    (tmp_path / "order_items.json").write_text(
+        '{"id": 1, "order_id": 5, "product_id": 7, "quantity": 2, "unit_price": "19.90", "unit_cost": 8.5}\n')
+    item = read_table(spark, str(tmp_path), "order_items", fmt="json").first()
+    assert str(item["unit_price"]) == "19.90" and str(item["unit_cost"]) == "8.50" and item["quantity"] == 2
