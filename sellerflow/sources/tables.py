@@ -7,6 +7,7 @@ prune columns. Tables are stored one folder (or file) per name under a data dire
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(10, 2)
@@ -120,3 +121,18 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     """Write ``df`` as a snapshot and return a scan of it, which also cuts the lineage."""
     write_snapshot(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def write_table(df: DataFrame, data_dir: str, name: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as table ``name`` under ``data_dir`` with the table's declared columns and types.
+
+    Columns are selected and cast in schema order (missing ones become NULL), so every snapshot of a table
+    has the same layout whatever produced it. Returns the written path.
+    """
+    schema = SCHEMAS[name]
+    present = set(df.columns)
+    cols = [(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    path = table_path(data_dir, name)
+    df.select(*cols).write.mode(mode).parquet(path)
+    return path

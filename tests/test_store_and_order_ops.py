@@ -198,3 +198,15 @@ def test_text_exports_load_with_declared_types(spark, tmp_path):
         '{"id": 1, "order_id": 5, "product_id": 7, "quantity": 2, "unit_price": "19.90", "unit_cost": 8.5}\n')
     item = read_table(spark, str(tmp_path), "order_items", fmt="json").first()
     assert str(item["unit_price"]) == "19.90" and str(item["unit_cost"]) == "8.50" and item["quantity"] == 2
+
+
+def test_write_table_round_trip(spark, small_dir, tmp_path):
+    from sellerflow.sources.tables import SCHEMAS, read_table, write_table
+
+    stores = read_table(spark, small_dir, "stores")
+    write_table(stores.drop("site_code"), str(tmp_path), "stores")
+    back = read_table(spark, str(tmp_path), "stores")
+    assert back.columns == [f.name for f in SCHEMAS["stores"].fields]
+    assert back.filter(F.col("site_code").isNotNull()).count() == 0
+    cols = [c for c in back.columns if c != "site_code"]
+    assert sorted(map(tuple, back.select(cols).collect())) == sorted(map(tuple, stores.select(cols).collect()))
