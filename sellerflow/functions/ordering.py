@@ -28,12 +28,19 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     keys = list(keys)
     columns = [c for c in (columns or df.columns) if c not in keys]
-    payload = F.struct(*[F.col(c) for c in columns])
-    # Rows that tie on the whole order tuple are told apart by their own (orderable) values, so the pick
-    # does not depend on partitioning or arrival order.
+    order_cols = [c.alias(f"_o{i}") for i, c in enumerate(_cols(order))]
     types = dict(df.dtypes)
+    if not any(types.get(c, "").startswith("map") for c in columns):
+        # One struct of (order..., row...): its maximum is the wanted row, and rows that tie on the whole
+        # order tuple are told apart by their own values, so the pick does not depend on partitioning or
+        # arrival order. The partial-aggregation buffer holds each row once.
+        whole = F.struct(*order_cols, *[F.col(c) for c in columns])
+        out = df.groupBy(*keys).agg((F.min(whole) if earliest else F.max(whole)).alias("_row"))
+        return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
+    # Map columns cannot be compared; rank on the order and the comparable columns, carry the rest.
+    payload = F.struct(*[F.col(c) for c in columns])
     tiebreak = [F.col(c) for c in columns if not types.get(c, "").startswith("map")]
-    rank = F.struct(*_cols(order), *tiebreak)
+    rank = F.struct(*order_cols, *tiebreak)
     pick = F.min_by(payload, rank) if earliest else F.max_by(payload, rank)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
