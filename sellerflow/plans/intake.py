@@ -24,14 +24,21 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 def order_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse order deliveries, quarantine malformed ones, drop repeats and stored orders, append the rest.
 
-    New orders get ids above the current maximum in arrival order and are appended as a new part of the
-    orders table. Running the job again over the orders table with that part added finds nothing new.
+    Malformed deliveries land under ``deliveries/quarantined=true`` with their body and error. New orders
+    get ids above the current maximum in arrival order and are appended as a new part of the orders
+    table. Running the job again over the orders table with that part added finds nothing new.
     """
     run_dir = new_run_dir(spark, "order_intake")
     parsed = parse_order_payloads(read_table(spark, data_dir, "order_payloads"))
-    write_snapshot(quarantined(parsed), f"{run_dir}/quarantine")
+    # Bodies are parsed once: every delivery is written once, split by a quarantine flag; the raw body is
+    # kept only for quarantined deliveries (the well-formed ones carry their parsed fields).
+    flag = F.col("parse_error").isNotNull()
+    staged = parsed.withColumn("quarantined", flag).withColumn("body", F.when(flag, F.col("body")))
+    write_snapshot(staged, f"{run_dir}/deliveries", partition_by=["quarantined"])
+    deliveries = spark.read.parquet(f"{run_dir}/deliveries")
+    good = deliveries.filter(~F.col("quarantined")).drop("quarantined")
     stored = read_table(spark, data_dir, "shop_orders")
-    fresh = write_and_reload(spark, orders_ops.new_orders(parsed, stored), f"{run_dir}/new_orders")
+    fresh = write_and_reload(spark, orders_ops.new_orders(good, stored), f"{run_dir}/new_orders")
     appended = write_and_reload(spark, orders_ops.as_order_rows(fresh, max_id(stored)), f"{run_dir}/orders_appended")
     return appended.select(*NEW_ORDER_COLUMNS)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         if all(batch_committed(spark, d, batch_id) for d in (orders_dir, quarantine_dir, routed_dir)):
             return
-        parsed = parse_order_payloads(batch)
+        # The batch feeds several writes: parse it once and keep it (spilling to disk when large).
+        parsed = parse_order_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(spark, quarantined(parsed), quarantine_dir, batch_id)
         earlier = read_batches(spark, orders_dir)
         known = stored.select("order_number")
@@ -50,6 +52,7 @@ def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkp
             base = max(base, max_id(earlier))
         rows = orders_ops.as_order_rows(orders_ops.new_orders(parsed, known, few_candidates=True), base)
         write_batch(spark, rows, orders_dir, batch_id)
+        parsed.unpersist()
         written = spark.read.parquet(f"{orders_dir}/batch_id={batch_id}")
         write_batch(spark, choose_suppliers(written, suppliers, models), routed_dir, batch_id, ["route"])
 

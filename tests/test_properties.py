@@ -145,3 +145,16 @@ def test_due_listings_per_marketplace_matches_plain_python(spark, small_dir):
     assert {m: sorted(v) for m, v in got.items()} == expected
     # Each task keeps at most ``limit`` rows per marketplace before the shuffle.
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_order_intake_quarantines_malformed_deliveries(spark, small_dir):
+    from sellerflow.plans import intake
+
+    result = intake.order_intake_job(spark, small_dir)
+    run_dir = _run_dir(result)
+    deliveries = spark.read.parquet(f"{run_dir}/deliveries")
+    bad = deliveries.filter(F.col("quarantined")).collect()
+    good = deliveries.filter(~F.col("quarantined"))
+    assert bad and all(r["parse_error"] and r["body"] is not None for r in bad)
+    assert good.filter(F.col("body").isNotNull() | F.col("parse_error").isNotNull()).count() == 0
+    assert deliveries.count() == read_table(spark, small_dir, "order_payloads").count()
