@@ -36,7 +36,8 @@ def order_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = parsed.withColumn("quarantined", flag).withColumn("body", F.when(flag, F.col("body")))
     write_snapshot(staged, f"{run_dir}/deliveries", partition_by=["quarantined"])
     deliveries = spark.read.parquet(f"{run_dir}/deliveries")
-    good = deliveries.filter(~F.col("quarantined")).drop("quarantined")
+    # Partition values read back as text.
+    good = deliveries.filter(F.col("quarantined").cast("string") == "false").drop("quarantined")
     stored = read_table(spark, data_dir, "shop_orders")
     fresh = write_and_reload(spark, orders_ops.new_orders(good, stored), f"{run_dir}/new_orders")
     appended = write_and_reload(spark, orders_ops.as_order_rows(fresh, max_id(stored)), f"{run_dir}/orders_appended")

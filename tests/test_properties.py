@@ -153,8 +153,8 @@ def test_order_intake_quarantines_malformed_deliveries(spark, small_dir):
     result = intake.order_intake_job(spark, small_dir)
     run_dir = _run_dir(result)
     deliveries = spark.read.parquet(f"{run_dir}/deliveries")
-    bad = deliveries.filter(F.col("quarantined")).collect()
-    good = deliveries.filter(~F.col("quarantined"))
+    bad = deliveries.filter(F.col("quarantined").cast("string") == "true").collect()
+    good = deliveries.filter(F.col("quarantined").cast("string") == "false")
     assert bad and all(r["parse_error"] and r["body"] is not None for r in bad)
     assert good.filter(F.col("body").isNotNull() | F.col("parse_error").isNotNull()).count() == 0
     assert deliveries.count() == read_table(spark, small_dir, "order_payloads").count()
