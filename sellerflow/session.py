@@ -91,15 +91,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers, once per application.
 
     Stages that run Python (models, forecasting, client calls, stateful folds) call this first. The package's
-    modules are zipped on the driver and handed to ``SparkContext.addPyFile``, which copies the archive to
-    every executor and puts it on the workers' import path, as ``--py-files`` would at submit time.
+    modules are zipped on the driver and handed to ``SparkContext.addPyFile`` (or, for a Spark Connect
+    session, added as a Python artifact), which copies the archive to every executor and puts it on the
+    workers' import path, as ``--py-files`` would at submit time.
     """
     import os
     import tempfile
     import zipfile
 
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    try:
+        sc = spark.sparkContext
+        session_key = sc.applicationId
+    except Exception:
+        # Spark Connect sessions have no SparkContext; they take Python files as session artifacts.
+        sc = None
+        session_key = spark.session_id
+    if session_key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
@@ -110,5 +117,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(session_key)
