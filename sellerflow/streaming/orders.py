@@ -36,24 +36,30 @@ def start_order_intake(spark: SparkSession, data_dir: str, sink_dir: str, checkp
     suppliers = read_table(spark, data_dir, "suppliers")
     stored_max = max_id(stored)
     orders_dir, quarantine_dir, routed_dir = f"{sink_dir}/orders", f"{sink_dir}/quarantine", f"{sink_dir}/routed"
+    # One row per micro-batch with the largest order id handed out so far, so a trigger finds its first id
+    # without scanning the ids of every order the stream has written.
+    ids_dir = f"{sink_dir}/ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if all(batch_committed(spark, d, batch_id) for d in (orders_dir, quarantine_dir, routed_dir)):
+        if all(batch_committed(spark, d, batch_id) for d in (orders_dir, quarantine_dir, routed_dir, ids_dir)):
             return
         # The batch feeds several writes: parse it once and keep it (spilling to disk when large).
         parsed = parse_order_payloads(batch).persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(spark, quarantined(parsed), quarantine_dir, batch_id)
         earlier = read_batches(spark, orders_dir)
         known = stored.select("order_number")
-        base = stored_max
         if earlier is not None:
-            earlier = earlier.filter(F.col("batch_id") != batch_id)
-            known = known.unionByName(earlier.select("order_number"))
-            base = max(base, max_id(earlier))
+            known = known.unionByName(earlier.filter(F.col("batch_id") != batch_id).select("order_number"))
+        base = stored_max
+        markers = read_batches(spark, ids_dir)
+        if markers is not None:
+            base = max(base, max_id(markers.filter(F.col("batch_id") < batch_id), "max_id"))
         rows = orders_ops.as_order_rows(orders_ops.new_orders(parsed, known, few_candidates=True), base)
         write_batch(spark, rows, orders_dir, batch_id)
         parsed.unpersist()
         written = spark.read.parquet(f"{orders_dir}/batch_id={batch_id}")
+        write_batch(spark, written.agg(F.coalesce(F.max("id"), F.lit(base)).cast("long").alias("max_id")),
+                    ids_dir, batch_id)
         write_batch(spark, choose_suppliers(written, suppliers, models), routed_dir, batch_id, ["route"])
 
     stream = table_stream(spark, data_dir, "order_payloads", max_files_per_trigger)

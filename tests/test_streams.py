@@ -61,6 +61,10 @@ def test_order_intake_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     release(parts[2:], data, "order_payloads")
     result = orders.order_intake_stream(spark, data, sink_dir=sink, max_files_per_trigger=1)
     compare(result, orders.ORDER_INTAKE_STREAM_SQL, sf_dir)
+    # New orders get consecutive ids above the stored maximum, across the restart.
+    ids = sorted(r["id"] for r in spark.read.parquet(f"{sink}/orders").select("id").collect())
+    stored_max = spark.read.parquet(os.path.join(sf_dir, "shop_orders.parquet")).agg(F.max("id")).first()[0]
+    assert ids == list(range(stored_max + 1, stored_max + 1 + len(ids)))
     # A further restart with nothing new adds nothing.
     again = orders.order_intake_stream(spark, data, sink_dir=sink)
     assert again.count() == result.count()
