@@ -29,13 +29,19 @@ def batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
 
 def write_batch(spark: SparkSession, df: DataFrame, folder: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to ``folder/batch_id=N`` unless that batch is already committed."""
+    """Write one micro-batch's rows to ``folder/batch_id=N`` unless that batch is already committed.
+
+    A committed batch (``_SUCCESS`` present) is never written again. A batch folder without it is the
+    unfinished output of an earlier attempt at this same batch (interrupted by a lost executor or a stop)
+    and is replaced by this attempt.
+    """
     if batch_committed(spark, folder, batch_id):
         return
-    writer = df.write.mode("errorifexists")
+    target = f"{folder}/batch_id={batch_id}"
+    writer = df.write.mode("overwrite" if path_exists(spark, target) else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/batch_id={batch_id}")
+    writer.parquet(target)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -197,3 +197,16 @@ def test_catalog_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     batch = optimize.optimize_listings(read_table(spark, sf_dir, "products"))
     assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
     assert result.select("id").distinct().count() == result.count()
+
+
+def test_write_batch_replaces_an_unfinished_attempt(spark, tmp_path):
+    from sellerflow.streaming.common import read_batches, write_batch
+
+    folder = str(tmp_path / "sink")
+    # Leftovers of an interrupted attempt at batch 0: a folder with temporary files and no commit marker.
+    (tmp_path / "sink" / "batch_id=0" / "_temporary" / "0").mkdir(parents=True)
+    write_batch(spark, spark.range(3), folder, 0)
+    write_batch(spark, spark.range(10), folder, 0)
+    write_batch(spark, spark.range(2), folder, 1)
+    rows = read_batches(spark, folder).collect()
+    assert sorted((r["batch_id"], r["id"]) for r in rows) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1)]
