@@ -52,7 +52,7 @@ def text_figures(docs: DataFrame) -> DataFrame:
 def _line_hashes() -> Column:
     """The distinct lines of a text: lower case, white space collapsed; each as its hash and length."""
     plain = F.regexp_replace(F.lower("body"), "[ \\t\\x0B\\f\\r]+", " ")
-    full = F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
+    full = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
     return F.array_distinct(F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars"))))
 
 
