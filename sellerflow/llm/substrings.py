@@ -25,13 +25,14 @@ from sellerflow.session import ship_package
 
 WINDOW = 20
 #: Words whose windows a task holds at once.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: MB of text whose windows one group of hashes holds on average.
 GROUP_MB = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _SENT_DDL = "part int, hashes binary, docs binary, starts binary, later_docs binary, later_starts binary"
 _SENT = ["part", "hashes", "docs", "starts", "later_docs", "later_starts"]
+_SPANS_DDL = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -119,50 +120,63 @@ def _windows(size: int, parts: int):
     return run
 
 
-def _later(group: pa.Table) -> pa.Table:
-    """Windows of one group of hashes that are not the first with their hash, as lists of starts by document."""
-    packed = {name: group.column(name).to_pylist() for name in group.column_names}
-    hashes = np.frombuffer(b"".join(packed["hashes"]), np.uint64)
-    docs, starts = _unpack(packed["docs"], np.int64), _unpack(packed["starts"], np.int32)
+def _later(parts: int):
+    """Places of windows that are not the first with their hash; one row for each group of documents."""
+    def run(group: pa.Table) -> pa.Table:
+        packed = {name: group.column(name).to_pylist() for name in group.column_names}
+        hashes = np.frombuffer(b"".join(packed["hashes"]), np.uint64)
+        docs, starts = _unpack(packed["docs"], np.int64), _unpack(packed["starts"], np.int32)
+
+        order = np.argsort(hashes)
+        same = hashes[order[1:]] == hashes[order[:-1]]
+        again = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
+        again = again[np.lexsort((starts[again], docs[again], hashes[again]))]
+        first = again[_group_heads(hashes[again])]
+        later = again[(docs[again] != docs[first]) | (starts[again] != starts[first])]
+        docs = np.concatenate([docs[later], _unpack(packed["later_docs"], np.int64)])
+        starts = np.concatenate([starts[later], _unpack(packed["later_starts"], np.int32)])
+
+        part = docs % parts
+        order = np.lexsort((starts, docs, part))
+        chosen = [x for x in np.split(order, np.searchsorted(part[order], np.arange(1, parts))) if len(x)]
+        return pa.table({"part": pa.array([part[x[0]] for x in chosen], pa.int32()),
+                         "docs": pa.array([_pack(docs[x]) for x in chosen], pa.binary()), "starts": pa.array([_pack(starts[x]) for x in chosen], pa.binary())})
 
-    order = np.argsort(hashes)
-    same = hashes[order[1:]] == hashes[order[:-1]]
-    again = order[np.append(same, False) | np.insert(same, 0, False)] if len(order) else order
-    again = again[np.lexsort((starts[again], docs[again], hashes[again]))]
-    first = again[_group_heads(hashes[again])]
-    later = again[(docs[again] != docs[first]) | (starts[again] != starts[first])]
-    docs = np.concatenate([docs[later], _unpack(packed["later_docs"], np.int64)])
-    starts = np.concatenate([starts[later], _unpack(packed["later_starts"], np.int32)])
-
-    order = np.argsort(docs, kind="stable")
-    ids, offsets = np.unique(docs[order], return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(offsets, len(docs)), pa.int32()), pa.array(starts[order]))
-    return pa.table({"id": pa.array(ids), "starts": lists})
+    return run
 
 
-def _cut(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, starts in zip(batch.column("body").to_pylist(), batch.column("starts").to_pylist()):
-                n_words, spans = len(text.split()), []
-                for start in sorted(starts or ()):
-                    if spans and start <= spans[-1][1]:
-                        spans[-1][1] = start + size
-                    else:
-                        spans.append([start, start + size])
-                if spans:
-                    at = [m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)]
-                    ends = [0, *(at[b][0] if b < len(at) else len(text) for _, b in spans)]
-                    text = b"".join(text[a:b] for a, b in zip(ends, [*(at[a][0] for a, _ in spans), len(text)]))
-                rows.append((text, n_words, sum(b - a for a, b in spans), [{"start": a, "end": b} for a, b in spans]))
-            text, n_words, n_removed, spans = zip(*rows) if rows else ([],) * 4
-            yield pa.record_batch([batch.column("doc_id"), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
-                                   pa.array(n_removed, pa.int64()), pa.array(spans, _SPANS)], names=["doc_id", "text", "n_words", "n_removed", "spans"])
+def _intervals(size: int):
+    """Merges the windows of each document of a group into maximal intervals."""
+    def run(group: pa.Table) -> pa.Table:
+        docs, starts = (_unpack(group.column(name).to_pylist(), dtype) for name, dtype in (("docs", np.int64), ("starts", np.int32)))
+        order = np.lexsort((starts, docs))
+        docs, starts = docs[order], starts[order]
+        opens = np.ones(len(docs), bool)
+        opens[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + size)
+        ids, offsets = np.unique(docs[opens], return_index=True)
+        spans = pa.StructArray.from_arrays([pa.array(starts[opens]), pa.array(starts[np.append(opens[1:], True)] + np.int32(size))], names=["start", "end"])
+        return pa.table({"id": pa.array(ids), "spans": pa.ListArray.from_arrays(pa.array(np.append(offsets, opens.sum()), pa.int32()), spans)})
 
     return run
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Takes the spans of words out of the texts."""
+    for batch in batches:
+        rows = []
+        for text, spans in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist()):
+            n_words, spans = len(text.split()), spans or []
+            if spans:
+                at = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
+                # Rows that share an id may be shorter than the text whose spans these are.
+                spans = [{"start": x["start"], "end": min(x["end"], n_words)} for x in spans if x["start"] < n_words]
+                text = b"".join(text[a:b] for a, b in zip([0, *(at[x["end"]] for x in spans)], [*(at[x["start"]] for x in spans), len(text)]))
+            rows.append((text, n_words, sum(x["end"] - x["start"] for x in spans), spans))
+        text, n_words, n_removed, spans = zip(*rows) if rows else ([],) * 4
+        yield pa.record_batch([batch.column("doc_id"), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
+                               pa.array(n_removed, pa.int64()), pa.array(spans, _SPANS)], names=["doc_id", "text", "n_words", "n_removed", "spans"])
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: ``doc_id, text`` (what is left), ``n_words, n_removed, spans`` (intervals of words).
 
@@ -179,13 +193,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ship_package(spark)
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     parts = block_count(texts, "body", GROUP_MB)
-    starts = (
+    spans = (
         texts.select("id", "body").mapInArrow(_windows(window, parts), _SENT_DDL)
-        .groupBy("part").applyInArrow(_later, "id long, starts array<int>")
-        .groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .groupBy("part").applyInArrow(_later(parts), "part int, docs binary, starts binary")
+        .groupBy("part").applyInArrow(_intervals(window), f"id long, spans {_SPANS_DDL}")
     )
-    return texts.join(starts, "id", "left").select("doc_id", "body", "starts").mapInArrow(
-        _cut(window), "doc_id long, text string, n_words long, n_removed long, spans array<struct<start:int,end:int>>")
+    return texts.join(spans, "id", "left").select("doc_id", "body", "spans").mapInArrow(
+        _cut, f"doc_id long, text string, n_words long, n_removed long, spans {_SPANS_DDL}")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
