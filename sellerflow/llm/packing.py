@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.llm.text import read_documents
-from sellerflow.llm.tokenizers import WordIds, tokenizer_path
+from sellerflow.llm.tokenizers import slices, text_encoder, tokenizer_path
 from sellerflow.session import ship_package
 
 CAPACITY = 4096
@@ -31,9 +31,9 @@ GROUP_WINDOWS = 32
 #: Documents are cut into pieces of at most this part of a window; with a few pieces to a window they can be balanced.
 PIECES = 8
 #: Tokens left free in each window of a group for what imbalance remains.
-MARGIN = 32
-#: Texts that are tokenized together.
-_BATCH = 256
+MARGIN = 48
+#: MB of texts that are tokenized together.
+_MB = 12
 
 
 def differencing(lengths: list[int], windows: int) -> list[int]:
@@ -79,21 +79,20 @@ def _packed(path: str, capacity: int, end_id: int | None):
         return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), _TYPES)], names=_NAMES), sequence + len(filled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = WordIds(path), np.array([] if end_id is None else [end_id], "<u4")
+        encoder, end = text_encoder(path), np.array([] if end_id is None else [end_id], "<u4")
         sequence, pieces, free = TaskContext.get().partitionId() << 32, [], (capacity - MARGIN) * GROUP_WINDOWS
-        for batch in batches:
-            for k in range(0, len(batch), _BATCH):
-                part = batch.slice(k, _BATCH)
-                for doc_id, ids in zip(part.column(0).to_pylist(), known.ids(part.column(1).to_pylist())):
-                    ids, start = np.concatenate([ids, end]), 0
-                    while start < len(ids):
-                        piece = ids[start:start + min(free, max(1, capacity // PIECES))]
-                        pieces.append((doc_id, start, piece, len(ids)))
-                        start, free = start + len(piece), free - len(piece)
-                        if not free:
-                            done, sequence = rows(pieces, sequence)
-                            yield done
-                            pieces, free = [], (capacity - MARGIN) * GROUP_WINDOWS
+        for part in (part for batch in batches for part in slices(batch, 1, _MB)):
+            encoded, ends = encoder.encode(part.column(1))
+            for doc_id, a, b in zip(part.column(0).to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+                ids, start = np.concatenate([encoded[a:b], end]), 0
+                while start < len(ids):
+                    piece = ids[start:start + min(free, max(1, capacity // PIECES))]
+                    pieces.append((doc_id, start, piece, len(ids)))
+                    start, free = start + len(piece), free - len(piece)
+                    if not free:
+                        done, sequence = rows(pieces, sequence)
+                        yield done
+                        pieces, free = [], (capacity - MARGIN) * GROUP_WINDOWS
         if pieces:
             yield rows(pieces, sequence)[0]
 
@@ -115,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     as often as given. A task's last group may be nearly empty, so input of many tiny partitions should be coalesced.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
     return texts.mapInArrow(_packed(tokenizer, capacity, end_id), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.llm.text import read_documents, row_key, stored, words
-from sellerflow.llm.tokenizers import encode_words, load, tokenizer_path
+from sellerflow.llm.tokenizers import text_encoder, tokenizer_path
 from sellerflow.session import ship_package
 
 TOKEN_LIMIT = 2048
@@ -26,10 +26,10 @@ FREQUENT_BYTES = 40
 
 def _pieces(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(path)
+        encoder = text_encoder(path).encoder
         for batch in batches:
-            found = encode_words(tokenizer, batch.column(0).cast(pa.binary()).to_pylist())
-            yield pa.record_batch([*batch.columns, pa.array(map(len, found), pa.int32())], names=["word", "n", "pieces"])
+            found = [len(ids) // 4 for ids in encoder.encode(batch.column(0).to_pylist())]
+            yield pa.record_batch([*batch.columns, pa.array(found, pa.int32())], names=["word", "n", "pieces"])
 
     return run
 
