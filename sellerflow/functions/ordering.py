@@ -2,8 +2,9 @@
 
 ``latest_by`` picks one row per key with a partial (map-side) aggregation, so a hot key never lands whole
 in one task. ``position_within`` numbers rows inside key groups without a window over a whole group: rows
-are range-partitioned on (key, order), so a hot key is spread over several partitions, numbered locally
-and shifted by the row counts of the partitions before it.
+are cut into slices of (key, order), so a hot key is spread over several slices, numbered locally and
+shifted by the row counts of the slices before it. Which slice a row is in depends on the row alone, so
+every use of the rows in one plan agrees, whatever columns each use reads.
 """
 
 from __future__ import annotations
@@ -46,26 +47,48 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
+#: Sampled rows per slice; the more, the more even the slices.
+_SAMPLED = 40
+
+
+def slice_number(df: DataFrame, order: Sequence[str | Column], slices: int) -> Column:
+    """The number of the slice that a row of ``df`` falls in: at most ``slices`` slices, in ``order``, of about equal size.
+
+    Cut points are taken once, from a sample whose size depends on ``slices`` only, and become literals.
+    """
+    names = [f"o{i}" for i in range(len(order))]
+    place = F.struct(*[c.alias(name) for c, name in zip(_cols(order), names)])
+    rows = df.count() if slices > 1 else 0
+    if rows < 2:
+        return F.lit(0)
+    drawn = df.select(place.alias("place"))
+    schema = drawn.schema["place"].dataType
+    drawn = drawn.sample(min(1.0, _SAMPLED * slices / rows), seed=7).distinct().orderBy("place").collect()
+    if not drawn:
+        return F.lit(0)
+    cuts = [drawn[k * len(drawn) // slices]["place"] for k in range(1, slices)]
+    cuts = [cut for k, cut in enumerate(cuts) if not k or cut != cuts[k - 1]]
+    literals = F.array(*[F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(cut, schema)]) for cut in cuts])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    # Binary search for the number of cut points that are not after the row.
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.coalesce(F.get(literals, at + step - 1) <= place, F.lit(False)), at + step).otherwise(at))
+
+
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "pos",
                     num_partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row within its ``keys`` group under ``order`` (a total order).
 
     Equivalent to ``row_number() over (partition by keys order by order) - 1`` but without sending a whole
-    group to one task: the data is range-partitioned on ``keys + order``, each partition numbers its own
-    slice of a group, and a small table of per-partition group sizes gives every slice its offset.
+    group to one task: rows are cut into slices of ``keys + order``, each slice numbers its own part of a
+    group, and a small table of group sizes per slice gives every part its offset.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    tagged = df.withColumn("_slice", slice_number(df, [*keys, *order_cols], n))
     slice_win = Window.partitionBy("_slice", *keys)
-    local = (
-        tagged.withColumn("_local", F.row_number().over(slice_win.orderBy(*order_cols)) - 1)
-        .withColumn("_slice_rows", F.count(F.lit(1)).over(slice_win))
-    )
-    sizes = local.select("_slice", *keys, "_slice_rows").dropDuplicates(["_slice", *keys])
+    local = tagged.withColumn("_local", F.row_number().over(slice_win.orderBy(*order_cols)) - 1)
+    sizes = tagged.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_slice_rows"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
@@ -90,16 +113,14 @@ def previous_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
                     name: str = "previous", num_partitions: int | None = None) -> DataFrame:
     """Add the ``value`` of the preceding row within the ``keys`` group under ``order`` (NULL for the first).
 
-    Equivalent to ``lag(value) over (partition by keys order by order)``. As in ``position_within`` the rows
-    are range-partitioned so a hot group is spread over several slices; the first row of a slice takes the
+    Equivalent to ``lag(value) over (partition by keys order by order)``. As in ``position_within`` a hot
+    group is spread over several slices; the first row of a slice takes the
     last value of the same group in the slices before it from a small per-slice summary.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
-    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    tagged = df.withColumn("_slice", slice_number(df, [*keys, *order_cols], n))
     win = Window.partitionBy("_slice", *keys).orderBy(*order_cols)
     local = (
         tagged.withColumn("_local_prev", F.lag(value).over(win))

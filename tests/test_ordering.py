@@ -51,3 +51,11 @@ def test_position_within_without_keys_numbers_globally(spark):
     got = {r["uid"]: r["pos"] for r in position_within(df, [], ["ts", "uid"], num_partitions=6).collect()}
     order = sorted(df.collect(), key=lambda r: (r["ts"], r["uid"]))
     assert got == {r["uid"]: i for i, r in enumerate(order)}
+
+
+def test_positions_of_a_million_rows_with_a_column_outside_the_order(spark):
+    """Ids stay distinct and consecutive when one use of the rows reads more columns than another."""
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("uid"), (F.col("id") % 7).alias("ts"), F.repeat(F.lit("x"), 20).alias("note"))
+    numbered = position_within(df, [], ["ts", "uid"], num_partitions=8)
+    found = numbered.agg(F.count_distinct("pos"), F.min("pos"), F.max("pos"), F.max(F.length("note"))).first()
+    assert tuple(found) == (1_000_000, 0, 999_999, 20)
