@@ -49,10 +49,14 @@ def text_figures(docs: DataFrame) -> DataFrame:
     return docs.drop("words", "full_lines", "windows", "placed", "repeats")
 
 
+def _plain(text: Column) -> Column:
+    """Lower case, with the white space between words collapsed."""
+    return F.regexp_replace(F.lower(text), "[ \\t\\x0B\\f\\r]+", " ")
+
+
 def _line_hashes() -> Column:
-    """The distinct lines of a text: lower case, white space collapsed; each as its hash and length."""
-    plain = F.regexp_replace(F.lower("body"), "[ \\t\\x0B\\f\\r]+", " ")
-    full = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    """The distinct lines of a text, each as the hash of its plain form and the length of that."""
+    full = F.filter(F.transform(F.split(_plain(F.col("body")), "\n"), lambda line: F.trim(line)), lambda line: line != "")
     return F.array_distinct(F.transform(full, lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("chars"))))
 
 
@@ -64,7 +68,8 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, l
     left without lines shared by too many texts of the host; below ``min_left`` the document is depleted.
 
     NULL texts count as empty and fail; documents with a NULL host are a host of their own. Repeated rows are judged
-    alike, each returned. ``row`` is ``xxhash64(doc_id, text)``, to join verdicts to rows where ids repeat.
+    alike, each returned. ``row`` is ``xxhash64(doc_id, text)``, to join verdicts to rows where ids repeat;
+    ``shared_lines`` are hashes of the lines to remove, or NULL.
     """
     read = docs.select("doc_id", row_key().alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("body"))
     read = read.withColumns({"lines": _line_hashes(), "copy": F.xxhash64("body")})
@@ -81,9 +86,23 @@ def judge(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, l
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return figures.join(removed, "row", "left").withColumns({"left_share": left, "base_failed": base_failed}).select(
         "doc_id", "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("left_share") >= min_left)).alias("kept"), "left_share")
+        (~F.col("base_failed") & (F.col("left_share") >= min_left)).alias("kept"), "left_share", F.col("removed.line").alias("shared_lines"))
+
+
+def passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, without the lines that too many texts of their host share.
+
+    The columns are those of ``docs``; ``n_chars`` follows the text where it is a column. Repeated rows stay repeated.
+    """
+    verdicts = judge(docs).where("kept").select(F.col("row").alias("_row"), F.col("shared_lines").alias("_shared")).dropDuplicates(["_row"])
+    rows = docs.withColumn("_row", row_key()).join(verdicts, "_row")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_shared", F.xxhash64(F.trim(_plain(line))))), "\n")
+    rows = rows.withColumn("text", F.when(F.size("_shared") > 0, left).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    return rows.select(*docs.columns)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of each document and whether it passes the quality rules."""
-    return judge(read_documents(spark, data_dir)).drop("row")
+    return judge(read_documents(spark, data_dir)).drop("row", "shared_lines")

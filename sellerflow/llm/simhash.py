@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.llm.components import components
-from sellerflow.llm.text import read_documents, stored
+from sellerflow.llm.text import read_documents, row_key, stored
 from sellerflow.session import ship_package
 
 SEED = 42
@@ -49,8 +49,8 @@ def fingerprint(text: bytes, size: int) -> int:
 def _fingerprints(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text, size) for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "bits"])
+            found = [fingerprint(text, size) for text in batch.column(2).to_pylist()]
+            yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.int64())], names=["doc_id", "row", "bits"])
 
     return run
 
@@ -94,7 +94,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per document: ``doc_id, bits`` (the fingerprint) and ``component_id``, the smallest id in its group.
+    """One row per document: ``doc_id, row`` (``xxhash64(doc_id, text)``), ``bits`` (the fingerprint) and ``component_id``, the smallest id in its group.
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, and groups are what links
     connect. Words are lower-cased (A to Z) and split at ASCII white space; a text with fewer words than a shingle is
@@ -106,13 +106,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    prints = stored(texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, bits long"), "fingerprints")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    prints = stored(texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, row long, bits long"), "fingerprints")
     nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
     nodes = stored(nodes.select("bits", "least", F.coalesce("least", F.lit((1 << 63) - 1)).alias("node")), "fingerprint_nodes")
     grouped = components(link_fingerprints(nodes, max_distance))
     groups = nodes.join(grouped, "node", "left").select("bits", F.coalesce("component", "least").alias("component_id"))
-    return prints.join(groups, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(groups, "bits").select("doc_id", "row", "bits", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest id (of several, any one text).
+
+    Documents without an id stay if no document with an id is in their group, exact repeats of them once.
+    """
+    found = near_duplicates(docs, shingle_words, max_distance)
+    group = [F.coalesce("component_id", "row"), F.isnull("component_id")]
+    heads = found.groupBy(*group).agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row")).select("_row")
+    return docs.withColumn("_row", row_key()).join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sellerflow.llm.text import WORD_BREAK, block_count, read_documents
 from sellerflow.session import ship_package
@@ -32,6 +33,7 @@ GROUP_MB = 8
 _BASE = 0x9E3779B97F4A7C15
 _SENT_DDL = "part int, hashes binary, docs binary, starts binary, later_docs binary, later_starts binary"
 _SENT = ["part", "hashes", "docs", "starts", "later_docs", "later_starts"]
+_ADDED = ["text", "n_words", "n_removed", "spans"]
 _SPANS_DDL = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -155,16 +157,17 @@ def _intervals(size: int):
         opens[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + size)
         ids, offsets = np.unique(docs[opens], return_index=True)
         spans = pa.StructArray.from_arrays([pa.array(starts[opens]), pa.array(starts[np.append(opens[1:], True)] + np.int32(size))], names=["start", "end"])
-        return pa.table({"id": pa.array(ids), "spans": pa.ListArray.from_arrays(pa.array(np.append(offsets, opens.sum()), pa.int32()), spans)})
+        return pa.table({"_id": pa.array(ids), "_spans": pa.ListArray.from_arrays(pa.array(np.append(offsets, opens.sum()), pa.int32()), spans)})
 
     return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes the spans of words out of the texts."""
+    """Takes the spans of words out of the texts; the columns before ``_body`` stay."""
     for batch in batches:
+        carried = batch.schema.get_field_index("_body")
         rows = []
-        for text, spans in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("_body").to_pylist(), batch.column("_spans").to_pylist()):
             n_words, spans = len(text.split()), spans or []
             if spans:
                 at = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
@@ -173,12 +176,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = b"".join(text[a:b] for a, b in zip([0, *(at[x["end"]] for x in spans)], [*(at[x["start"]] for x in spans), len(text)]))
             rows.append((text, n_words, sum(x["end"] - x["start"] for x in spans), spans))
         text, n_words, n_removed, spans = zip(*rows) if rows else ([],) * 4
-        yield pa.record_batch([batch.column("doc_id"), pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
-                               pa.array(n_removed, pa.int64()), pa.array(spans, _SPANS)], names=["doc_id", "text", "n_words", "n_removed", "spans"])
+        yield pa.record_batch([*batch.columns[:carried], pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(spans, _SPANS)],
+                              names=[*batch.schema.names[:carried], *_ADDED])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per document: ``doc_id, text`` (what is left), ``n_words, n_removed, spans`` (intervals of words).
+    """The rows of ``docs`` with ``text`` (what is left), ``n_words, n_removed, spans`` (intervals of words) behind the rest.
 
     A word goes if a window of ``window`` words covers it whose words also start earlier: in a document with a
     smaller id, or earlier in the same one. Windows are judged on the given texts, not on what is left of them.
@@ -186,24 +189,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
 
     NULL texts count as empty and NULL ids as the smallest. Texts shorter than a window stay whole. An exact
     repeat of a row is the same document, so neither loses words to the other; rows that share an id but not
-    their text lose the words at each other's repeated places. Only ``doc_id`` and ``text`` are read.
+    their text lose the words at each other's repeated places. Other columns stay, but for those
+    named like the results.
     Two different windows are taken for equal with odds of about 2**-64.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    parts = block_count(texts, "body", GROUP_MB)
+    carried = docs.drop(*_ADDED)
+    texts = docs.select(*carried.columns, F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), F.coalesce("text", F.lit("")).cast("binary").alias("_body"))
+    parts = block_count(texts, "_body", GROUP_MB)
     spans = (
-        texts.select("id", "body").mapInArrow(_windows(window, parts), _SENT_DDL)
+        texts.select("_id", "_body").mapInArrow(_windows(window, parts), _SENT_DDL)
         .groupBy("part").applyInArrow(_later(parts), "part int, docs binary, starts binary")
-        .groupBy("part").applyInArrow(_intervals(window), f"id long, spans {_SPANS_DDL}")
+        .groupBy("part").applyInArrow(_intervals(window), f"_id long, _spans {_SPANS_DDL}")
     )
-    return texts.join(spans, "id", "left").select("doc_id", "body", "spans").mapInArrow(
-        _cut, f"doc_id long, text string, n_words long, n_removed long, spans {_SPANS_DDL}")
+    added = StructType.fromDDL(f"text string, n_words long, n_removed long, spans {_SPANS_DDL}")
+    return texts.join(spans, "_id", "left").select(*carried.columns, "_body", "_spans").mapInArrow(_cut, StructType([*carried.schema, *added]))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words or more that stand earlier: counts and a digest."""
-    left = remove_repeated_passages(read_documents(spark, data_dir))
+    left = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     kept = F.trim(F.regexp_replace("text", WORD_BREAK, " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "spans")

@@ -88,14 +88,16 @@ class TextEncoder:
         """The ids of all texts, one after the other, and where each text ends."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
-        distinct, codes = words.dictionary.to_pylist(), words.indices.to_numpy()
-        missing = [word for word in distinct if word not in self.known]
+        distinct, codes = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        ids = list(map(self.known.get, distinct))
+        missing = [word for word, found in zip(distinct, ids) if found is None]
         self.known.update(zip(missing, self.encoder.encode(missing)))
-        ids = [self.known[word] for word in distinct]
+        if missing:
+            ids = list(map(self.known.get, distinct))
         if len(self.known) > REMEMBERED:
             for word in missing:
                 del self.known[word]
-        lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts, each = np.cumsum(lengths) - lengths, lengths[codes]
         ends = np.cumsum(each)
         flat = np.frombuffer(b"".join(ids), "<u4")
