@@ -70,8 +70,14 @@ def slice_number(df: DataFrame, order: Sequence[str | Column], slices: int) -> C
     cuts = [cut for k, cut in enumerate(cuts) if not k or cut != cuts[k - 1]]
     literals = F.array(*[F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(cut, schema)]) for cut in cuts])
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
-    # Binary search for the number of cut points that are not after the row.
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.coalesce(F.get(literals, at + step - 1) <= place, F.lit(False)), at + step).otherwise(at))
+    # Binary search for the number of cut points that are not after the row. The row's place is part of the state: Spark
+    # doesn't count columns that stand only inside a lambda among those an expression refers to.
+    after = lambda state, step: F.coalesce(F.get(literals, state["at"] + step - 1) <= state["place"], F.lit(False))
+    return F.aggregate(
+        steps, F.struct(F.lit(0).alias("at"), place.alias("place")),
+        lambda state, step: F.struct(F.when(after(state, step), state["at"] + step).otherwise(state["at"]).alias("at"), state["place"].alias("place")),
+        lambda state: state["at"],
+    )
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str = "pos",
