@@ -95,6 +95,8 @@ def _packed(path: str, capacity: int, end_id: int | None):
                         pieces, free = [], (capacity - MARGIN) * GROUP_WINDOWS
         if pieces:
             yield rows(pieces, sequence)[0]
+        # The worker lives on; what Arrow keeps for reuse would add to the memory of other stages.
+        pa.default_memory_pool().release_unused()
 
     return run
 

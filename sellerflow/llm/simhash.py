@@ -49,7 +49,7 @@ def fingerprint(text: bytes, size: int) -> int:
 def _fingerprints(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text, size) for text in batch.column(2).to_pylist()]
+            found = [fingerprint(text.as_py(), size) for text in batch.column(2)]
             yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.int64())], names=["doc_id", "row", "bits"])
 
     return run

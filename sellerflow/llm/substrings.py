@@ -106,8 +106,8 @@ def _windows(size: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashed, held = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                found = text.split()
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found = text.as_py().split()
                 if len(found) < size:
                     continue
                 ids.append(doc_id)
@@ -167,8 +167,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.schema.get_field_index("_body")
         rows = []
-        for text, spans in zip(batch.column("_body").to_pylist(), batch.column("_spans").to_pylist()):
-            n_words, spans = len(text.split()), spans or []
+        for text, spans in zip(batch.column("_body"), batch.column("_spans").to_pylist()):
+            text, spans = text.as_py(), spans or []
+            n_words = len(text.split())
             if spans:
                 at = [m.start() for m in re.finditer(rb"[^\x20\x09-\x0D]+", text)] + [len(text)]
                 # Rows that share an id may be shorter than the text whose spans these are.

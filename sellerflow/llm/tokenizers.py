@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a Python worker remembers. More only saves time.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: Words that are encoded as one text.
 _TOGETHER = 100
 
