@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions.ordering import position_within
-from sellerflow.llm.components import components
 from sellerflow.llm.text import WORD_BREAK, stored
 
 _MARKS = r"^(?:[ \t]?>)+"
@@ -43,12 +42,18 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
     """``message_id, text`` (own words, without attribution lines), ``own`` (their hash), ``quotes`` (hashes, nearest level first)."""
     lines = messages.select("message_id", F.filter(_parsed(F.col("text")), lambda x: ~((x["level"] == 0) & x["words"].rlike(_ATTRIBUTION))).alias("lines"))
     lines = lines.withColumn("levels", F.array_sort(F.array_distinct(F.filter(F.transform("lines", lambda x: x["level"]), lambda level: level > 0))))
-    texts = lines.select("message_id", F.rtrim(_at(0)).alias("text"), F.transform("levels", _at_level).alias("passages"))
+    texts = lines.select("message_id", F.rtrim(_at(0)).alias("text"), F.transform("levels", lambda level: _at(level)).alias("passages"))
     return texts.select("message_id", "text", _hash(F.col("text")).alias("own"), F.array_compact(F.transform("passages", lambda x: _hash(x))).alias("quotes"))
 
 
-def _at_level(level: Column) -> Column:
-    return _at(level)
+def _roots(parents: DataFrame) -> DataFrame:
+    """``message_id, root``: where each reply's parents lead. Every round doubles the steps taken."""
+    roots = parents.select("message_id", F.col("parent_id").alias("root"))
+    while True:
+        further = roots.select(F.col("message_id").alias("root"), F.col("root").alias("further"))
+        roots = stored(roots.join(further, "root", "left").select("message_id", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")), "quotation_roots")
+        if roots.where("moved").isEmpty():
+            return roots.drop("moved")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -74,8 +79,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = found.groupBy("message_id").agg(F.max_by("original", F.struct(-F.col("level"), F.col("sure"))).alias("parent_id"))
     parents = stored(parents, "quotation_parents")
 
-    groups = components(parents.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b"))).withColumnRenamed("node", "message_id")
-    linked = parsed.select("message_id", "text").join(parents, "message_id", "left").join(groups, "message_id", "left")
-    linked = stored(linked.withColumn("conversation_id", F.coalesce("component", "message_id")), "quotation_links")
+    linked = parsed.select("message_id", "text").join(parents, "message_id", "left").join(_roots(parents), "message_id", "left")
+    linked = stored(linked.withColumn("conversation_id", F.coalesce("root", "message_id")), "quotation_links")
     turns = position_within(linked.select("conversation_id", "message_id", "parent_id", "text"), ["conversation_id"], ["message_id", F.xxhash64("text")], name="turn")
     return turns.select("conversation_id", "turn", "message_id", "parent_id", "text")
