@@ -28,7 +28,7 @@ NOTICES: dict[str, Sequence[str]] = {
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "The MIT License (MIT)"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "MIT License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
 }
 #: Cosine from which a line is a notice.
@@ -68,17 +68,18 @@ def notice_vectors(files: DataFrame, notices: Mapping[str, Sequence[str]]) -> tu
     return spark.createDataFrame(rows, "notice int, license string, term string, weight double"), idf, math.log((n + 1) / 2) + 1
 
 
-def telling_terms(rows: Sequence, threshold: float) -> set[str]:
-    """Terms of which a line must have one to reach the threshold with any notice."""
+def telling_terms(rows: Sequence, idf: Mapping[str, float], threshold: float) -> set[str]:
+    """Terms of which a line must have one to reach the threshold with any notice: the rarest that will do."""
     by_notice = defaultdict(list)
     for row in rows:
-        by_notice[row["notice"]].append((row["weight"], row["term"]))
+        by_notice[row["notice"]].append((idf[row["term"]], row["term"], row["weight"]))
     found = set()
     for terms in by_notice.values():
-        square = 0.0
-        for weight, term in sorted(terms):
-            square += weight * weight
-            if square >= threshold * threshold:
+        left_out = 0.0
+        for _, term, weight in sorted(terms):
+            if left_out + weight * weight < threshold * threshold:
+                left_out += weight * weight
+            else:
                 found.add(term)
     return found
 
@@ -95,11 +96,12 @@ def scan(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, thres
     Repeated rows are answered each.
     """
     vectors, idf, other = notice_vectors(files, notices)
-    telling = F.array(*map(F.lit, sorted(telling_terms(vectors.collect(), threshold))))
+    telling = F.array(*map(F.lit, sorted(telling_terms(vectors.collect(), idf, threshold))))
     known = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
 
     lines = files.select("path", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    near = lines.withColumn("terms", _terms(F.col("line"))).where(F.arrays_overlap("terms", telling)).select("path", "line", F.explode("terms").alias("term"))
+    near = lines.withColumn("terms", _terms(F.col("line"))).where(F.arrays_overlap("terms", telling))
+    near = near.select("path", F.xxhash64("line").alias("line"), F.explode("terms").alias("term"))
     near = near.groupBy("path", "line", "term").agg((F.count("*") * F.coalesce(F.element_at(known, F.col("term")), F.lit(other))).alias("value"))
     norms = near.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     dots = near.join(F.broadcast(vectors), "term").groupBy("path", "line", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))

@@ -23,6 +23,6 @@ def test_nearest_licence(spark):
 
 
 def test_a_licence_at_the_top_covers_everything_and_empty_table(spark):
-    frame = spark.createDataFrame([("LICENSE", "The MIT License (MIT)"), ("x", "y"), ("a/b/c", "y")], "path string, text string")
+    frame = spark.createDataFrame([("LICENSE", "MIT License"), ("x", "y"), ("a/b/c", "y")], "path string, text string")
     assert {r.license for r in scan(frame).collect()} == {"MIT"}
     assert scan(frame.limit(0)).count() == 0
