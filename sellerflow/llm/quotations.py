@@ -47,11 +47,12 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    """``message_id, root``: where each reply's parents lead. Every round doubles the steps taken."""
-    roots = parents.select("message_id", F.col("parent_id").alias("root"))
+    """``message_id, root``: where each reply's parents lead. Every round doubles the steps of those not there yet."""
+    roots = parents.select("message_id", F.col("parent_id").alias("root"), F.lit(True).alias("moved"))
     while True:
         further = roots.select(F.col("message_id").alias("root"), F.col("root").alias("further"))
-        roots = stored(roots.join(further, "root", "left").select("message_id", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")), "quotation_roots")
+        going = roots.where("moved").join(further, "root", "left").select("message_id", F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved"))
+        roots = stored(roots.where("not moved").union(going), "quotation_roots")
         if roots.where("moved").isEmpty():
             return roots.drop("moved")
 
