@@ -24,24 +24,30 @@ def deliver(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame],
     """Return one response row per request: the request key plus the client's response columns.
 
     ``client`` receives a pandas frame of request rows and returns a frame with ``key`` and the
-    ``response_schema`` columns. A client exception fails only its batch: those rows come back with
-    status 'error' and the exception text, so one bad call never loses the rest of the run.
+    ``response_schema`` columns. After a client exception the batch is sent again row by row, so one bad
+    request costs no other its answer; a row that fails by itself, or that the client leaves out, comes back
+    with status 'error' and the reason. All columns of ``requests`` reach the client.
     """
     ship_package(requests.sparkSession)
     out_schema = f"{key} {dict(requests.dtypes)[key]}, {response_schema}"
     names = [part.strip().split(" ")[0] for part in response_schema.split(",")]
 
+    def failed(rows: pd.DataFrame, reason: str) -> pd.DataFrame:
+        return pd.DataFrame({key: rows[key], **{n: None for n in names}}).assign(status="error", error=reason)[[key, *names]]
+
+    def answered(rows: pd.DataFrame) -> pd.DataFrame:
+        try:
+            found = client(rows)[[key, *names]]
+        except Exception as exc:  # reported per row, not raised
+            if len(rows) == 1:
+                return failed(rows, f"{type(exc).__name__}: {exc}")
+            return pd.concat([answered(rows.iloc[i:i + 1]) for i in range(len(rows))], ignore_index=True)
+        left_out = rows[~rows[key].isin(found[key])]
+        return pd.concat([found, failed(left_out, "no answer")], ignore_index=True) if len(left_out) else found
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                res = client(batch)
-                yield res[[key, *names]]
-            except Exception as exc:  # reported per row, not raised
-                err = pd.DataFrame({key: batch[key]})
-                for n in names:
-                    err[n] = None
-                err["status"] = "error"
-                err["error"] = f"{type(exc).__name__}: {exc}"
-                yield err[[key, *names]]
+            if len(batch):
+                yield answered(batch)
 
     return requests.repartition(max_concurrent, F.col(key)).mapInPandas(call, out_schema)

@@ -254,7 +254,7 @@ def parse_supplier_choices(reply: Column) -> Column:
     reply that is not a JSON object is flagged instead of failing the job.
     """
     parsed = F.from_json(reply, SUPPLIER_REPLY_SCHEMA)
-    is_object = F.coalesce(F.ltrim(reply).startswith("{") & F.rtrim(reply).endswith("}"), F.lit(False))
+    is_object = F.coalesce(F.trim(reply, F.lit(" \t\r\n")).startswith("{") & F.trim(reply, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
     ok = is_object & parsed.isNotNull()
     return F.struct(
         F.when(ok, parsed["supplier"]).alias("supplier"),

@@ -8,11 +8,11 @@ The trend is piecewise linear with 25 potential changepoints in the first 80% of
 changes carry a ridge penalty that plays the part of the sparse prior (scale 0.05). Seasonalities are
 Fourier series (yearly order 10, period 365.25; monthly order 5, period 30.5; weekly order 3). Holidays
 are Italian public holidays, Easter included, with one effect per holiday. Trend and seasonal terms are
-fitted by alternating weighted ridge regressions in NumPy. Series shorter than two weeks get a mean model.
+fitted by alternating weighted ridge regressions in NumPy.
+The slope has a prior by the length of the history, so a short series is carried on near its level.
 
-Store sales are intermittent (most stores sell nothing on most days), so the model's mean is not the best
-point forecast under absolute error. The point forecast is the fitted mean scaled by the factor in [0, 1]
-that minimises the in-sample absolute error (1 for a store that sells every day, lower for sparse ones).
+Store sales are intermittent (most stores sell nothing on most days). The point forecast is the expected
+revenue of a day, so that forecasts add up to what a store will sell; it is not the most likely day.
 Intervals (80% by default) take the matching empirical quantiles of the in-sample residuals and widen with
 the horizon.
 
@@ -41,11 +41,11 @@ CHANGEPOINT_PRIOR = 0.05
 SEASONALITY_PRIOR = 10.0
 # (name, period in days, Fourier order) of each seasonal component.
 SEASONALITIES = [("yearly", 365.25, 10), ("monthly", 30.5, 5), ("weekly", 7.0, 3)]
-MIN_DAYS_FOR_MODEL = 14
+# Expected change of the trend within a year, as a part of the largest day.
+SLOPE_PRIOR = 0.5
 ALTERNATIONS = 4
 # Interval coverages whose residual quantiles are stored with each model.
 INTERVALS = [0.8, 0.9, 0.95]
-SCALE_GRID = np.linspace(0.0, 1.0, 41)
 
 # Fixed-date Italian public holidays: (month, day, name).
 ITALIAN_FIXED_HOLIDAYS = [
@@ -57,7 +57,7 @@ EASTER_HOLIDAYS = [(0, "Pasqua"), (1, "Lunedì dell'Angelo")]
 
 COEFFICIENT_SCHEMA = (
     "model string, t0 date, span_days double, y_scale double, k double, m double, changepoints array<double>, "
-    "deltas array<double>, terms array<string>, betas array<double>, sigma double, point_scale double, "
+    "deltas array<double>, terms array<string>, betas array<double>, sigma double, "
     "resid_quantiles map<string,double>, n_days int, last_ds date"
 )
 FORECAST_FIELDS = "ds date, yhat double, yhat_lower double, yhat_upper double"
@@ -133,13 +133,6 @@ def fit_series(dates: list[_dt.date], y: np.ndarray) -> dict:
     n = len(y)
     terms = seasonal_terms()
     last = dates[-1]
-    if n < MIN_DAYS_FOR_MODEL or not np.any(y):
-        mean = float(np.mean(y)) if n else 0.0
-        sigma = float(np.std(y)) if n > 1 else 0.0
-        coef = {"model": "mean", "t0": dates[0], "span_days": float(max(n - 1, 1)), "y_scale": 1.0, "k": 0.0,
-                "m": mean, "changepoints": [], "deltas": [], "terms": terms, "betas": [0.0] * len(terms),
-                "sigma": sigma, "n_days": n, "last_ds": last}
-        return {**coef, **_calibrate(y, np.full(n, mean), scaled=False)}
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     days = _epoch_days(dates)
@@ -150,8 +143,10 @@ def fit_series(dates: list[_dt.date], y: np.ndarray) -> dict:
     changepoints = t[cp_idx]
     a = _trend_matrix(t, changepoints)
     s = _seasonal_matrix(days, dates)
-    noise = max(float(np.var(ys - np.polyval(np.polyfit(t, ys, 1), t))), 1e-6)
-    trend_pen = np.concatenate([[0.0, 0.0], np.full(len(changepoints), noise / CHANGEPOINT_PRIOR ** 2)])
+    noise = max(float(np.var(ys)), 1e-6)
+    # A short series says little about its slope, which would be carried far beyond it.
+    slope_pen = noise / (SLOPE_PRIOR * span / 365.25) ** 2
+    trend_pen = np.concatenate([[slope_pen, 0.0], np.full(len(changepoints), noise / CHANGEPOINT_PRIOR ** 2)])
     season_pen = np.full(s.shape[1], max(noise / SEASONALITY_PRIOR ** 2, 1e-4))
     seasonal = np.zeros(n)
     floor = 1e-3 * max(float(np.mean(np.abs(ys))), 1e-6)
@@ -168,23 +163,17 @@ def fit_series(dates: list[_dt.date], y: np.ndarray) -> dict:
     coef = {"model": "piecewise", "t0": dates[0], "span_days": span, "y_scale": scale, "k": float(theta[0]),
             "m": float(theta[1]), "changepoints": changepoints.tolist(), "deltas": theta[2:].tolist(),
             "terms": terms, "betas": beta.tolist(), "sigma": sigma, "n_days": n, "last_ds": last}
-    return {**coef, **_calibrate(y, fitted * scale, scaled=True)}
+    return {**coef, "resid_quantiles": _residual_quantiles(y - fitted * scale)}
 
 
-def _calibrate(y: np.ndarray, fitted: np.ndarray, scaled: bool) -> dict:
-    """Point scale minimising in-sample absolute error, and residual quantiles around the scaled fit."""
-    if scaled and len(y):
-        errors = [float(np.mean(np.abs(y - c * fitted))) for c in SCALE_GRID]
-        c = float(SCALE_GRID[int(np.argmin(errors))])
-    else:
-        c = 1.0
-    resid = y - c * fitted if len(y) else np.zeros(1)
+def _residual_quantiles(resid: np.ndarray) -> dict:
+    """How far days lie below and above the fit, for each interval."""
     quantiles = {}
     for cover in INTERVALS:
         lo, hi = np.quantile(resid, [(1 - cover) / 2, (1 + cover) / 2])
         quantiles[f"lower_{cover}"] = float(min(lo, 0.0))
         quantiles[f"upper_{cover}"] = float(max(hi, 0.0))
-    return {"point_scale": c, "resid_quantiles": quantiles}
+    return quantiles
 
 
 def predict_series(coef: dict, dates: list[_dt.date], interval: float = 0.8) -> pd.DataFrame:
@@ -195,17 +184,14 @@ def predict_series(coef: dict, dates: list[_dt.date], interval: float = 0.8) ->
     days = _epoch_days(dates)
     last = _epoch_days([coef["last_ds"]])[0]
     horizon = np.maximum(days - last, 0.0)
-    if coef["model"] == "mean":
-        yhat = np.full(len(dates), float(coef["m"]))
-    else:
-        t0 = _epoch_days([coef["t0"]])[0]
-        t = (days - t0) / float(coef["span_days"])
-        cps = np.asarray(coef["changepoints"], dtype=float)
-        theta = np.concatenate([[coef["k"], coef["m"]], np.asarray(coef["deltas"], dtype=float)])
-        trend = _trend_matrix(t, cps) @ theta
-        seasonal = _seasonal_matrix(days, dates) @ np.asarray(coef["betas"], dtype=float)
-        yhat = trend * (1.0 + seasonal) * float(coef["y_scale"])
-    yhat = np.maximum(yhat, 0.0) * float(coef["point_scale"])
+    t0 = _epoch_days([coef["t0"]])[0]
+    t = (days - t0) / float(coef["span_days"])
+    cps = np.asarray(coef["changepoints"], dtype=float)
+    theta = np.concatenate([[coef["k"], coef["m"]], np.asarray(coef["deltas"], dtype=float)])
+    trend = _trend_matrix(t, cps) @ theta
+    seasonal = _seasonal_matrix(days, dates) @ np.asarray(coef["betas"], dtype=float)
+    yhat = trend * (1.0 + seasonal) * float(coef["y_scale"])
+    yhat = np.maximum(yhat, 0.0)
     widen = np.sqrt(1.0 + horizon / n_hist)
     q = coef["resid_quantiles"]
     q = dict(q) if not isinstance(q, dict) else q
@@ -226,15 +212,6 @@ def daily_sales(orders: DataFrame, key: str = "store_id") -> DataFrame:
         F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).cast("double").alias("y"))
 
 
-def daily_revenue(orders: DataFrame, key: str = "store_id") -> DataFrame:
-    """Daily revenue per store, zero-filled from each store's first to last sales day."""
-    daily = daily_sales(orders, key)
-    spans = daily.groupBy(key).agg(F.min("ds").alias("_first"), F.max("ds").alias("_last"))
-    calendar = spans.select(key, F.explode(F.sequence("_first", "_last")).alias("ds"))
-    return (calendar.join(daily, [key, "ds"], "left")
-            .select(key, "ds", F.coalesce(F.col("y"), F.lit(0.0)).alias("y")))
-
-
 def _zero_filled(pdf: pd.DataFrame) -> tuple[list[_dt.date], np.ndarray]:
     """Consecutive days from the first to the last day of a series, missing days as zero."""
     days = pd.to_datetime(pdf["ds"])

@@ -104,6 +104,12 @@ def revise_item_payload(item_id: Column, title: Column, price: Column) -> Column
     )
 
 
+def end_item_payload(item_id: Column) -> Column:
+    """An EndItem request for an item that can no longer be supplied."""
+    return F.concat(F.lit(f'<EndItemRequest xmlns="{EBAY_NAMESPACE}">'), _element("ItemID", xml_escape(item_id)),
+                    _element("EndingReason", F.lit("NotAvailable")), F.lit("</EndItemRequest>"))
+
+
 def revise_item_payloads(changes: DataFrame) -> DataFrame:
     """One ReviseItem request per change row (``listing_id, item_id, title, price``)."""
     return changes.select("listing_id", "item_id",

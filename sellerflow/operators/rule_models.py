@@ -53,13 +53,13 @@ def _prompt_name(prompt: str) -> str:
 
 
 def title_model():
-    """Title from the prompt: the product name, then up to two features."""
+    """Title from the prompt: the product name, then its features."""
 
     def generate(frame: pd.DataFrame) -> list[str]:
         out = []
         for prompt in frame["prompt"]:
             name = _prompt_name(prompt)
-            feats = [f.strip() for f in _prompt_field(prompt, "Features").split(",") if f.strip()][:2]
+            feats = [f.strip() for f in _prompt_field(prompt, "Features").split(",") if f.strip()]
             out.append(f"{name} - {', '.join(feats)}" if feats and name else name)
         return out
 
@@ -67,12 +67,12 @@ def title_model():
 
 
 def description_model():
-    """Extractive description: echoes the prompt, then the first two sentences of the source text."""
+    """Extractive description: echoes the prompt, then all sentences of the source text."""
 
     def generate(frame: pd.DataFrame) -> list[str]:
         out = []
         for prompt, source in zip(frame["prompt"], frame["source"]):
-            sentences = [s for s in _SENTENCE_END.split((source or "").strip()) if s][:2]
+            sentences = [s for s in _SENTENCE_END.split((source or "").strip()) if s]
             out.append(f"{prompt}\n{' '.join(sentences)}")
         return out
 

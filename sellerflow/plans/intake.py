@@ -9,7 +9,7 @@ from sellerflow.operators import orders as orders_ops
 from sellerflow.operators.maintenance import max_id
 from sellerflow.session import new_run_dir
 from sellerflow.sources.payloads import parse_order_payloads
-from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot
+from sellerflow.sources.tables import append_and_reload, read_appended, read_table, write_and_reload, write_snapshot
 
 NEW_ORDER_COLUMNS = ["order_number", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
                      "order_date", "product", "quantity", "ship_country", "delivery_id"]
@@ -21,12 +21,13 @@ def quarantined(parsed: DataFrame) -> DataFrame:
                                                                   "parse_error")
 
 
-def order_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_intake_job(spark: SparkSession, data_dir: str, orders_dir: str | None = None) -> DataFrame:
     """Parse order deliveries, quarantine malformed ones, drop repeats and stored orders, append the rest.
 
     Malformed deliveries land under ``deliveries/quarantined=true`` with their body and error. New orders
-    get ids above the current maximum in arrival order and are appended as a new part of the orders
-    table. Running the job again over the orders table with that part added finds nothing new.
+    get ids above the current maximum in arrival order and are appended as a new part of the orders table.
+    ``orders_dir`` is the folder of orders appended before: given it, a run adds only orders that are new
+    since, to the same folder. Without it a run writes to a folder of its own.
     """
     run_dir = new_run_dir(spark, "order_intake")
     parsed = parse_order_payloads(read_table(spark, data_dir, "order_payloads"))
@@ -35,12 +36,19 @@ def order_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     flag = F.col("parse_error").isNotNull()
     staged = parsed.withColumn("quarantined", flag).withColumn("body", F.when(flag, F.col("body")))
     write_snapshot(staged, f"{run_dir}/deliveries", partition_by=["quarantined"])
-    deliveries = spark.read.parquet(f"{run_dir}/deliveries")
+    # The schema is given, as without deliveries there is no file to tell it.
+    deliveries = spark.read.schema(staged.schema).parquet(f"{run_dir}/deliveries")
     # Partition values read back as text.
     good = deliveries.filter(F.col("quarantined").cast("string") == "false").drop("quarantined")
     stored = read_table(spark, data_dir, "shop_orders")
     fresh = write_and_reload(spark, orders_ops.new_orders(good, stored), f"{run_dir}/new_orders")
-    appended = write_and_reload(spark, orders_ops.as_order_rows(fresh, max_id(stored)), f"{run_dir}/orders_appended")
+    rows = orders_ops.as_order_rows(fresh, max_id(stored))
+    if orders_dir:
+        earlier = read_appended(spark, orders_dir, rows.schema)
+        fresh = fresh.join(earlier.select("order_number").distinct(), "order_number", "left_anti")
+        rows = orders_ops.as_order_rows(fresh, max(max_id(stored), max_id(earlier)))
+        return append_and_reload(spark, rows, orders_dir).select(*NEW_ORDER_COLUMNS)
+    appended = write_and_reload(spark, rows, f"{run_dir}/orders_appended")
     return appended.select(*NEW_ORDER_COLUMNS)
 
 

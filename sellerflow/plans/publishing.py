@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow.functions.columns import DEFAULT_AS_OF
+from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal
 from sellerflow.operators import metrics, optimize, publishing, queue
 from sellerflow.operators.clients import StandInMarketplace
 from sellerflow.operators.delivery import deliver
 from sellerflow.session import new_run_dir
-from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot
+from sellerflow.sources.tables import append_and_reload, read_appended, read_table, write_and_reload, write_snapshot
 
 
 def _lp(spark, data_dir):
@@ -244,15 +244,19 @@ FROM att
 """
 
 
-def enqueue_listings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, marketplace: str = "ebay"
-                     ) -> DataFrame:
+def enqueue_listings(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, marketplace: str = "ebay",
+                     queue_dir: str | None = None) -> DataFrame:
     """Queue active listings not queued yet for ``marketplace`` and append them to the queue table.
 
-    The queue table is the existing queue events plus this run's appended rows; running again over that
-    table adds nothing.
+    The queue table is the existing queue events plus the rows that runs appended. ``queue_dir`` is the folder
+    of rows appended before: given it, a run adds only what is new since, to the same folder. Without it a run
+    writes to a folder of its own.
     """
     events = _events(spark, data_dir)
     new_rows = queue.enqueue(events, read_table(spark, data_dir, "listings"), marketplace, as_of)
+    if queue_dir:
+        earlier = read_appended(spark, queue_dir, new_rows.schema).select("queue_id").distinct()
+        return append_and_reload(spark, new_rows.join(earlier, "queue_id", "left_anti"), queue_dir)
     return write_and_reload(spark, new_rows, new_run_dir(spark, "enqueue_listings") + "/queue")
 
 
@@ -312,21 +316,29 @@ def apply_listing_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     """End sold-out listings and re-price the rest through the marketplace, then apply acknowledged changes.
 
     Change requests come from the listings table: active listings whose stock status is 'out_of_stock' are
-    ended; other active listings with an item id are revised to their current price. Requests go through
+    ended; other active listings with an item id take their product's suggested price, if it has one. The
+    request documents go through
     ``client`` (a stand-in marketplace by default); responses are written before they are applied. Returns
     the listings whose row changed.
     """
     client = client or StandInMarketplace()
     run_dir = new_run_dir(spark, "listing_changes")
     listings = read_table(spark, data_dir, "listings")
-    active = listings.filter((F.col("listing_status") == "active") & F.col("platform_listing_id").isNotNull())
+    suggested = read_table(spark, data_dir, "products").filter("suggested_price > 0").groupBy(
+        F.col("id").alias("product_id")).agg(F.max("suggested_price").alias("_suggested"))
+    active = listings.filter((F.col("listing_status") == "active") & F.col("platform_listing_id").isNotNull()).join(
+        suggested, "product_id", "left").withColumn("price", F.coalesce("_suggested", "price"))
+    ends = F.coalesce(F.col("status") == "out_of_stock", F.lit(False))
+    item = F.col("platform_listing_id")
     changes = active.select(
         F.concat_ws(":", F.col("id").cast("string"), F.lit("change")).alias("request_id"),
         F.col("id").alias("listing_id"),
-        F.when(F.col("status") == "out_of_stock", F.lit("end")).otherwise(F.lit("revise")).alias("action"),
-        F.lit("ebay").alias("platform"), "price")
+        F.when(ends, F.lit("end")).otherwise(F.lit("revise")).alias("action"),
+        F.lit("ebay").alias("platform"), "price",
+        F.when(ends, publishing.end_item_payload(item)).otherwise(
+            publishing.revise_item_payload(item, F.lit(None).cast("string"), F.col("price"))).alias("payload"))
     changes = write_and_reload(spark, changes, f"{run_dir}/requests")
-    responses = write_and_reload(spark, deliver(changes.select("request_id"), client), f"{run_dir}/responses")
+    responses = write_and_reload(spark, deliver(changes.select("request_id", "action", "payload"), client), f"{run_dir}/responses")
     updated = publishing.apply_listing_changes(listings, changes, responses, as_of)
     updated = write_and_reload(spark, updated, f"{run_dir}/listings")
     touched = changes.select(F.col("listing_id").alias("_lid"), "action")
@@ -334,15 +346,23 @@ def apply_listing_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAU
         F.col("id").alias("listing_id"), "action", "listing_status", "price", "ended_at", "updated_at")
 
 
-def deliver_requests(spark: SparkSession, data_dir: str, client=None, max_concurrent: int = 5) -> DataFrame:
-    """Send every publish request still due in the queue through the marketplace client and return the
-    responses or errors, one row per request. Requests carry an idempotency key so a rerun task resends
+def deliver_requests(spark: SparkSession, data_dir: str, client=None, max_concurrent: int = 5,
+                     as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Send every publish request due in the queue by ``as_of`` through the marketplace client and return the
+    responses or errors, one row per request. The client gets the AddItem document of the item's listing (NULL
+    for a listing that is gone). Items whose last attempt failed for good are not sent. Requests carry an idempotency key so a rerun task resends
     the same request, and responses are written once before anyone reads them."""
     client = client or StandInMarketplace()
-    items = queue.queue_items(_events(spark, data_dir))
-    requests = items.select(F.concat_ws(":", "queue_id", F.lit("publish")).alias("request_id"), "queue_id",
-                            "listing_id", "marketplace")
-    responses = deliver(requests.select("request_id"), client, max_concurrent=max_concurrent)
+    events = _events(spark, data_dir)
+    dead = queue.reschedule_failures(events).filter("status = 'dead'").select("queue_id").distinct()
+    items = queue.queue_items(events).filter(F.col("scheduled_at") <= as_of_literal(as_of)).join(dead, "queue_id", "left_anti")
+    listings, products = _lp(spark, data_dir)
+    documents = publishing.listing_fields(listings, products).groupBy(F.col("id").alias("listing_id")).agg(F.max(
+        publishing.add_item_payload(F.col("title"), F.col("description"), F.col("category_id"), F.col("price"),
+                                    F.col("condition"), F.col("quantity"), F.col("duration"))).alias("payload"))
+    requests = items.join(documents, "listing_id", "left").select(
+        F.concat_ws(":", "queue_id", F.lit("publish")).alias("request_id"), "queue_id", "listing_id", "marketplace", "payload")
+    responses = deliver(requests.select("request_id", "marketplace", "payload"), client, max_concurrent=max_concurrent)
     out = write_and_reload(spark, responses, new_run_dir(spark, "deliver_requests") + "/responses")
     return out.join(requests, "request_id").select("request_id", "queue_id", "listing_id", "marketplace", "status",
                                                    "response", "error")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sellerflow.functions.columns import DEFAULT_AS_OF
 from sellerflow.operators import orders as orders_ops
 from sellerflow.operators import reports
-from sellerflow.sources.tables import read_table
+from sellerflow.operators import metrics
+from sellerflow.session import new_run_dir
+from sellerflow.sources.tables import read_table, write_and_reload
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +123,12 @@ FROM shop_orders
 
 
 def route_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supplier branch of every current order (the write step lives in the order jobs)."""
-    return orders_ops.route_orders(read_table(spark, data_dir, "shop_orders"),
+    """Supplier branch of every current order, written partitioned by route for each branch to pick up."""
+    routed = orders_ops.route_orders(read_table(spark, data_dir, "shop_orders"),
                                    read_table(spark, data_dir, "listings"),
                                    read_table(spark, data_dir, "products"),
                                    read_table(spark, data_dir, "suppliers"))
+    return write_and_reload(spark, routed, new_run_dir(spark, "route_orders") + "/orders", partition_by=["route"])
 
 
 CURRENT_ORDERS_CTE = """
@@ -185,3 +188,18 @@ SELECT coalesce(l.store_id, o.store_id) AS store_id, coalesce(l.d, o.d) AS metri
        CASE WHEN coalesce(l.v, 0) > 0 THEN 100.0 * coalesce(o.n, 0) / l.v ELSE 0.0 END AS conversion_rate
 FROM lst l FULL OUTER JOIN ord o ON l.store_id = o.store_id AND l.d = o.d
 """
+
+
+def latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current value of every gauge: the newest reading of each combination of labels that has a value."""
+    readings = read_table(spark, data_dir, "gauge_readings").filter(F.col("value").isNotNull())
+    labels = ["gauge", "marketplace", "store_id", "metric_name"]
+    return metrics.latest_gauges(readings, labels, tiebreak="reading_id").select(*labels, "value", "observed_at")
+
+
+LATEST_GAUGES_SQL = """
+SELECT gauge, marketplace, store_id, metric_name, value, observed_at
+FROM gauge_readings WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY gauge, marketplace, store_id, metric_name
+                           ORDER BY observed_at DESC NULLS LAST, reading_id DESC) = 1
+"""

@@ -62,7 +62,8 @@ def token_refresh_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     """Find stores whose token expires within the horizon, refresh them, and write the updated stores.
 
     Steps: compute the due stores and write them; send one refresh request per due store through
-    ``client`` (a stand-in service by default) and write the responses; apply the returned token
+    ``client`` (a stand-in service by default) and write the responses; stores of an unknown platform have no
+    service to ask and keep their token; apply the returned token
     reference and expiry to the stores table by id and write the new stores snapshot. Returns the due
     stores with the expiry that made them due.
     """
@@ -73,7 +74,7 @@ def token_refresh_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
         "store_id", "platform", "token_expires_at", "route")
     due = write_and_reload(spark, due, f"{run_dir}/due")
     stamp = as_of if isinstance(as_of, str) else as_of.isoformat()
-    requests = due.select(F.concat_ws(":", F.col("store_id").cast("string"), F.lit(stamp)).alias("request_id"),
+    requests = due.filter("route <> 'unknown'").select(F.concat_ws(":", F.col("store_id").cast("string"), F.lit(stamp)).alias("request_id"),
                           "store_id", "route")
     responses = write_and_reload(spark, deliver(requests, client), f"{run_dir}/responses")
     parsed = responses.filter(F.col("status") == "ok").select(

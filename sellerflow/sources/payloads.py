@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 PAYLOAD_SCHEMA = (
     "order_number string, store_id string, platform_order_id string, customer_email string, "
     "total_amount string, status string, order_date string, product string, quantity string, "
-    "shipping struct<country string, city string>, _corrupt string"
+    "shipping string"
 )
 ORDER_COLUMNS = ["order_number", "store_id", "platform_order_id", "customer_email", "total_amount", "status",
                  "order_date", "product", "quantity", "ship_country"]
@@ -25,9 +25,10 @@ def parse_order_payloads(payloads: DataFrame) -> DataFrame:
     A body is malformed when it is not a JSON object or lacks a non-empty ``order_number``. Text fields
     are kept exactly as sent; ``status`` defaults to 'pending'; amounts keep two decimal places.
     """
-    p = F.from_json(F.col("body"), PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = payloads.withColumn("_p", p)
-    is_object = F.ltrim(F.col("body")).startswith("{") & F.col("_p._corrupt").isNull() & F.col("_p").isNotNull()
+    # As the one element of an array, a body with anything behind its object doesn't parse.
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA.replace(' string', ':string')}>>")
+    parsed = payloads.withColumn("_all", whole).withColumn("_p", F.get("_all", F.lit(0)))
+    is_object = F.trim("body", F.lit(" \t\r\n")).startswith("{") & (F.size("_all") == 1) & F.col("_p").isNotNull()
     has_number = F.coalesce(F.length(F.col("_p.order_number")) > 0, F.lit(False))
     error = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body is not a JSON object"))
              .when(~has_number, F.lit("missing order_number")))
@@ -42,6 +43,6 @@ def parse_order_payloads(payloads: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.col("_p.order_date")).alias("order_date"),
         F.col("_p.product").alias("product"),
         F.col("_p.quantity").try_cast("int").alias("quantity"),
-        F.col("_p.shipping.country").alias("ship_country"),
+        F.get_json_object("_p.shipping", "$.country").alias("ship_country"),
         error.alias("parse_error"),
     )

@@ -6,6 +6,8 @@ prune columns. Tables are stored one folder (or file) per name under a data dire
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,7 +122,23 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
                      ) -> DataFrame:
     """Write ``df`` as a snapshot and return a scan of it, which also cuts the lineage."""
     write_snapshot(df, path, partition_by)
-    return spark.read.parquet(path)
+    # A partitioned write of no rows leaves no file that could tell the columns.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_appended(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All rows that runs appended below ``folder``; none if there was no run yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def append_and_reload(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a new part below ``folder`` and return a scan of that part alone."""
+    part = f"{folder.rstrip('/')}/part-{uuid.uuid4().hex}"
+    write_snapshot(df, part)
+    return spark.read.schema(df.schema).parquet(part)
 
 
 def write_table(df: DataFrame, data_dir: str, name: str, mode: str = "errorifexists") -> str:

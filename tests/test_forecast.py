@@ -9,6 +9,7 @@ import pytest
 from oracle import duck_rows
 from sellerflow.operators import forecast
 from sellerflow.plans import forecasting
+from sellerflow.sources.tables import read_table
 
 
 def test_easter_dates():
@@ -51,16 +52,34 @@ def test_intermittent_series_beats_naive_on_average():
         coef = forecast.fit_series(dates[:370], y[:370])
         pred = forecast.predict_series(coef, dates[370:]).yhat.to_numpy()
         naive = np.array([y[363 + (i % 7)] for i in range(30)])
-        wins.append(np.mean(np.abs(pred - y[370:])) - np.mean(np.abs(naive - y[370:])))
+        wins.append(np.mean((pred - y[370:]) ** 2) - np.mean((naive - y[370:]) ** 2))
     assert np.mean(wins) < 0
 
 
-def test_short_series_uses_mean_model():
-    dates = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(5)]
-    coef = forecast.fit_series(dates, np.array([1.0, 2.0, 3.0, 4.0, 5.0]))
-    assert coef["model"] == "mean"
-    pred = forecast.predict_series(coef, [dt.date(2025, 1, 6)])
-    assert pred.yhat.iloc[0] == pytest.approx(3.0)
+def test_short_series_are_carried_on_near_their_level():
+    for y in ([7.0], [2.0, 4.0], [1.0, 2.0, 3.0, 4.0, 5.0], [0.0] * 9):
+        dates = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(len(y) + 30)]
+        pred = forecast.predict_series(forecast.fit_series(dates[:len(y)], np.array(y)), dates[len(y):]).yhat
+        assert 0.6 * np.mean(y) <= pred.mean() <= 1.5 * np.mean(y) + 1e-6
+
+
+def test_holdout_revenue(spark, sf_dir):
+    """Over all stores, forecasts add up to about what was sold, and miss days by less than last week's do."""
+    daily = forecast.daily_sales(read_table(spark, sf_dir, "shop_orders")).toPandas()
+    cut, sold, expected, error, naive = dt.date(2025, 11, 1), 0.0, 0.0, 0.0, 0.0
+    for _, rows in daily.groupby("store_id"):
+        days = dict(zip(rows.ds, rows.y))
+        first = min(days)
+        if first >= cut or max(days) < cut:
+            continue
+        dates = [first + dt.timedelta(days=i) for i in range((cut - first).days + 30)]
+        y = np.array([days.get(d, 0.0) for d in dates])
+        pred = forecast.predict_series(forecast.fit_series(dates[:-30], y[:-30]), dates[-30:]).yhat.to_numpy()
+        last = np.array([y[-37:-30][i % 7] if len(y) > 37 else 0.0 for i in range(30)])
+        sold, expected = sold + y[-30:].sum(), expected + pred.sum()
+        error, naive = error + ((pred - y[-30:]) ** 2).sum(), naive + ((last - y[-30:]) ** 2).sum()
+    assert abs(expected - sold) < 0.25 * sold
+    assert error < naive
 
 
 HISTORY_END_SQL = """

@@ -33,7 +33,9 @@ def test_upsert_is_idempotent_and_order_free(spark):
 
 
 def _run_dir(df):
-    path = df.inputFiles()[0].replace("file://", "").replace("file:", "")
+    # A result may also read the given tables; only the run's own files are below the output folder.
+    written = df.sparkSession.conf.get("sellerflow.output.dir")
+    path = next(f for f in df.inputFiles() if written in f).replace("file://", "").replace("file:", "")
     return os.path.dirname(os.path.dirname(path))
 
 

@@ -130,6 +130,7 @@ def test_apply_listing_changes_applies_only_acknowledged(spark, sf_dir):
     out = {r["listing_id"]: r for r in publishing.apply_listing_changes(spark, sf_dir, as_of,
                                                                           RejectingMarketplace()).collect()}
     listings = {r["id"]: r for r in read_table(spark, sf_dir, "listings").collect()}
+    suggested = {r["id"]: r["suggested_price"] for r in read_table(spark, sf_dir, "products").collect() if (r["suggested_price"] or 0) > 0}
     requested = {i for i, r in listings.items() if r["listing_status"] == "active" and r["platform_listing_id"]}
     assert set(out) == requested
     stamp = dt.datetime(2026, 1, 1)
@@ -140,25 +141,45 @@ def test_apply_listing_changes_applies_only_acknowledged(spark, sf_dir):
         elif r["action"] == "end":
             assert r["listing_status"] == "ended" and r["ended_at"] == stamp and r["updated_at"] == stamp
         else:
-            assert r["listing_status"] == "active" and r["updated_at"] == stamp and r["price"] == before["price"]
+            assert r["listing_status"] == "active" and r["updated_at"] == stamp
+            assert r["price"] == suggested.get(before["product_id"], before["price"])
 
 
-def test_deliver_requests_reports_client_failures_per_batch(spark, sf_dir):
-    from sellerflow.operators import queue
-
+def test_deliver_requests_sends_documents_and_reports_each_failure(spark, sf_dir):
     def flaky(batch):
-        # Made-up outage: a batch holding a request of a queue id ending in 7 fails as a whole.
+        # Made-up faults: queue ids ending in 7 make a call fail, those ending in 5 get no answer.
         if batch["request_id"].str.contains("7:publish").any():
             raise ConnectionError("marketplace unreachable")
-        return pd.DataFrame({"request_id": batch["request_id"], "status": "ok", "response": "{}", "error": None})
-
-    out = publishing.deliver_requests(spark, sf_dir, client=flaky, max_concurrent=3)
-    rows = out.collect()
-    items = queue.queue_items(read_table(spark, sf_dir, "publish_events")).select("queue_id").collect()
-    assert sorted(r["queue_id"] for r in rows) == sorted(r["queue_id"] for r in items)
-    assert all((r["status"] == "error") == (r["error"] is not None) for r in rows)
-    assert all(r["error"].startswith("ConnectionError") for r in rows if r["status"] == "error")
-    assert all(r["status"] == "error" for r in rows if r["queue_id"].endswith("7"))
+        batch = batch[~batch["request_id"].str.contains("5:publish")]
+        return pd.DataFrame({"request_id": batch["request_id"], "status": "ok", "response": batch["payload"], "error": None})
+
+    rows = publishing.deliver_requests(spark, sf_dir, client=flaky, max_concurrent=3).collect()
+    assert rows and len({r["queue_id"] for r in rows}) == len(rows)
+    for r in rows:
+        expected = {"7": "ConnectionError: marketplace unreachable", "5": "no answer"}.get(r["queue_id"][-1])
+        assert r["error"] == expected and r["status"] == ("error" if expected else "ok")
+    documents = [r["response"] for r in rows if r["response"]]
+    assert documents and all(x.startswith("<AddItemRequest") and x.endswith("</AddItemRequest>") for x in documents)
+
+
+def test_a_second_run_over_the_first_ones_rows_adds_nothing(spark, small_dir, tmp_path):
+    from sellerflow.plans import intake
+
+    for job in (lambda path: publishing.enqueue_listings(spark, small_dir, queue_dir=path), lambda path: intake.order_intake_job(spark, small_dir, orders_dir=path)):
+        folder = str(tmp_path / str(id(job)))
+        assert job(folder).count() > 0
+        assert job(folder).count() == 0
+
+
+def test_webhook_bodies(spark):
+    from sellerflow.sources.payloads import parse_order_payloads
+
+    # Bodies made up for the test, some malformed on purpose.
+    bodies = ['\n {"order_number":"a","shipping":{"country":"IT"}} \n', '{"order_number":"b","shipping":"fast"}', '{"order_number":"c"} trailing',
+              '{"order_number":"d"},{"order_number":"e"}', '[{"order_number":"f"}]', '{"order_number":""}', "x", None]
+    frame = spark.createDataFrame([(i, None, "x", body) for i, body in enumerate(bodies)], "delivery_id long, received_at timestamp, source string, body string")
+    found = {r.delivery_id: (r.parse_error is None, r.ship_country) for r in parse_order_payloads(frame).collect()}
+    assert found == {0: (True, "IT"), 1: (True, None), **{i: (False, None) for i in range(2, 8)}}
 
 
 def test_enriched_listing_requests_use_optimized_text(spark, small_dir):
