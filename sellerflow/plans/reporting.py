@@ -7,11 +7,11 @@ both and compare them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF
+from sellerflow.operators import metrics, reports
 from sellerflow.operators import orders as orders_ops
-from sellerflow.operators import reports
-from sellerflow.operators import metrics
 from sellerflow.session import new_run_dir
 from sellerflow.sources.tables import read_table, write_and_reload
 

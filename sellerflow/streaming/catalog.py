@@ -7,6 +7,7 @@ batch. Both outcomes are written per batch id, so a replayed batch is not writte
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,8 @@ def start_catalog_enrichment(spark: SparkSession, data_dir: str, sink_dir: str,
         def step(rows: DataFrame, attempt: int) -> DataFrame:
             return optimize.optimize_listings(rows, models, marketplace, language, batch_size=WINDOW_ROWS)
 
-        results = process_with_retry(batch, step, run_dir=f"{sink_dir}/_work/batch_id={batch_id}")
+        # Each attempt at a batch works in a folder of its own, so what an interrupted one left is in nobody's way.
+        results = process_with_retry(batch, step, run_dir=f"{sink_dir}/_work/batch_id={batch_id}/{uuid.uuid4().hex}")
         write_batch(spark, results.filter(F.col("status") == "success"), ok_dir, batch_id)
         write_batch(spark, results.filter(F.col("status") == "failed"), failed_dir, batch_id)
 

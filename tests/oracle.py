@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["suppliers", "templates", "stores", "products", "listings", "shop_orders", "order_items",
-          "order_payloads", "stock_feed", "token_events", "publish_events", "business_policies"]
+          "order_payloads", "stock_feed", "token_events", "publish_events", "business_policies", "gauge_readings"]
 
 
 def data_root() -> str:

@@ -13,6 +13,7 @@ CASES = [
     ("store_overview", reporting.store_overview, reporting.STORE_OVERVIEW_SQL),
     ("order_profit", reporting.order_profit, reporting.ORDER_PROFIT_SQL),
     ("route_orders", reporting.route_orders, reporting.ROUTE_ORDERS_SQL),
+    ("latest_gauges", reporting.latest_gauges, reporting.LATEST_GAUGES_SQL),
     ("store_totals", reporting.store_totals, reporting.STORE_TOTALS_SQL),
     ("daily_store_metrics", reporting.daily_store_metrics, reporting.DAILY_STORE_METRICS_SQL),
     ("expiring_tokens", stores.expiring_tokens, stores.EXPIRING_TOKENS_SQL),
