@@ -31,7 +31,7 @@ from sellerflow.operators.enrich import (
     select_keywords,
     title_prompt,
 )
-from sellerflow.operators.models import ModelStep, run_models
+from sellerflow.operators.models import ModelStep, loader_key, run_models
 from sellerflow.operators.orders import ROUTED_SUPPLIERS
 from sellerflow.operators.rule_models import default_models
 
@@ -174,7 +174,7 @@ class _with_params:
     def __init__(self, loader, params: dict):
         self.loader = loader
         self.params = params
-        self.cache_key = (getattr(loader, "cache_key", loader), tuple(sorted(params.items())))
+        self.cache_key = (loader_key(loader), tuple(sorted(params.items())))
 
     def __call__(self):
         fn = self.loader()

@@ -98,15 +98,6 @@ FROM stores s LEFT JOIN ranked r ON r.store_id = s.id AND r.rn = 1
 """
 
 
-def current_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per order number (without writing a snapshot)."""
-    return orders_ops.current_orders(read_table(spark, data_dir, "shop_orders"),
-                                     ["id", "store_id", "status", "supplier_order_id", "tracking_number",
-                                      "total_amount", "order_date", "updated_at"]).select(
-        "id", "order_number", "store_id", "status", "supplier_order_id", "tracking_number", "total_amount",
-        "order_date", "updated_at")
-
-
 def order_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and margin recomputed for every stored order row."""
     return orders_ops.order_profit(read_table(spark, data_dir, "shop_orders"))

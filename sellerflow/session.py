@@ -74,16 +74,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_base(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, pointing the SparkContext at it so ``DataFrame.checkpoint`` works."""
-    base = checkpoint_base(spark)
-    if base is None:
-        base = output_base(spark) + "/_checkpoints"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -96,15 +96,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return df
 
 
-def read_stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
-    """Read a table folder as a file stream with its declared schema; new files become new micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(data_dir, name))
-
-
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
                    mode: str = "errorifexists") -> str:
     """Write ``df`` as a new Parquet snapshot at ``path`` and return the path.
