@@ -41,3 +41,12 @@ class StandInMarketplace:
                            for r in batch["request_id"]]
         out["error"] = None
         return out
+
+
+class SlowWhenSoldOut(StandInMarketplace):
+    """Marketplace API that times out on items without stock, to exercise retries."""
+
+    def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
+        if batch["payload"].str.contains("<Quantity>0</Quantity>", regex=False).any():
+            raise TimeoutError("no answer")
+        return super().__call__(batch)

@@ -20,13 +20,14 @@ RESPONSE_FIELDS = "status string, response string, error string"
 
 
 def deliver(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame], key: str = "request_id",
-            max_concurrent: int = 5, response_schema: str = RESPONSE_FIELDS) -> DataFrame:
+            max_concurrent: int = 5, response_schema: str = RESPONSE_FIELDS, first: str | None = None) -> DataFrame:
     """Return one response row per request: the request key plus the client's response columns.
 
     ``client`` receives a pandas frame of request rows and returns a frame with ``key`` and the
     ``response_schema`` columns. After a client exception the batch is sent again row by row, so one bad
     request costs no other its answer; a row that fails by itself, or that the client leaves out, comes back
-    with status 'error' and the reason. All columns of ``requests`` reach the client.
+    with status 'error' and the reason. All columns of ``requests`` reach the client. Each task sends the requests with the smallest
+    values of column ``first`` first, NULL last.
     """
     ship_package(requests.sparkSession)
     out_schema = f"{key} {dict(requests.dtypes)[key]}, {response_schema}"
@@ -50,4 +51,7 @@ def deliver(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame],
             if len(batch):
                 yield answered(batch)
 
-    return requests.repartition(max_concurrent, F.col(key)).mapInPandas(call, out_schema)
+    spread = requests.repartition(max_concurrent, F.col(key))
+    if first:
+        spread = spread.sortWithinPartitions(F.col(first).asc_nulls_last())
+    return spread.mapInPandas(call, out_schema)

@@ -7,15 +7,22 @@ order report builds on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal, utc_date
+from sellerflow.functions.columns import DEFAULT_AS_OF, utc_date
 from sellerflow.functions.ordering import latest_by
-from sellerflow.operators.maintenance import assign_ids
+from sellerflow.operators.maintenance import assign_ids, update_by_key
 
 # Order statuses that do not count as sales.
 EXCLUDED_SALE_STATUSES = ["cancelled", "refunded"]
+# Of an order's stored rows the one that is greatest in these columns, in this order, is current.
+CURRENT_ORDER = ["updated_at", "id", "store_id", "status", "supplier_order_id", "tracking_number", "total_amount",
+                 "order_date"]
+# All statuses an order can have.
+ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled", "refunded"]
+# Revenue per calendar year, in euros, above which the flat-rate VAT scheme ends.
+VAT_LIMIT = "81000.00"
 # Supplier names that have a fulfilment branch.
 ROUTED_SUPPLIERS = ["amazon", "cj", "eprolo"]
 
@@ -23,12 +30,12 @@ ROUTED_SUPPLIERS = ["amazon", "cj", "eprolo"]
 def current_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order number: the stored row with the latest ``updated_at``, ties by the larger id.
 
-    Exact copies are equal, so whichever copy wins gives the same row.
+    Rows that still tie are told apart by ``CURRENT_ORDER``; any value goes before NULL.
     """
     cols = columns or [c for c in orders.columns if c != "order_number"]
     if "id" not in cols:
         cols = ["id", *cols]
-    return latest_by(orders, ["order_number"], ["updated_at", "id"], cols)
+    return latest_by(orders, ["order_number"], CURRENT_ORDER, cols)
 
 
 def order_profit(orders: DataFrame) -> DataFrame:
@@ -162,28 +169,65 @@ def as_order_rows(new: DataFrame, first_id: int) -> DataFrame:
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
 
 
-def apply_fulfilment(orders: DataFrame, confirmations: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
-    """(new order row versions, unknown confirmations) for supplier confirmations.
+def judge_confirmations(confirmations: DataFrame, orders: DataFrame) -> DataFrame:
+    """Supplier confirmations with the ``reason`` for which one can't be applied (NULL: it can) and
+    ``rows_updated``, the number of stored rows of its order. Order numbers compare exactly."""
+    stored = orders.groupBy(F.col("order_number").alias("_stored")).agg(F.count(F.lit(1)).alias("rows_updated"))
+    incomplete = F.col("order_number").isNull() | F.col("supplier_order_id").isNull() | F.col("status").isNull()
+    reason = (F.when(incomplete, "order number, supplier order id or status missing")
+              .when(~F.col("status").isin(*ORDER_STATUSES), "unknown status")
+              .when(F.col("_stored").isNull(), "unknown order number"))
+    return confirmations.join(stored, F.col("order_number") == F.col("_stored"), "left").withColumn(
+        "reason", reason).drop("_stored")
 
-    Orders are an append log, so a confirmation adds a new version of the order: its current row with the
-    confirmed ``supplier_order_id`` and ``status`` and ``updated_at = as_of``. Confirmations are matched on
-    the exact order number; the latest confirmation per order number (by ``confirmed_at``, then
-    ``confirmation_id``) wins. Confirmations of unknown order numbers are returned apart.
+
+def latest_confirmations(judged: DataFrame) -> DataFrame:
+    """Per order the last confirmation that can be applied, by ``confirmed_at``, ties by the larger id."""
+    return latest_by(judged.where("reason is null"), ["order_number"], ["confirmed_at", "confirmation_id"],
+                     ["confirmation_id", "supplier_order_id", "status", "rows_updated"])
+
+
+def apply_fulfilment(orders: DataFrame, confirmations: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The orders table with ``supplier_order_id`` and ``status`` of each confirmed order's rows replaced and
+    ``updated_at = as_of``. ``confirmations`` holds one row per order number."""
+    changes = confirmations.select(F.col("order_number").alias("_order"), F.col("supplier_order_id").alias("_supplier_id"),
+                                   F.col("status").alias("_status"))
+    return update_by_key(orders, changes, "order_number", "_order",
+                         {"supplier_order_id": F.col("_supplier_id"), "status": F.col("_status")}, as_of)
+
+
+def sales_seasonality(orders: DataFrame) -> DataFrame:
+    """Each store's weekly, monthly and yearly sales pattern as indices against its average day.
+
+    Days run from a store's first to its last order; those without orders count with revenue 0. They're added
+    as rows without revenue, so sales need no join with the calendar.
+    """
+    sales = sale_orders(orders).where("store_id is not null and order_date is not null").select(
+        "store_id", utc_date("order_date").alias("day"), F.coalesce("total_amount", F.lit(0)).alias("revenue"))
+    daily = sales.groupBy("store_id", "day").agg(F.sum("revenue").alias("revenue"))
+    stores = daily.groupBy("store_id").agg(F.min("day").alias("first"), F.max("day").alias("last"),
+                                           F.sum("revenue").cast("double").alias("store_revenue"))
+    stores = stores.withColumn("store_days", F.datediff("last", "first") + 1)
+    calendar = stores.select("store_id", F.explode(F.sequence("first", "last")).alias("day"), F.lit(1).alias("days"))
+    rows = daily.unionByName(calendar, allowMissingColumns=True)
+    periods = {"weekly": F.weekday("day") + 1, "monthly": F.dayofmonth("day"), "yearly": F.month("day")}
+    period = F.explode(F.array(*[F.struct(F.lit(name).alias("component"), number.alias("period"))
+                                 for name, number in periods.items()]))
+    sums = rows.select("store_id", "revenue", "days", period.alias("p")).groupBy("store_id", "p.component", "p.period").agg(
+        F.sum("days").alias("days"), F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+    average = F.col("store_revenue") / F.col("store_days")
+    return sums.join(stores, "store_id").select(
+        "store_id", "component", "period", "days",
+        F.when(average != 0, F.col("revenue") / F.col("days") / average).alias("index"))
+
+
+def revenue_to_date(orders: DataFrame, limit: str = VAT_LIMIT) -> DataFrame:
+    """Revenue per UTC day with orders, its sum since January 1, and whether that is over ``limit``.
+
+    The running sum goes over one row per day, at most 366 in a year, however many orders there are.
     """
-    conf = latest_by(confirmations, ["order_number"], ["confirmed_at", "confirmation_id"],
-                     ["supplier_order_id", "status"]).select(
-        "order_number", F.col("supplier_order_id").alias("_sup"), F.col("status").alias("_status"))
-    current = current_orders(orders)
-    versions = current.join(conf, "order_number", "inner")
-    cols = []
-    for name in orders.columns:
-        if name == "supplier_order_id":
-            cols.append(F.col("_sup").alias(name))
-        elif name == "status":
-            cols.append(F.col("_status").alias(name))
-        elif name == "updated_at":
-            cols.append(as_of_literal(as_of or DEFAULT_AS_OF).alias(name))
-        else:
-            cols.append(F.col(name))
-    unknown = confirmations.join(current.select("order_number"), "order_number", "left_anti")
-    return versions.select(*cols), unknown
+    daily = sale_orders(orders).where("order_date is not null").groupBy(utc_date("order_date").alias("revenue_date")).agg(
+        F.sum(F.coalesce("total_amount", F.lit(0))).cast("decimal(18,2)").alias("revenue"))
+    so_far = F.sum("revenue").over(Window.partitionBy(F.year("revenue_date")).orderBy("revenue_date"))
+    return daily.withColumn("revenue_to_date", so_far.cast("decimal(18,2)")).withColumn(
+        "over_limit", F.col("revenue_to_date") > F.lit(limit).cast("decimal(18,2)"))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_date, as_of_literal
 from sellerflow.functions.ordering import latest_by, position_within
-from sellerflow.operators.maintenance import STORE_DEFAULTS, apply_defaults, assign_ids, max_id
+from sellerflow.operators.maintenance import STORE_DEFAULTS, apply_defaults, assign_ids, max_id, upsert
+from sellerflow.session import new_run_dir
+from sellerflow.sources.tables import write_and_reload
 
 # Marketplaces with a token refresh service.
 REFRESH_PLATFORMS = ["ebay", "amazon"]
@@ -132,36 +135,55 @@ def product_margins(products: DataFrame) -> DataFrame:
     return products.select("id", margin.alias("margin_percent"))
 
 
+def _untaken(candidates: DataFrame, holders: DataFrame) -> DataFrame:
+    """Candidates whose store name and eBay username none of ``holders`` has; NULL equals nothing."""
+    names = holders.select(F.col("store_name").alias("_name")).where("_name is not null").distinct()
+    users = holders.select(F.col("ebay_username").alias("_user")).where("_user is not null").distinct()
+    return (candidates.join(names, candidates["store_name"] == names["_name"], "left_anti")
+            .join(users, candidates["ebay_username"] == users["_user"], "left_anti"))
+
+
 def register_stores(stores: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_OF,
                     order_by: tuple[str, ...] = ("requested_at", "request_id")) -> tuple[DataFrame, DataFrame]:
-    """(new stores, rejected candidates) for a load of store registrations.
+    """(new stores, rejected candidates) of sign-ups that are decided one after another.
+
+    A candidate is rejected when its store name or its eBay username already belongs to a store or to an
+    earlier accepted candidate (exact comparison; NULL never matches). A rejected candidate blocks nobody.
+    Accepted stores get the schema defaults and ids above the current maximum, in ``order_by`` order, which
+    must tell all candidates apart.
 
-    A candidate is rejected when its store name or its eBay username already belongs to a store (exact
-    comparison; NULL never matches) or when an earlier candidate of the same load has the same name or
-    username. Accepted stores get the schema defaults and ids above the current maximum, in load order.
-    Two anti joins replace the OR condition, which would otherwise need a nested-loop join.
+    The decisions are taken in passes over the candidates still open. Whoever comes first for its name and
+    for its username is accepted, and all who want either of these are rejected. A popular name is thus
+    settled in one pass; only chains of candidates that share a name with the one before and a username with
+    the next take several.
     """
-    names = stores.select(F.col("store_name").alias("_n")).where(F.col("_n").isNotNull()).distinct()
-    users = stores.select(F.col("ebay_username").alias("_u")).where(F.col("_u").isNotNull()).distinct()
-    fresh = (candidates.join(names, candidates["store_name"] == names["_n"], "left_anti")
-             .join(users, candidates["ebay_username"] == users["_u"], "left_anti"))
-    first_name = latest_by(fresh.filter(F.col("store_name").isNotNull()), ["store_name"], list(order_by),
-                           list(order_by), earliest=True).select(*[F.col(c).alias(f"_fn_{c}") for c in order_by])
-    first_user = latest_by(fresh.filter(F.col("ebay_username").isNotNull()), ["ebay_username"], list(order_by),
-                           list(order_by), earliest=True).select(*[F.col(c).alias(f"_fu_{c}") for c in order_by])
-    first_name = first_name.withColumn("_first_name", F.lit(True))
-    first_user = first_user.withColumn("_first_user", F.lit(True))
-    cond_n = [fresh[c] == first_name[f"_fn_{c}"] for c in order_by]
-    cond_u = [fresh[c] == first_user[f"_fu_{c}"] for c in order_by]
-    flagged = fresh.join(first_name, cond_n, "left").join(first_user, cond_u, "left")
-    ok = ((F.col("store_name").isNull() | F.col("_first_name").isNotNull())
-          & (F.col("ebay_username").isNull() | F.col("_first_user").isNotNull()))
-    accepted = flagged.filter(ok).select(*fresh.columns)
-    rejected = candidates.join(accepted.select(*order_by), list(order_by), "left_anti").withColumn(
+    spark = stores.sparkSession
+    run_dir = new_run_dir(spark, "register_stores")
+    place = F.struct(*order_by)
+    waiting = _untaken(candidates, stores)
+    accepted = waiting.limit(0)
+    for number in itertools.count():
+        by_name = waiting.groupBy("store_name").agg(F.min(place).alias("_first_of_name"))
+        by_user = waiting.groupBy("ebay_username").agg(F.min(place).alias("_first_of_user"))
+        # Candidates without a name or username find no partner in the join: nobody can be ahead of them.
+        first = (F.coalesce(F.col("_first_of_name") == place, F.lit(True))
+                 & F.coalesce(F.col("_first_of_user") == place, F.lit(True)))
+        decided = waiting.join(by_name, "store_name", "left").join(by_user, "ebay_username", "left").select(
+            *candidates.columns, first.alias("_accepted"))
+        decided = write_and_reload(spark, decided, f"{run_dir}/pass-{number}")
+        if decided.isEmpty():
+            break
+        now = decided.where("_accepted").drop("_accepted")
+        accepted = accepted.unionByName(now)
+        waiting = _untaken(decided.where("not _accepted").drop("_accepted"), now)
+    accepted = write_and_reload(spark, accepted, f"{run_dir}/accepted")
+    places = accepted.select(*[F.col(c).alias(f"_{c}") for c in order_by])
+    same = [candidates[c].eqNullSafe(places[f"_{c}"]) for c in order_by]
+    rejected = candidates.join(places, same, "left_anti").withColumn(
         "reason", F.lit("store name or eBay username already registered"))
-    with_defaults = apply_defaults(accepted, STORE_DEFAULTS, as_of, timestamp_columns=("created_at", "updated_at"))
-    numbered = assign_ids(with_defaults, max_id(stores), list(order_by))
-    return numbered, rejected
+    defaults = {**STORE_DEFAULTS, "total_sales": F.lit(0).cast("decimal(18,2)")}
+    with_defaults = apply_defaults(accepted, defaults, as_of, timestamp_columns=("created_at", "updated_at"))
+    return assign_ids(with_defaults, max_id(stores), list(order_by)), rejected
 
 
 # Seconds a granted access token lives when the grant names no lifetime, and the refresh token's lifetime.
@@ -169,30 +191,26 @@ DEFAULT_ACCESS_SECONDS = 7200
 REFRESH_TOKEN_DAYS = 365
 
 
-def record_token_grants(tokens: DataFrame, stores: DataFrame, grants: DataFrame, as_of=DEFAULT_AS_OF
+def record_token_grants(stores: DataFrame, callbacks: DataFrame, tokens: DataFrame | None = None
                         ) -> tuple[DataFrame, DataFrame]:
-    """(current tokens, unmatched grants) after recording OAuth grants.
+    """(current tokens, rejected callbacks) after recording the answers of marketplace authorizations.
 
     The store is named by the part of ``state`` before the first colon (the whole state without one) and
-    matched exactly; among stores sharing a name the smallest id is taken. The access token expires
-    ``expires_in`` seconds (default 7200) after ``as_of``, the refresh token 365 days after it. Grants
-    replace a store's token row whole; the latest grant per store wins.
+    matched exactly; among stores sharing a name the smallest id is taken. Callbacks that name no store or
+    carry no token are rejected. The access token expires ``expires_in`` seconds (default 7200) after the
+    callback came in, the refresh token 365 days after it. A store's latest callback replaces its row of
+    ``tokens``, the table of an earlier run, unless that row is newer.
     """
-    name = F.substring_index(F.col("state"), ":", 1)
-    by_name = stores.where(F.col("store_name").isNotNull()).groupBy(F.col("store_name").alias("_name")).agg(
+    by_name = stores.where("store_name is not null").groupBy(F.col("store_name").alias("_name")).agg(
         F.min("id").alias("store_id"))
-    named = grants.withColumn("_name", name)
-    matched = named.join(by_name, "_name", "inner")
-    unmatched = named.join(by_name, "_name", "left_anti").drop("_name").withColumn(
-        "reason", F.lit("no store with this name"))
-    now = as_of_literal(as_of)
-    rows = matched.select(
-        "store_id", F.col("token_ref"),
-        (now + F.make_dt_interval(secs=F.coalesce(F.col("expires_in"), F.lit(DEFAULT_ACCESS_SECONDS)))
-         ).alias("token_expires_at"),
-        (now + F.make_dt_interval(days=F.lit(REFRESH_TOKEN_DAYS))).alias("refresh_expires_at"),
-        now.alias("updated_at"), F.col("granted_seq"))
-    old = tokens.select("store_id", "token_ref", "token_expires_at", "refresh_expires_at", "updated_at",
-                        F.lit(-1).cast("long").alias("granted_seq"))
-    current = latest_by(old.unionByName(rows), ["store_id"], ["updated_at", "granted_seq"])
-    return current.drop("granted_seq"), unmatched
+    named = callbacks.withColumn("_name", F.substring_index("state", ":", 1)).join(by_name, "_name", "left").drop("_name")
+    reason = F.when(F.col("store_id").isNull(), "no store with this name").when(F.col("token_ref").isNull(), "no token")
+    judged = named.withColumn("reason", reason)
+    lifetime = F.make_dt_interval(secs=F.coalesce("expires_in", F.lit(DEFAULT_ACCESS_SECONDS)))
+    granted = judged.where("reason is null").select(
+        "store_id", "callback_id", "token_ref", (F.col("received_at") + lifetime).alias("token_expires_at"),
+        (F.col("received_at") + F.make_dt_interval(days=F.lit(REFRESH_TOKEN_DAYS))).alias("refresh_expires_at"),
+        F.col("received_at").alias("updated_at"))
+    known = granted.limit(0) if tokens is None else tokens
+    return (upsert(known, granted, ["store_id"], ["updated_at", "callback_id"]),
+            judged.where("reason is not null").drop("store_id"))

@@ -22,18 +22,16 @@ def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, D
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List NOT NULL and allowed-value violations, and quarantine violating rows apart from clean ones.
 
-    Each checked table is written once, partitioned by a ``quarantined`` flag, so clean rows and
-    violating rows (with their violations) land in separate folders of the same snapshot. The report is
-    read back from the quarantined part.
+    The violating rows of each checked table are written, with their violations, to a quarantine folder; the
+    report is read back from there. Clean rows stay where they are: ``operators.integrity.with_violations``
+    tells them apart for any reader.
     """
     run_dir = new_run_dir(spark, "constraint_violations")
     parts = []
     for name, checks in integrity.TABLE_CHECKS.items():
         df = read_table(spark, data_dir, name)
-        checked = integrity.with_violations(df, checks).withColumn("quarantined", F.size("violations") > 0)
-        path = f"{run_dir}/{name}"
-        write_snapshot(checked, path, partition_by=["quarantined"])
-        bad = spark.read.parquet(path).filter(F.col("quarantined").cast("string") == "true")
+        bad = write_and_reload(spark, integrity.with_violations(df, checks).filter(F.size("violations") > 0),
+                               f"{run_dir}/quarantine/{name}")
         parts.append(integrity.violation_rows(bad, name, df.columns[0]))
     out = parts[0]
     for p in parts[1:]:
@@ -201,6 +199,8 @@ def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_ORDERS_SQL = """
 SELECT id, order_number, store_id, status, supplier_order_id, tracking_number, total_amount, order_date, updated_at
-FROM (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY updated_at DESC, id DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY updated_at DESC, id DESC, store_id DESC NULLS LAST,
+         status DESC NULLS LAST, supplier_order_id DESC NULLS LAST, tracking_number DESC NULLS LAST,
+         total_amount DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
       FROM shop_orders) WHERE rn = 1
 """

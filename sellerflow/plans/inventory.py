@@ -74,7 +74,8 @@ def inventory_sync_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     new_products, new_listings = inv.apply_stock(products, listings, result, as_of)
     write_snapshot(new_products, f"{run_dir}/products")
     write_snapshot(new_listings, f"{run_dir}/listings")
-    summary = inv.sync_summary(products, feed, as_of)
+    summary = products.filter("is_active").agg(F.count(F.lit(1)).alias("products_checked")).withColumn(
+        "products_updated", F.lit(result.count()))
     write_snapshot(log_records(summary, "info", "inventory_sync", "Inventory sync completed", as_of),
                    f"{run_dir}/system_logs")
     return result

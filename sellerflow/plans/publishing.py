@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal
 from sellerflow.operators import metrics, optimize, publishing, queue
-from sellerflow.operators.clients import StandInMarketplace
+from sellerflow.operators.clients import SlowWhenSoldOut, StandInMarketplace
 from sellerflow.operators.delivery import deliver
 from sellerflow.session import new_run_dir
 from sellerflow.sources.tables import append_and_reload, read_appended, read_table, write_and_reload, write_snapshot
@@ -368,6 +368,78 @@ def deliver_requests(spark: SparkSession, data_dir: str, client=None, max_concur
                                                    "response", "error")
 
 
+def publish_queue_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, client=None,
+                      max_concurrent: int = 5) -> DataFrame:
+    """Send every due publication to its marketplace and record it as published, failed or scheduled for a retry.
+
+    Each valid eBay listing goes to ``client`` (a stand-in by default) as a whole AddItem document, urgent ones
+    first; an error of the client affects only its own listing. Writes the results and the queue rows of retries.
+    """
+    run_dir = new_run_dir(spark, "publish_queue")
+    listings, products = _lp(spark, data_dir)
+    fields = publishing.listing_fields(listings, products).drop("listing_id", "status")
+    items = queue.due_items(_events(spark, data_dir), as_of)
+    items = items.join(fields, items["listing_id"] == fields["id"], "left")
+    refusal = F.when(F.col("marketplace") != "ebay", F.concat(F.lit("No publisher registered for "), "marketplace")).when(
+        F.size(publishing.ebay_errors()) > 0, "Validation failed")
+    document = publishing.add_item_payload(*[F.col(c) for c in (
+        "title", "description", "category_id", "price", "condition", "quantity", "duration")])
+    items = items.select("queue_id", "listing_id", "marketplace", "priority", "attempt", refusal.alias("refusal"),
+                         F.when(refusal.isNull(), document).alias("payload"))
+    items = write_and_reload(spark, items, f"{run_dir}/requests")
+    requests = items.where("refusal is null").select(
+        F.concat_ws(":", "queue_id", "attempt").alias("request_id"), "priority", "marketplace", "payload")
+    answers = write_and_reload(spark, deliver(requests, client or SlowWhenSoldOut(), max_concurrent=max_concurrent,
+                                              first="priority"), f"{run_dir}/responses")
+    ack, _, message = publishing.response_fields(F.col("response"))
+    answers = answers.select("request_id", (F.col("status") == "error").alias("raised"),
+                             F.substring_index("error", ":", 1).alias("error_class"),
+                             F.coalesce(ack == "Success", F.lit(False)).alias("listed"), message.alias("message"))
+    answered = items.join(answers, F.concat_ws(":", "queue_id", "attempt") == F.col("request_id"), "left")
+    retry = F.col("raised") & queue.will_retry(F.col("error_class"), F.col("attempt"))
+    status = F.when(F.col("refusal").isNotNull(), "failed").when(retry, "scheduled").when(
+        F.col("listed") & ~F.col("raised"), "published").otherwise("failed")
+    error = F.coalesce("refusal", F.when(F.col("raised"), F.col("error_class")).when(
+        ~F.col("listed"), F.coalesce("message", F.lit("Unknown error"))))
+    wait = F.make_dt_interval(mins=F.col("attempt") * queue.RETRY_STEP_MINUTES)
+    results = answered.select("queue_id", "listing_id", "marketplace", "attempt", status.alias("status"), error.alias("error"),
+                              F.when(status == "scheduled", as_of_literal(as_of) + wait).alias("next_due_at"), "priority")
+    results = write_and_reload(spark, results, f"{run_dir}/results")
+    write_snapshot(results.where("status = 'scheduled'").select(
+        "queue_id", "listing_id", "marketplace", "priority", F.col("next_due_at").alias("scheduled_at"),
+        F.col("attempt").alias("retries")), f"{run_dir}/queue")
+    return results.drop("priority")
+
+
+PUBLISH_QUEUE_RUN_SQL = f"""
+WITH e AS (SELECT * FROM publish_events WHERE event_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+           AND (event_type <> 'attempt' OR attempt IS NOT NULL)),
+enq AS (SELECT * FROM e WHERE event_type = 'enqueue'
+        QUALIFY row_number() OVER (PARTITION BY queue_id ORDER BY event_at, event_id) = 1),
+tries AS (SELECT * FROM e WHERE event_type = 'attempt'
+          QUALIFY row_number() OVER (PARTITION BY queue_id, attempt ORDER BY event_at, event_id) = 1),
+last AS (SELECT * FROM tries QUALIFY row_number() OVER (PARTITION BY queue_id ORDER BY attempt DESC) = 1),
+due AS (
+  SELECT q.queue_id, q.listing_id, q.marketplace, coalesce(t.attempt, 0) + 1 AS attempt
+  FROM enq q LEFT JOIN last t USING (queue_id)
+  WHERE q.queue_id NOT IN (SELECT queue_id FROM e WHERE event_type = 'cancel')
+    AND q.queue_id NOT IN (SELECT queue_id FROM tries WHERE outcome = 'success')
+    AND CASE WHEN t.attempt IS NULL THEN coalesce(q.scheduled_at, q.event_at) <= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+             ELSE t.attempt < 4 AND t.error_class IN ('TimeoutError', 'ConnectionError', 'RateLimitError')
+                  AND t.event_at + to_minutes(5 * t.attempt) <= TIMESTAMPTZ '2026-01-01 00:00:00+00' END),
+judged AS (
+  SELECT d.*, CASE WHEN d.marketplace <> 'ebay' THEN 'No publisher registered for ' || d.marketplace
+                   WHEN len({EBAY_ERRORS_SQL}) > 0 THEN 'Validation failed'
+                   WHEN l.quantity = 0 THEN 'TimeoutError' END AS error
+  FROM due d LEFT JOIN listings l ON l.id = d.listing_id LEFT JOIN products p ON p.id = l.product_id),
+decided AS (SELECT *, CASE WHEN error IS NULL THEN 'published' WHEN error = 'TimeoutError' AND attempt < 4 THEN 'scheduled'
+                           ELSE 'failed' END AS status FROM judged)
+SELECT queue_id, listing_id, marketplace, attempt, status, error,
+       CASE WHEN status = 'scheduled' THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' + to_minutes(5 * attempt) END AS next_due_at
+FROM decided
+"""
+
+
 def enriched_listing_requests(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
     """AddItem requests carrying optimized listing text: the catalog is enriched with the models, each
     listing takes its product's optimized title and description, is validated for eBay and, when valid,

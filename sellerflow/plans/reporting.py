@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerflow.functions.columns import DEFAULT_AS_OF
+from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal
 from sellerflow.operators import metrics, reports
 from sellerflow.operators import orders as orders_ops
 from sellerflow.session import new_run_dir
-from sellerflow.sources.tables import read_table, write_and_reload
+from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot, write_table
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,9 @@ def route_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_ORDERS_CTE = """
 current_orders AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY updated_at DESC, id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY updated_at DESC, id DESC, store_id DESC NULLS LAST,
+         status DESC NULLS LAST, supplier_order_id DESC NULLS LAST, tracking_number DESC NULLS LAST,
+         total_amount DESC NULLS LAST, order_date DESC NULLS LAST) AS rn
     FROM shop_orders) WHERE rn = 1)
 """
 
@@ -194,3 +196,74 @@ FROM gauge_readings WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY gauge, marketplace, store_id, metric_name
                            ORDER BY observed_at DESC NULLS LAST, reading_id DESC) = 1
 """
+
+
+def sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's weekly, monthly and yearly sales pattern against its average day."""
+    return orders_ops.sales_seasonality(read_table(spark, data_dir, "shop_orders"))
+
+
+SALES_SEASONALITY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+sales AS (SELECT store_id, order_date::DATE AS day, sum(coalesce(total_amount, 0)) AS revenue FROM current_orders
+          WHERE status IS DISTINCT FROM 'cancelled' AND status IS DISTINCT FROM 'refunded'
+            AND store_id IS NOT NULL AND order_date IS NOT NULL
+          GROUP BY ALL),
+spans AS (SELECT store_id, min(day) AS first, max(day) AS last FROM sales GROUP BY store_id),
+days AS (SELECT store_id, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS day FROM spans),
+filled AS (SELECT store_id, day, coalesce(revenue, 0)::DOUBLE AS revenue FROM days LEFT JOIN sales USING (store_id, day)),
+mean AS (SELECT store_id, avg(revenue) AS average FROM filled GROUP BY store_id),
+parts AS (SELECT store_id, revenue, 'weekly' AS component, isodow(day)::INTEGER AS period FROM filled
+          UNION ALL SELECT store_id, revenue, 'monthly', day(day)::INTEGER FROM filled
+          UNION ALL SELECT store_id, revenue, 'yearly', month(day)::INTEGER FROM filled)
+SELECT store_id, component, period, count(*) AS days,
+       CASE WHEN any_value(average) <> 0 THEN avg(revenue) / any_value(average) END AS index
+FROM parts JOIN mean USING (store_id) GROUP BY store_id, component, period
+"""
+
+
+def vat_threshold_watch(spark: SparkSession, data_dir: str, limit: str = orders_ops.VAT_LIMIT) -> DataFrame:
+    """Revenue of each calendar year so far, day by day, against the flat-rate VAT limit."""
+    return orders_ops.revenue_to_date(read_table(spark, data_dir, "shop_orders"), limit)
+
+
+VAT_THRESHOLD_WATCH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+daily AS (SELECT order_date::DATE AS revenue_date, sum(coalesce(total_amount, 0))::DECIMAL(18,2) AS revenue FROM current_orders
+          WHERE status IS DISTINCT FROM 'cancelled' AND status IS DISTINCT FROM 'refunded' AND order_date IS NOT NULL
+          GROUP BY ALL),
+sums AS (SELECT *, sum(revenue) OVER (PARTITION BY year(revenue_date) ORDER BY revenue_date)::DECIMAL(18,2)
+                     AS revenue_to_date FROM daily)
+SELECT *, revenue_to_date > 81000.00 AS over_limit FROM sums
+"""
+
+
+def supplier_confirmation_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Apply suppliers' confirmations to the stored orders.
+
+    Writes the orders table with supplier order id, status and update time of confirmed orders, and apart from
+    it the rejected confirmations with the reason. Returns the confirmation applied to each order.
+    """
+    run_dir = new_run_dir(spark, "supplier_confirmations")
+    orders = read_table(spark, data_dir, "shop_orders")
+    judged = write_and_reload(spark, orders_ops.judge_confirmations(
+        read_table(spark, data_dir, "supplier_confirmations"), orders), f"{run_dir}/confirmations")
+    write_snapshot(judged.where("reason is not null").drop("rows_updated"), f"{run_dir}/quarantine")
+    latest = write_and_reload(spark, orders_ops.latest_confirmations(judged), f"{run_dir}/applied")
+    write_table(orders_ops.apply_fulfilment(orders, latest, as_of), run_dir, "shop_orders")
+    return latest.select("order_number", "confirmation_id", "supplier_order_id", "status",
+                         as_of_literal(as_of).alias("updated_at"), "rows_updated")
+
+
+SUPPLIER_CONFIRMATION_JOB_SQL = """
+WITH stored AS (SELECT order_number, count(*) AS rows_updated FROM shop_orders GROUP BY order_number),
+ranked AS (
+  SELECT c.*, s.rows_updated,
+         row_number() OVER (PARTITION BY c.order_number ORDER BY c.confirmed_at DESC, c.confirmation_id DESC) AS rn
+  FROM supplier_confirmations c JOIN stored s ON s.order_number = c.order_number
+  WHERE c.supplier_order_id IS NOT NULL
+    AND c.status IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded'))
+SELECT order_number, confirmation_id, supplier_order_id, status, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS updated_at,
+       rows_updated
+FROM ranked WHERE rn = 1
+"""

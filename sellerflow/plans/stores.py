@@ -13,7 +13,7 @@ from sellerflow.operators.clients import StandInTokenService
 from sellerflow.operators.delivery import deliver
 from sellerflow.operators.maintenance import update_by_key
 from sellerflow.session import new_run_dir
-from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot
+from sellerflow.sources.tables import read_table, write_and_reload, write_snapshot, write_table
 
 
 def expiring_tokens(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -105,6 +105,50 @@ WHERE is_active AND expiry IS NOT NULL AND expiry < TIMESTAMPTZ '2026-01-01 01:0
 """
 
 
+def token_grant_job(spark: SparkSession, data_dir: str, tokens_dir: str | None = None) -> DataFrame:
+    """Record the tokens that marketplace authorization callbacks granted as each store's current token.
+
+    Writes the tokens table (one row per store) and, apart from it, the rejected callbacks with the reason.
+    ``tokens_dir`` is the tokens table of an earlier run, whose rows stay unless a callback is newer. Returns
+    the tokens table.
+    """
+    run_dir = new_run_dir(spark, "token_grants")
+    tokens, rejected = store_ops.record_token_grants(
+        read_table(spark, data_dir, "stores"), read_table(spark, data_dir, "oauth_callbacks"),
+        spark.read.parquet(tokens_dir) if tokens_dir else None)
+    write_snapshot(rejected, f"{run_dir}/rejected_callbacks")
+    return write_and_reload(spark, tokens, f"{run_dir}/oauth_tokens").drop("updated_at")
+
+
+TOKEN_GRANT_JOB_SQL = """
+WITH named AS (SELECT store_name, min(id) AS store_id FROM stores GROUP BY store_name),
+g AS (SELECT n.store_id, c.*,
+             row_number() OVER (PARTITION BY n.store_id ORDER BY c.received_at DESC, c.callback_id DESC) AS rn
+      FROM oauth_callbacks c JOIN named n ON n.store_name = split_part(c.state, ':', 1)
+      WHERE c.token_ref IS NOT NULL)
+SELECT store_id, callback_id, token_ref, received_at + to_seconds(coalesce(expires_in, 7200)) AS token_expires_at,
+       received_at + to_days(365) AS refresh_expires_at
+FROM g WHERE rn = 1
+"""
+
+
+def store_registration_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Register new stores from sign-ups and refuse names and usernames that are taken.
+
+    Writes the stores table with the accepted stores appended, so a run over that table adds none of them
+    again. Returns one row per sign-up: whether it was accepted, and the id of its store.
+    """
+    stores = read_table(spark, data_dir, "stores")
+    signups = read_table(spark, data_dir, "store_signups").distinct()
+    new, _ = store_ops.register_stores(stores, signups, as_of, ("requested_at", "signup_id"))
+    run_dir = new_run_dir(spark, "store_registration")
+    new = write_and_reload(spark, new, f"{run_dir}/new_stores")
+    write_table(stores.unionByName(new.drop("signup_id", "requested_at"), allowMissingColumns=True), run_dir, "stores")
+    ids = new.select("signup_id", F.col("id").alias("store_id"))
+    return signups.join(ids, "signup_id", "left").select(
+        "signup_id", F.col("store_id").isNotNull().alias("accepted"), "store_id")
+
+
 def listing_quota(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Admit new listings (active, never synced) per store up to its remaining daily limit."""
     listings = read_table(spark, data_dir, "listings")

@@ -62,6 +62,11 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("event_at", TS)),
     "business_policies": _schema(("id", L), ("store_id", L), ("policy_type", S), ("policy_name", S),
                                  ("policy_id", S), ("is_default", B), ("created_at", TS)),
+    "supplier_confirmations": _schema(("confirmation_id", L), ("order_number", S), ("supplier_order_id", S),
+                                      ("status", S), ("confirmed_at", TS)),
+    "store_signups": _schema(("signup_id", L), ("store_name", S), ("ebay_username", S), ("requested_at", TS)),
+    "oauth_callbacks": _schema(("callback_id", L), ("state", S), ("token_ref", S), ("expires_in", I),
+                               ("received_at", TS)),
     "system_logs": _schema(("id", L), ("level", S), ("module", S), ("message", S), ("details", S),
                            ("created_at", TS)),
 }

@@ -50,8 +50,10 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(folder)
-    except AnalysisException:
+    except AnalysisException as exc:
         # Only empty batches so far: there is no data file to read a schema from.
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return None
 
 

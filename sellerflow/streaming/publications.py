@@ -1,113 +1,76 @@
 """Publication state: enqueue, attempt and cancel events folded into each publication's current status.
 
-The fold runs per queue id with ``applyInPandasWithState`` in streaming, carrying status, retry count,
-next due time and the already-applied event keys across micro-batches and restarts. The same fold runs
-over a whole table with ``applyInPandas`` as the batch twin.
+Streaming state is the first delivery of every event of a publication, kept by a minimum per (queue id, event
+type, attempt), so events may arrive late, repeatedly and in any order. The fold itself goes over these few
+events per publication with native array functions and is the same for a stream's sink and for a whole table.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from sellerflow.functions.ordering import latest_by
 from sellerflow.operators.queue import MAX_RETRIES, RETRIED_ERRORS, RETRY_STEP_MINUTES
-from sellerflow.session import new_run_dir, ship_package
+from sellerflow.session import new_run_dir
 from sellerflow.streaming.common import read_batches, run_available, table_stream, write_batch
 
-OUTPUT_SCHEMA = ("queue_id string, listing_id bigint, marketplace string, status string, retries int, "
-                 "next_due_at timestamp")
-STATE_SCHEMA = ("listing_id long, marketplace string, status string, retries int, next_due_at timestamp, "
-                "seen string")
-TERMINAL = {"published", "failed", "cancelled"}
-EVENT_COLUMNS = ["queue_id", "event_id", "listing_id", "marketplace", "event_type", "scheduled_at", "attempt",
-                 "outcome", "error_class", "event_at"]
-
-
-def _fresh_state() -> dict:
-    return {"listing_id": None, "marketplace": None, "status": "pending", "retries": 0, "next_due_at": None,
-            "seen": []}
-
-
-def fold_events(state: dict, events: pd.DataFrame) -> dict:
-    """Apply events (any order within the frame) to one publication's state, in (event_at, event_id) order."""
-    seen = set(state["seen"])
-    for ev in events.sort_values(["event_at", "event_id"]).itertuples(index=False):
-        if state["listing_id"] is None and state["marketplace"] is None:
-            state["listing_id"] = None if pd.isna(ev.listing_id) else int(ev.listing_id)
-            state["marketplace"] = ev.marketplace
-        attempt = None if pd.isna(ev.attempt) else int(ev.attempt)
-        key = f"{ev.event_type}|{attempt}"
-        if key in seen:
-            continue
-        seen.add(key)
-        if state["status"] in TERMINAL:
-            continue
-        if ev.event_type == "enqueue":
-            state.update(status="pending", retries=0,
-                         next_due_at=ev.scheduled_at if not pd.isna(ev.scheduled_at) else ev.event_at)
-        elif ev.event_type == "attempt":
-            if ev.outcome == "success":
-                state.update(status="published", next_due_at=None)
-            elif ev.error_class in RETRIED_ERRORS:
-                if state["retries"] < MAX_RETRIES:
-                    state["retries"] += 1
-                    state.update(status="scheduled",
-                                 next_due_at=ev.event_at + pd.Timedelta(minutes=RETRY_STEP_MINUTES * state["retries"]))
-                else:
-                    state.update(status="failed", next_due_at=None)
-            else:
-                state.update(status="failed", next_due_at=None)
-        elif ev.event_type == "cancel":
-            state.update(status="cancelled", next_due_at=None)
-    state["seen"] = sorted(seen)
-    return state
-
-
-def _row(queue_id: str, st: dict) -> dict:
-    return {"queue_id": queue_id, "listing_id": st["listing_id"], "marketplace": st["marketplace"],
-            "status": st["status"], "retries": st["retries"], "next_due_at": st["next_due_at"]}
-
-
-def _stateful(key, frames: Iterator[pd.DataFrame], group_state) -> Iterator[pd.DataFrame]:
-    if group_state.exists:
-        listing_id, marketplace, status, retries, next_due_at, seen = group_state.get
-        st = {"listing_id": listing_id, "marketplace": marketplace, "status": status, "retries": retries,
-              "next_due_at": next_due_at, "seen": json.loads(seen)}
-    else:
-        st = _fresh_state()
-    events = pd.concat(list(frames), ignore_index=True)
-    st = fold_events(st, events)
-    nd = st["next_due_at"]
-    group_state.update((st["listing_id"], st["marketplace"], st["status"], st["retries"],
-                        None if nd is None or pd.isna(nd) else pd.Timestamp(nd).to_pydatetime(), json.dumps(st["seen"])))
-    yield pd.DataFrame([_row(key[0], st)])
-
-
-def _batch(key, events):
-    return pd.DataFrame([_row(key[0], fold_events(_fresh_state(), events))])
+KEYS = ["queue_id", "event_type", "attempt"]
+DETAILS = ["event_at", "event_id", "listing_id", "marketplace", "scheduled_at", "outcome", "error_class"]
+FINAL_STATUSES = ["published", "failed", "cancelled"]
+
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """One row per (queue id, event type, attempt): its earliest event, ties by the smaller event id.
+
+    For batch and streaming input. Repeats are dropped before the shuffle, and applying the function to its own
+    results, whatever parts they were made of, gives the result of the whole.
+    """
+    first = events.groupBy(*KEYS).agg(F.min(F.struct(*DETAILS)).alias("event"))
+    return first.select(*KEYS, "event.*")
+
+
+def _after(state: Column, event: Column) -> Column:
+    """State of a publication after one more event; nothing follows a final status."""
+    def to(status: str, retries: Column, due: Column) -> Column:
+        return F.struct(F.lit(status).alias("status"), retries.alias("retries"), due.alias("next_due_at"))
+
+    retries = state["retries"]
+    never = F.lit(None).cast("timestamp")
+    attempted = event["event_type"] == "attempt"
+    again = event["error_class"].isin(*RETRIED_ERRORS) & (retries < MAX_RETRIES)
+    retry_at = event["event_at"] + F.make_dt_interval(mins=(retries + 1) * RETRY_STEP_MINUTES)
+    return (F.when(state["status"].isin(*FINAL_STATUSES), state)
+            .when(event["event_type"] == "enqueue", to("pending", F.lit(0), F.coalesce(event["scheduled_at"], event["event_at"])))
+            .when(event["event_type"] == "cancel", to("cancelled", retries, never))
+            .when(attempted & (event["outcome"] == "success"), to("published", retries, never))
+            .when(attempted & again, to("scheduled", retries + 1, retry_at))
+            .when(attempted, to("failed", retries, never))
+            .otherwise(state))
 
 
 def publication_states(events: DataFrame) -> DataFrame:
-    """Batch twin: current state of every publication from a whole event table."""
-    ship_package(events.sparkSession)
-    return events.select(*EVENT_COLUMNS).groupBy("queue_id").applyInPandas(_batch, OUTPUT_SCHEMA)
+    """Current status, retry count and next due time of every publication, from events in any order.
+
+    A publication has one enqueue, a cancel and at most a few attempts; only their first deliveries are gathered.
+    """
+    row = F.struct("event_at", "event_id", "event_type", "listing_id", "marketplace", "scheduled_at", "outcome", "error_class")
+    gathered = first_deliveries(events).groupBy("queue_id").agg(F.array_sort(F.collect_list(row)).alias("events"))
+    start = F.struct(F.lit("pending").alias("status"), F.lit(0).alias("retries"),
+                     F.lit(None).cast("timestamp").alias("next_due_at"))
+    return gathered.select(
+        "queue_id", F.col("events")[0]["listing_id"].alias("listing_id"), F.col("events")[0]["marketplace"].alias("marketplace"),
+        F.aggregate("events", start, _after).alias("state"),
+    ).select("queue_id", "listing_id", "marketplace", "state.*")
 
 
 def start_publication_state(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None, every: str | None = None):
+    """Fold publish events into ``sink_dir``: everything available now, or on a schedule such as ``"1 minute"``."""
     def handle(updated: DataFrame, batch_id: int) -> None:
-        write_batch(spark, updated, f"{sink_dir}/states", batch_id)
+        write_batch(spark, updated, f"{sink_dir}/events", batch_id)
 
-    ship_package(spark)
-    events = table_stream(spark, data_dir, "publish_events", max_files_per_trigger).select(*EVENT_COLUMNS)
-    folded = events.groupBy("queue_id").applyInPandasWithState(
-        _stateful, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    run_available(folded, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update")
+    events = first_deliveries(table_stream(spark, data_dir, "publish_events", max_files_per_trigger))
+    return run_available(events, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)
 
 
 def publication_state_stream(spark: SparkSession, data_dir: str, sink_dir: str | None = None,
@@ -115,8 +78,8 @@ def publication_state_stream(spark: SparkSession, data_dir: str, sink_dir: str |
     """Run the publication state stream over the available events and return the current states."""
     sink_dir = sink_dir or new_run_dir(spark, "publication_state_stream")
     start_publication_state(spark, data_dir, sink_dir, max_files_per_trigger=max_files_per_trigger)
-    emitted = read_batches(spark, f"{sink_dir}/states")
-    if emitted is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    cols = ["listing_id", "marketplace", "status", "retries", "next_due_at"]
-    return latest_by(emitted, ["queue_id"], ["batch_id"], cols).select("queue_id", *cols)
+    written = read_batches(spark, f"{sink_dir}/events")
+    if written is None:
+        written = table_stream(spark, data_dir, "publish_events").schema
+        written = spark.createDataFrame([], written)
+    return publication_states(written)

@@ -1,32 +1,29 @@
-"""Streaming token watch: the latest token event per store, kept as streaming state, and the stores whose
-token is due for refresh.
+"""Streaming token watch: token events taken in as they arrive, and the stores whose token is due for refresh.
 
-Events may arrive out of order. The latest event per store is a streaming ``max_by`` over
-(event_at, event_id), so an older event arriving later never replaces the state.
+Events may arrive out of order. Every report orders the events taken in so far by (event_at, event_id), so an
+older event that arrives later never replaces a newer one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal
-from sellerflow.functions.ordering import latest_by
+from sellerflow.functions.ordering import latest_by, previous_within
 from sellerflow.session import new_run_dir
-from sellerflow.sources.tables import read_table
+from sellerflow.sources.tables import SCHEMAS, read_table
 from sellerflow.streaming.common import read_batches, run_available, table_stream, write_batch
 
-STATE_SCHEMA = "store_id bigint, token_expires_at timestamp, event_at timestamp, event_id bigint, batch_id int"
+EVENT_COLUMNS = ["event_id", "store_id", "token_expires_at", "event_at"]
 
 
 def latest_token_state(events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Latest token event per store among events at or before ``as_of``; batch or streaming input."""
+    """Latest token event per store among events at or before ``as_of``."""
     known = events.filter(F.col("event_at") <= as_of_literal(as_of))
-    agg = known.groupBy("store_id").agg(
-        F.max_by(F.struct("token_expires_at", "event_at", "event_id"), F.struct("event_at", "event_id")).alias("s"))
-    return agg.select("store_id", "s.token_expires_at", "s.event_at", "s.event_id")
+    return latest_by(known, ["store_id"], ["event_at", "event_id"], ["token_expires_at", "event_at", "event_id"])
 
 
 def due_from_state(stores: DataFrame, state: DataFrame, as_of=DEFAULT_AS_OF,
@@ -41,27 +38,88 @@ def due_from_state(stores: DataFrame, state: DataFrame, as_of=DEFAULT_AS_OF,
         F.col("id").alias("store_id"), expiry.alias("token_expires_at"), "last_event_at")
 
 
+def _whole_hour(column: str) -> Column:
+    """The UTC hour that a time lies in, whatever the session time zone is."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(column) / 3600) * 3600)
+
+
+def first_due(events: DataFrame, stores: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tokens of active stores that became due for a refresh at a whole hour up to ``as_of``, with that hour.
+
+    A token is due at the first whole hour at which it is in force and expires within the hour after, unless the
+    store's next event comes by then. So no hour needs to be played through: the hour follows from the token's own
+    times, and one look at the next event decides.
+    """
+    newest_first = [-F.unix_micros("event_at"), -F.col("event_id")]
+    timed = previous_within(events.select("event_id", "store_id", "event_at", "token_expires_at").distinct(),
+                            ["store_id"], newest_first, "event_at", name="following")
+    begun = _whole_hour("event_at")
+    in_force = F.when(begun == F.col("event_at"), begun).otherwise(begun + F.make_dt_interval(hours=F.lit(1)))
+    due = timed.where("token_expires_at is not null").withColumn(
+        "reported_at", F.greatest(in_force, _whole_hour("token_expires_at")))
+    due = due.where((F.col("reported_at") <= as_of_literal(as_of))
+                    & (F.col("following").isNull() | (F.col("following") > F.col("reported_at"))))
+    active = stores.where("is_active").select(F.col("id").alias("store_id")).distinct()
+    return due.join(active, "store_id", "left_semi").select("event_id", "store_id", "token_expires_at", "reported_at")
+
+
 def start_token_watch(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                      max_files_per_trigger: int | None = None, as_of=DEFAULT_AS_OF, every: str | None = None):
-    """Fold token events into ``sink_dir``: everything available now, or on a schedule such as ``"1 hour"``."""
-    def handle(updated: DataFrame, batch_id: int) -> None:
-        write_batch(spark, updated, f"{sink_dir}/state", batch_id)
+                      max_files_per_trigger: int | None = None, every: str | None = None):
+    """Take token events into ``sink_dir``: everything available now, or on a schedule such as ``"1 hour"``.
 
-    stream = latest_token_state(table_stream(spark, data_dir, "token_events", max_files_per_trigger), as_of)
-    return run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)
+    All events are kept, those of the future too, so that reports for any later time find theirs.
+    """
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        write_batch(spark, arrived, f"{sink_dir}/events", batch_id)
+
+    stream = table_stream(spark, data_dir, "token_events", max_files_per_trigger).select(*EVENT_COLUMNS)
+    return run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", every=every)
+
+
+def _watched_events(spark: SparkSession, data_dir: str, sink_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Take in the token events that have arrived and return all taken in so far."""
+    start_token_watch(spark, data_dir, sink_dir, max_files_per_trigger=max_files_per_trigger)
+    taken = read_batches(spark, f"{sink_dir}/events")
+    return taken if taken is not None else spark.createDataFrame([], SCHEMAS["token_events"]).select(*EVENT_COLUMNS)
 
 
 def token_expiry_stream(spark: SparkSession, data_dir: str, sink_dir: str | None = None, as_of=DEFAULT_AS_OF,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the token watch over the available events and report the stores due for refresh."""
+    """Run the token watch over the available events and report the stores due for refresh at ``as_of``."""
     sink_dir = sink_dir or new_run_dir(spark, "token_expiry_stream")
-    start_token_watch(spark, data_dir, sink_dir, max_files_per_trigger=max_files_per_trigger, as_of=as_of)
-    emitted = read_batches(spark, f"{sink_dir}/state")
-    if emitted is None:
-        emitted = spark.createDataFrame([], STATE_SCHEMA)
-    # Each trigger emits the full current state of the stores it touched; the latest emission wins.
-    state = latest_by(emitted, ["store_id"], ["event_at", "event_id"], ["token_expires_at", "event_at", "event_id"])
-    return due_from_state(read_table(spark, data_dir, "stores"), state, as_of)
+    events = _watched_events(spark, data_dir, sink_dir, max_files_per_trigger)
+    return due_from_state(read_table(spark, data_dir, "stores"), latest_token_state(events, as_of), as_of)
+
+
+def token_due_reports(spark: SparkSession, data_dir: str, sink_dir: str | None = None, as_of=DEFAULT_AS_OF,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Report the stores whose token has become due for a refresh at each whole hour up to ``as_of``.
+
+    Made to run every hour with the same ``sink_dir``: a run takes in the events that have arrived and writes the
+    tokens due since the last run to ``reports/reported_at=<hour>``, each token once. Hours that were missed are
+    made up for. Returns all reports up to ``as_of`` as the events known by now have them.
+    """
+    sink_dir = sink_dir or new_run_dir(spark, "token_due_reports")
+    events = _watched_events(spark, data_dir, sink_dir, max_files_per_trigger)
+    due = first_due(events, read_table(spark, data_dir, "stores"), as_of)
+    utc = F.to_utc_timestamp("reported_at", F.current_timezone())
+    hours = due.withColumn("reported_at", F.date_format(utc, "yyyy-MM-dd'T'HH"))
+    earlier = read_batches(spark, f"{sink_dir}/reports")
+    if earlier is not None:
+        hours = hours.join(earlier.select("event_id"), "event_id", "left_anti")
+    hours.repartition("reported_at").write.mode("append").partitionBy("reported_at").parquet(f"{sink_dir}/reports")
+    return due
+
+
+TOKEN_DUE_REPORTS_SQL = """
+WITH hours AS (SELECT unnest(generate_series(
+  (SELECT date_trunc('hour', min(event_at)) FROM token_events), TIMESTAMPTZ '2026-01-01 00:00:00+00', INTERVAL 1 HOUR)) AS hour),
+spans AS (SELECT *, lead(event_at) OVER (PARTITION BY store_id ORDER BY event_at, event_id) AS following FROM token_events)
+SELECT e.event_id, e.store_id, e.token_expires_at, min(h.hour) AS reported_at
+FROM spans e JOIN hours h ON e.event_at <= h.hour AND (e.following IS NULL OR e.following > h.hour)
+WHERE e.token_expires_at < h.hour + INTERVAL 1 HOUR AND e.store_id IN (SELECT id FROM stores WHERE is_active)
+GROUP BY ALL
+"""
 
 
 TOKEN_EXPIRY_STREAM_SQL = """

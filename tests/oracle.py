@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["suppliers", "templates", "stores", "products", "listings", "shop_orders", "order_items",
-          "order_payloads", "stock_feed", "token_events", "publish_events", "business_policies", "gauge_readings"]
+          "order_payloads", "stock_feed", "token_events", "publish_events", "business_policies", "gauge_readings",
+          "supplier_confirmations", "store_signups", "oauth_callbacks"]
 
 
 def data_root() -> str:

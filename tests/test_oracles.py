@@ -4,6 +4,7 @@ import pytest
 
 from oracle import compare
 from sellerflow.plans import catalog, intake, integrity, inventory, publishing, reporting, stores
+from sellerflow.streaming import tokens
 
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
@@ -59,6 +60,12 @@ CASES = [
     ("validate_category_fields", catalog.validate_category_fields, catalog.VALIDATE_CATEGORY_FIELDS_SQL),
     ("template_registry", catalog.template_registry, catalog.TEMPLATE_REGISTRY_SQL),
     ("templates_by_category", catalog.templates_by_category, catalog.TEMPLATES_BY_CATEGORY_SQL),
+    ("publish_queue_run", publishing.publish_queue_run, publishing.PUBLISH_QUEUE_RUN_SQL),
+    ("sales_seasonality", reporting.sales_seasonality, reporting.SALES_SEASONALITY_SQL),
+    ("vat_threshold_watch", reporting.vat_threshold_watch, reporting.VAT_THRESHOLD_WATCH_SQL),
+    ("supplier_confirmation_job", reporting.supplier_confirmation_job, reporting.SUPPLIER_CONFIRMATION_JOB_SQL),
+    ("token_grant_job", stores.token_grant_job, stores.TOKEN_GRANT_JOB_SQL),
+    ("token_due_reports", tokens.token_due_reports, tokens.TOKEN_DUE_REPORTS_SQL),
     ("order_intake_job", intake.order_intake_job, intake.ORDER_INTAKE_JOB_SQL),
 ]
 

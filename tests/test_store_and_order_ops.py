@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellerflow.operators import templates as tpl
-from sellerflow.operators.orders import apply_fulfilment
+from sellerflow.operators.orders import apply_fulfilment, judge_confirmations, latest_confirmations
 from sellerflow.operators.queue import client_retry_schedule
 from sellerflow.operators.stores import record_token_grants, register_stores
 from sellerflow.sources import templates as registry_files
-from sellerflow.sources.tables import SCHEMAS
+from sellerflow.plans.stores import store_registration_job
+from sellerflow.sources.tables import SCHEMAS, read_table
 
 AS_OF = dt.datetime(2026, 1, 1)
 
@@ -41,26 +42,61 @@ def test_register_stores_rejects_existing_and_repeated_names(spark):
     assert sorted(r["request_id"] for r in rejected.collect()) == [10, 11, 13]
 
 
+def decide_in_turn(stores, signups):
+    """Sign-ups accepted when they are taken one after another."""
+    names, users, accepted = {s[1] for s in stores}, {s[2] for s in stores} - {None}, []
+    for signup_id, name, user, _ in sorted(signups, key=lambda s: (s[3], s[0])):
+        if name not in names and user not in users:
+            accepted.append(signup_id)
+            names.add(name)
+            users |= {user} - {None}
+    return accepted
+
+
+def test_a_rejected_signup_blocks_nobody(spark):
+    # Made-up chain: each wants the name of the one before or the username of the one after.
+    day = dt.datetime(2025, 1, 1)
+    chain = [(i, f"name {i // 2}", f"user {(i + 1) // 2}", day) for i in range(9)]
+    cands = spark.createDataFrame(chain, "request_id bigint, store_name string, ebay_username string, requested_at timestamp")
+    new, rejected = register_stores(_stores(spark), cands, AS_OF)
+    assert {r["request_id"]: r["id"] for r in new.collect()} == {0: 4, 2: 5, 4: 6, 6: 7, 8: 8}
+    assert sorted(r["request_id"] for r in rejected.collect()) == [1, 3, 5, 7]
+
+
+def test_registration_job_decides_as_one_after_another(spark, sf_dir):
+    result = store_registration_job(spark, sf_dir).collect()
+    stores = read_table(spark, sf_dir, "stores").select("id", "store_name", "ebay_username").collect()
+    signups = read_table(spark, sf_dir, "store_signups").collect()
+    accepted = decide_in_turn(stores, [tuple(s) for s in signups])
+    first = max(s["id"] for s in stores) + 1
+    expected = {signup: first + i for i, signup in enumerate(accepted)}
+    assert len(result) == len(signups) and expected
+    assert {r["signup_id"]: r["store_id"] for r in result if r["accepted"]} == expected
+    assert all(r["store_id"] is None for r in result if not r["accepted"])
+
+
 def test_record_token_grants(spark):
-    tokens = spark.createDataFrame([(1, "old", AS_OF - dt.timedelta(days=1), AS_OF, AS_OF - dt.timedelta(days=2))],
-                                   "store_id bigint, token_ref string, token_expires_at timestamp, "
-                                   "refresh_expires_at timestamp, updated_at timestamp")
-    # Invented OAuth grants: the state carries the store name before the first colon.
-    grants = spark.createDataFrame([
-        ("Alpha Shop:nonce1", "tok-a", 3600, 1),
-        ("Beta:x:y", "tok-b", None, 2),
-        ("Nobody:z", "tok-c", 100, 3),
-    ], "state string, token_ref string, expires_in int, granted_seq bigint")
-    current, unmatched = record_token_grants(tokens, _stores(spark), grants, AS_OF)
+    day = dt.timedelta(days=1)
+    # Invented authorization callbacks: the state carries the store name before the first colon.
+    callbacks = spark.createDataFrame([
+        (1, "Alpha Shop:nonce1", "tok-a", 3600, AS_OF),
+        (2, "Beta:x:y", "tok-b", None, AS_OF),
+        (3, "Nobody:z", "tok-c", 100, AS_OF),
+        (4, "Alpha Shop", "tok-old", 100, AS_OF - day),
+        (5, "Beta:x", None, 100, AS_OF + day),
+    ], "callback_id bigint, state string, token_ref string, expires_in int, received_at timestamp")
+    current, rejected = record_token_grants(_stores(spark), callbacks)
     got = {r["store_id"]: r for r in current.collect()}
     assert got[1]["token_ref"] == "tok-a" and got[1]["token_expires_at"] == AS_OF + dt.timedelta(seconds=3600)
     assert got[2]["token_expires_at"] == AS_OF + dt.timedelta(seconds=7200)
     assert got[2]["refresh_expires_at"] == AS_OF + dt.timedelta(days=365)
-    assert 3 not in got
-    assert [r["state"] for r in unmatched.collect()] == ["Nobody:z"]
+    assert set(got) == {1, 2}
+    assert {r["callback_id"]: r["reason"] for r in rejected.collect()} == {3: "no store with this name", 5: "no token"}
+    again, _ = record_token_grants(_stores(spark), callbacks.where("callback_id = 4"), current)
+    assert sorted(again.collect()) == sorted(current.collect())
 
 
-def test_apply_fulfilment_appends_versions(spark):
+def test_confirmations_update_the_stored_rows(spark):
     schema = SCHEMAS["shop_orders"]
     base = {f.name: None for f in schema.fields}
     rows = [
@@ -73,13 +109,18 @@ def test_apply_fulfilment_appends_versions(spark):
         (1, "A", "SUP-1", "shipped", dt.datetime(2025, 2, 1)),
         (2, "A", "SUP-2", "delivered", dt.datetime(2025, 2, 2)),
         (3, "Z", "SUP-9", "shipped", dt.datetime(2025, 2, 1)),
+        (4, "B", "SUP-3", "Shipped", dt.datetime(2025, 2, 1)),
+        (5, "B", None, "shipped", dt.datetime(2025, 2, 1)),
     ], "confirmation_id bigint, order_number string, supplier_order_id string, status string, "
        "confirmed_at timestamp")
-    versions, unknown = apply_fulfilment(orders, conf, AS_OF)
-    v = versions.collect()
-    assert len(v) == 1 and v[0]["id"] == 2 and v[0]["status"] == "delivered" and v[0]["supplier_order_id"] == "SUP-2"
-    assert v[0]["updated_at"] == AS_OF and versions.columns == orders.columns
-    assert [r["order_number"] for r in unknown.collect()] == ["Z"]
+    judged = judge_confirmations(conf, orders)
+    assert {r["confirmation_id"]: r["reason"] for r in judged.where("reason is not null").collect()} == {
+        3: "unknown order number", 4: "unknown status", 5: "order number, supplier order id or status missing"}
+    updated = apply_fulfilment(orders, latest_confirmations(judged), AS_OF)
+    assert updated.columns == orders.columns
+    got = {r["id"]: (r["status"], r["supplier_order_id"], r["updated_at"]) for r in updated.collect()}
+    assert got == {1: ("delivered", "SUP-2", AS_OF), 2: ("delivered", "SUP-2", AS_OF),
+                   3: ("pending", None, dt.datetime(2025, 1, 1))}
 
 
 @pytest.mark.parametrize("policy,attempt,error,expected", [

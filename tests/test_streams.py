@@ -102,6 +102,18 @@ def test_token_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     compare(result, tokens.TOKEN_EXPIRY_STREAM_SQL, sf_dir)
 
 
+def test_hourly_runs_report_each_due_token_once(spark, stage, sf_dir):
+    data, parts, sink = stage("token_events", "event_at")
+    release(parts[:2], data, "token_events")
+    tokens.token_due_reports(spark, data, sink_dir=sink, as_of="2024-09-01 00:00:00")
+    release(parts[2:], data, "token_events")
+    result = tokens.token_due_reports(spark, data, sink_dir=sink)
+    compare(result, tokens.TOKEN_DUE_REPORTS_SQL, sf_dir)
+    tokens.token_due_reports(spark, data, sink_dir=sink)
+    written = [r["event_id"] for r in spark.read.parquet(f"{sink}/reports").collect()]
+    assert len(written) == len(set(written)) and set(written) >= {r["event_id"] for r in result.collect()}
+
+
 def brute_force_states(rows):
     """Plain-Python fold of publish events, one publication at a time."""
     by_queue = {}
@@ -139,9 +151,10 @@ def brute_force_states(rows):
 
 def test_publication_state_stream_matches_plain_fold(spark, stage, sf_dir):
     data, parts, sink = stage("publish_events", "event_at")
-    release(parts[:2], data, "publish_events")
-    publications.start_publication_state(spark, data, sink, max_files_per_trigger=1)
+    # The latest events come first.
     release(parts[2:], data, "publish_events")
+    publications.start_publication_state(spark, data, sink, max_files_per_trigger=1)
+    release(parts[:2], data, "publish_events")
     result = publications.publication_state_stream(spark, data, sink_dir=sink, max_files_per_trigger=1)
     got = {r["queue_id"]: (r["listing_id"], r["marketplace"], r["status"], r["retries"], r["next_due_at"])
            for r in result.collect()}
