@@ -96,18 +96,15 @@ def token_due_reports(spark: SparkSession, data_dir: str, sink_dir: str | None =
     """Report the stores whose token has become due for a refresh at each whole hour up to ``as_of``.
 
     Made to run every hour with the same ``sink_dir``: a run takes in the events that have arrived and writes the
-    tokens due since the last run to ``reports/reported_at=<hour>``, each token once. Hours that were missed are
+    tokens that became due since the last run to ``reports``, each token once. Hours that were missed are
     made up for. Returns all reports up to ``as_of`` as the events known by now have them.
     """
     sink_dir = sink_dir or new_run_dir(spark, "token_due_reports")
     events = _watched_events(spark, data_dir, sink_dir, max_files_per_trigger)
     due = first_due(events, read_table(spark, data_dir, "stores"), as_of)
-    utc = F.to_utc_timestamp("reported_at", F.current_timezone())
-    hours = due.withColumn("reported_at", F.date_format(utc, "yyyy-MM-dd'T'HH"))
     earlier = read_batches(spark, f"{sink_dir}/reports")
-    if earlier is not None:
-        hours = hours.join(earlier.select("event_id"), "event_id", "left_anti")
-    hours.repartition("reported_at").write.mode("append").partitionBy("reported_at").parquet(f"{sink_dir}/reports")
+    new = due if earlier is None else due.join(earlier.select("event_id"), "event_id", "left_anti")
+    new.write.mode("append").parquet(f"{sink_dir}/reports")
     return due
 
 
