@@ -43,29 +43,34 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _BREAK), "")
 
 
+def _idf(n: int) -> Column:
+    """What a term weighs that ``held`` of ``n`` files hold."""
+    return F.log((n + 1) / (F.coalesce("held", F.lit(0)) + 1)) + 1
+
+
 def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def notice_vectors(files: DataFrame, notices: Mapping[str, Sequence[str]]) -> tuple[DataFrame, dict[str, float], float]:
-    """Unit vectors of the notices as rows ``notice, license, term, weight``; the terms' IDF; and that of any other term.
+def document_frequencies(files: DataFrame) -> DataFrame:
+    """``term, held``: the number of files that hold each term."""
+    terms = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    return stored(terms.groupBy("term").agg(F.count("*").alias("held")), "term_frequencies")
 
-    Document frequencies of the notices' terms are counted over all files. A term of no notice weighs as if one file had it.
-    """
-    spark = files.sparkSession
+
+def notice_vectors(frequencies: DataFrame, n: int, notices: Mapping[str, Sequence[str]]) -> tuple[DataFrame, dict[str, float]]:
+    """Unit vectors of the notices as rows ``notice, license, term, weight``, and the terms' IDF in ``n`` files."""
+    spark = frequencies.sparkSession
     texts = [(license, text) for license, many in notices.items() for text in many]
     split = spark.createDataFrame([(i, license, text) for i, (license, text) in enumerate(texts)], "notice int, license string, text string").withColumn("terms", _terms(F.col("text"))).collect()
-    vocabulary = sorted({term for row in split for term in row["terms"]})
-    held = files.select(F.explode(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, vocabulary)))).alias("term"))
-    frequency = {row["term"]: row["count"] for row in held.groupBy("term").count().collect()}
-    n = files.count()
-    idf = {term: math.log((n + 1) / (frequency.get(term, 0) + 1)) + 1 for term in vocabulary}
+    vocabulary = spark.createDataFrame([(term,) for term in sorted({term for row in split for term in row["terms"]})], "term string")
+    idf = {row["term"]: row["idf"] for row in F.broadcast(vocabulary).join(frequencies, "term", "left").select("term", _idf(n).alias("idf")).collect()}
     rows = []
     for row in split:
         weights = {term: tf * idf[term] for term, tf in Counter(row["terms"]).items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
         rows += [(row["notice"], row["license"], term, w / norm) for term, w in weights.items()]
-    return spark.createDataFrame(rows, "notice int, license string, term string, weight double"), idf, math.log((n + 1) / 2) + 1
+    return spark.createDataFrame(rows, "notice int, license string, term string, weight double"), idf
 
 
 def telling_terms(rows: Sequence, idf: Mapping[str, float], threshold: float) -> set[str]:
@@ -95,14 +100,15 @@ def scan(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, thres
     Files with a NULL or empty text have no notice of their own but inherit. Files with a NULL path have no directory.
     Repeated rows are answered each.
     """
-    vectors, idf, other = notice_vectors(files, notices)
+    n, frequencies = files.count(), document_frequencies(files)
+    vectors, idf = notice_vectors(frequencies, n, notices)
     telling = F.array(*map(F.lit, sorted(telling_terms(vectors.collect(), idf, threshold))))
-    known = F.create_map(*(F.lit(x) for pair in idf.items() for x in pair))
 
     lines = files.select("path", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     near = lines.withColumn("terms", _terms(F.col("line"))).where(F.arrays_overlap("terms", telling))
     near = near.select("path", F.xxhash64("line").alias("line"), F.explode("terms").alias("term"))
-    near = near.groupBy("path", "line", "term").agg((F.count("*") * F.coalesce(F.element_at(known, F.col("term")), F.lit(other))).alias("value"))
+    near = near.groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
+    near = near.join(frequencies, "term", "left").select("path", "line", "term", (F.col("tf") * _idf(n)).alias("value"))
     norms = near.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     dots = near.join(F.broadcast(vectors), "term").groupBy("path", "line", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
     scored = dots.join(norms, ["path", "line"]).withColumn("similarity", F.round(F.col("dot") / F.col("norm"), 6)).where(F.col("similarity") >= threshold)

@@ -26,3 +26,9 @@ def test_a_licence_at_the_top_covers_everything_and_empty_table(spark):
     frame = spark.createDataFrame([("LICENSE", "MIT License"), ("x", "y"), ("a/b/c", "y")], "path string, text string")
     assert {r.license for r in scan(frame).collect()} == {"MIT"}
     assert scan(frame.limit(0)).count() == 0
+
+
+def test_common_words_weigh_little_however_many_files_there_are(spark):
+    common = spark.range(300).selectExpr("concat('src/', id) as path", "'this file was made available, licensed or not, under the license' as text")
+    header = spark.createDataFrame([("x/a.py", "# This file was made available under the MIT License.")], "path string, text string")
+    assert [r.license for r in scan(common.union(header)).where("path = 'x/a.py'").collect()] == ["MIT"]
