@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sellerflow.llm.text import read_documents
 from sellerflow.llm.tokenizers import slices, text_encoder, tokenizer_path
@@ -69,25 +71,27 @@ def fill(lengths: list[int], capacity: int) -> list[int]:
         windows += 1
 
 
-def _packed(path: str, capacity: int, end_id: int | None):
+def _packed(path: str, capacity: int, end_id: int | None, carried: pa.Schema):
+    names, types = [*_NAMES, *carried.names], [*_TYPES, *carried.types]
+
     def rows(pieces: list[tuple], sequence: int) -> tuple[pa.RecordBatch, int]:
         window = fill([len(ids) for _, _, ids, _ in pieces], capacity)
         filled, out = [0] * (max(window) + 1), []
-        for (doc_id, start, ids, tokens), at in zip(pieces, window):
-            out.append((doc_id, start, len(ids), ids.tobytes(), tokens, sequence + at, filled[at]))
+        for ((doc_id, *others), start, ids, tokens), at in zip(pieces, window):
+            out.append((doc_id, start, len(ids), ids.tobytes(), tokens, sequence + at, filled[at], *others))
             filled[at] += len(ids)
-        return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), _TYPES)], names=_NAMES), sequence + len(filled)
+        return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), types)], names=names), sequence + len(filled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(path), np.array([] if end_id is None else [end_id], "<u4")
         sequence, pieces, free = TaskContext.get().partitionId() << 32, [], (capacity - MARGIN) * GROUP_WINDOWS
-        for part in (part for batch in batches for part in slices(batch, 1, _MB)):
-            encoded, ends = encoder.encode(part.column(1))
-            for doc_id, a, b in zip(part.column(0).to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+        for part in (part for batch in batches for part in slices(batch, batch.num_columns - 1, _MB)):
+            encoded, ends = encoder.encode(part.column(part.num_columns - 1))
+            for row, a, b in zip(zip(*(column.to_pylist() for column in part.columns[:-1])), [0, *ends[:-1].tolist()], ends.tolist()):
                 ids, start = np.concatenate([encoded[a:b], end]), 0
                 while start < len(ids):
                     piece = ids[start:start + min(free, max(1, capacity // PIECES))]
-                    pieces.append((doc_id, start, piece, len(ids)))
+                    pieces.append((row, start, piece, len(ids)))
                     start, free = start + len(piece), free - len(piece)
                     if not free:
                         done, sequence = rows(pieces, sequence)
@@ -101,23 +105,25 @@ def _packed(path: str, capacity: int, end_id: int | None):
     return run
 
 
+_DDL = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 _TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int | None = END_ID) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int | None = END_ID, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``, then the columns of ``docs`` named in ``carry``.
 
     ``ids`` are the piece's token ids as little-endian unsigned 32-bit integers, ``start`` its place in the document of
     ``doc_tokens`` ids, and ``offset`` its place in the sequence. Each id of each document, with ``end_id`` after the
-    last, is in one piece. ``tokenizer`` is a file of the tokenizers library whose pre-tokens hold no white space.
+    last, is in one piece. Within a partition, sequences follow the order of the rows. ``tokenizer`` is a file of the tokenizers library whose pre-tokens hold no white space.
 
     NULL texts count as empty: one piece with the end id only (none, if there is no end id). Repeated rows are packed
     as often as given. A task's last group may be nearly empty, so input of many tiny partitions should be coalesced.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
-    return texts.mapInArrow(_packed(tokenizer, capacity, end_id), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    texts = docs.select(F.col("doc_id").cast("long"), *carry, F.coalesce("text", F.lit("")))
+    carried = docs.select(*carry).schema
+    return texts.mapInArrow(_packed(tokenizer, capacity, end_id, to_arrow_schema(carried)), StructType([*StructType.fromDDL(_DDL), *carried]))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
