@@ -94,35 +94,35 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One row per document: ``doc_id, row`` (``xxhash64(doc_id, text)``), ``bits`` (the fingerprint) and ``component_id``, the smallest id in its group.
+    """One row per document: ``doc_id, row`` (``xxhash64(doc_id, text)``), ``bits`` (the fingerprint), ``component_id``, the smallest id in its group, and ``component``, the group's smallest fingerprint.
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, and groups are what links
     connect. Words are lower-cased (A to Z) and split at ASCII white space; a text with fewer words than a shingle is
     one shingle, and a text without words (or NULL) has fingerprint 0, which links like any other.
 
     Documents with the same fingerprint are one node from the start, so thousands of copies make no pairs. Repeated
-    rows are returned as often as given. Documents with a NULL id have NULL as ``component_id`` only if no document
-    with an id is in their group.
+    rows are returned as often as given. Groups depend on texts alone: unrelated documents that share an id, or have none,
+    stay apart. ``component_id`` is NULL if no document of the group has an id.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
     prints = stored(texts.mapInArrow(_fingerprints(shingle_words), "doc_id long, row long, bits long"), "fingerprints")
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    nodes = stored(nodes.select("bits", "least", F.coalesce("least", F.lit((1 << 63) - 1)).alias("node")), "fingerprint_nodes")
-    grouped = components(link_fingerprints(nodes, max_distance))
-    groups = nodes.join(grouped, "node", "left").select("bits", F.coalesce("component", "least").alias("component_id"))
-    return prints.join(groups, "bits").select("doc_id", "row", "bits", "component_id")
+    nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprint_nodes")
+    grouped = components(link_fingerprints(nodes.select("bits", F.col("bits").alias("node")), max_distance))
+    groups = nodes.join(grouped.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "least", F.coalesce("component", "bits").alias("component"))
+    named = groups.join(groups.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+    return prints.join(named, "bits").select("doc_id", "row", "bits", "component_id", "component")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates: that with the smallest id (of several, any one text).
 
-    Documents without an id stay if no document with an id is in their group, exact repeats of them once.
+    A document without an id stands for its group only if no other has one.
     """
     found = near_duplicates(docs, shingle_words, max_distance)
-    group = [F.coalesce("component_id", "row"), F.isnull("component_id")]
-    heads = found.groupBy(*group).agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row")).select("_row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"]
+    heads = found.groupBy("component").agg(first.alias("_row")).select("_row")
     return docs.withColumn("_row", row_key()).join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 

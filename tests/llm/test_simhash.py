@@ -3,7 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
-from sellerflow.llm.simhash import link_fingerprints, near_duplicates
+from sellerflow.llm.simhash import link_fingerprints, near_duplicates, one_of_each_group
 
 
 def plain_fingerprint(text):
@@ -54,3 +54,10 @@ def test_repeated_rows_null_ids_and_empty_table(documents):
     rows = near_duplicates(documents([(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, "q r s t u v")])).collect()
     assert sorted(str(r.component_id) for r in rows) == ["4", "4", "4", "None"]
     assert near_duplicates(documents([(4, "a")]).limit(0)).count() == 0
+
+
+def test_unrelated_texts_with_one_id_or_none_stay_apart(documents):
+    words = [[f"{x}{k}" for k in range(200)] for x in "abcd"]
+    texts = [" ".join(x) for x in words]
+    docs = documents([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[0]), (None, texts[1])])
+    assert sorted((r.doc_id or 0, r.text[0]) for r in one_of_each_group(docs).collect()) == [(0, "b"), (7, "c"), (7, "d"), (8, "a")]
