@@ -29,5 +29,24 @@ def test_the_passage_answered_tells_equal_messages_apart(spark):
     assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 4, 6: 3}
 
 
+def test_partial_and_nested_quotes(spark):
+    rows = [
+        (1, "First point.\n\nSecond point\nin two lines."), (2, "Another opinion"),
+        (3, "One paragraph\n> Second point\n> in two lines."),
+        (4, "Both of you\n> Second point\n> in two lines.\n\nand\n\n> Another opinion"),
+        (5, "To the third\n\nOn Monday Ann wrote:\n\n> One paragraph\n>\n> On Sunday Bob wrote:\n> > Second point\n> > in two lines."),
+        (6, "On Linux, run the following:\nmake"), (7, "Thanks\n> On Linux, run the following:\n> make"),
+    ]
+    found = {r.message_id: (r.parent_id, r.text) for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: parent for i, (parent, _) in found.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: None, 7: 6}
+    assert found[6][1] == rows[5][1] and found[5][1].strip() == "To the third"
+
+
+def test_very_long_lines_and_many_lines(spark):
+    rows = [(1, "a"), (2, ">" * 1_000_000 + " a"), (3, "b\n" + "> a\n" * 50_000), (4, " >" * 100_000), (5, "On " + "x" * 300_000 + ":\n> a")]
+    found = {r.message_id: r.parent_id for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: None, 5: 1}
+
+
 def test_empty_table(spark):
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
