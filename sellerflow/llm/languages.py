@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from sellerflow.llm.text import read_documents, stored
 from sellerflow.session import ship_package
 
-#: Labelled documents that the text model is fitted on at most, and the characters read of each.
-FITTED_DOCUMENTS = 2000
-FITTED_CHARACTERS = 20_000
+#: Distinct labelled texts of each language that the text model is fitted on, about; all, if there are fewer.
+FITTED_TEXTS = 500
 #: Pages that a prior counts for in the one below it.
 PRIOR_PAGES = 5.0
 #: Trigrams overlap, so each counts for a part of independent evidence.
@@ -34,16 +33,32 @@ def _cells(text: bytes) -> np.ndarray:
     return (data[:-2] * 31321 + data[1:-1] * 877 + data[2:] * 13) % _CELLS if len(data) > 2 else np.zeros(0, np.uint32)
 
 
-def fit_text_model(labelled: DataFrame, documents: int = FITTED_DOCUMENTS) -> tuple[list[str], np.ndarray]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each trigram cell occurs in the texts of each language."""
+    for batch in batches:
+        counts: dict[str, np.ndarray] = {}
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counts[lang] = counts.get(lang, 0) + np.bincount(_cells(text.as_py()), minlength=_CELLS)
+        for lang, found in counts.items():
+            cells = np.flatnonzero(found)
+            yield pa.record_batch([pa.array([lang] * len(cells), pa.string()), pa.array(cells, pa.int32()), pa.array(found[cells], pa.int64())], names=["lang", "cell", "n"])
+
+
+def fit_text_model(labelled: DataFrame, texts: int = FITTED_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages, and the logarithm of each trigram cell's frequency in them, from ``text`` and ``lang``.
 
-    Fitted on the ``documents`` labelled rows with the smallest hashes, a sample of bounded size.
+    Fitted on whole texts: of each language about ``texts`` distinct ones, those with the smallest hashes. Each task picks
+    and counts its own, so the driver sees only a count for each language and cell.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", F.substring("text", 1, FITTED_CHARACTERS).alias("text"))
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    known = rows.groupBy("lang").agg(F.approx_count_distinct("hash", 0.02).alias("distinct"))
+    # The part of the range of hashes that holds as many texts as wanted.
+    below = known.select("lang", (F.least(F.lit(1.0), F.lit(1.0 * texts) / F.col("distinct")) * float(1 << 63)).alias("below"))
+    picked = rows.join(F.broadcast(below), "lang").where(F.col("hash").bitwiseAND(F.lit((1 << 63) - 1)).cast("double") <= F.col("below"))
+    picked = picked.groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", F.lower("text").cast("binary"))
     counts: dict[str, np.ndarray] = {}
-    for row in rows.orderBy(F.xxhash64("text", "lang")).limit(documents).toLocalIterator():
-        counts.setdefault(row["lang"], np.ones(_CELLS))
-        counts[row["lang"]] += np.bincount(_cells(row["text"].lower().encode()), minlength=_CELLS)
+    for row in picked.mapInArrow(_counted, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toLocalIterator():
+        counts.setdefault(row["lang"], np.ones(_CELLS))[row["cell"]] += row["n"]
     names = sorted(counts)
     return names, np.array([np.log(counts[x] / counts[x].sum()) for x in names], np.float32).reshape(len(names), _CELLS)
 
@@ -80,12 +95,13 @@ def _smoothed(votes: Column, prior: Column) -> Column:
     return F.transform(F.arrays_zip(votes.alias("v"), prior.alias("p")), lambda x: (F.greatest(x["v"], F.lit(0.0)) + PRIOR_PAGES * x["p"]) / (total + PRIOR_PAGES))
 
 
-def identify(pages: DataFrame, labelled: DataFrame, fitted: int = FITTED_DOCUMENTS) -> DataFrame:
+def identify(pages: DataFrame, labelled: DataFrame, fitted: int = FITTED_TEXTS) -> DataFrame:
     """One row per page: ``page_id, lang, confidence, text_lang, declared, hinted``.
 
     ``pages`` has ``page_id, url, html``; ``labelled`` has ``text, lang`` and its languages are those told apart. A page
     without text follows its declaration, address and host. Missing or NULL evidence counts as a value of its own.
-    Repeated rows are answered each. Without labelled texts ``lang`` is NULL.
+    Repeated rows are answered each. Pages are read whole, however long. Of languages that are equally likely the first by
+    name wins. Without labelled texts ``lang`` is NULL. There must be few enough languages for a table of them in each task.
     """
     ship_package(pages.sparkSession)
     names, table = fit_text_model(labelled, fitted)

@@ -26,6 +26,22 @@ def test_other_evidence_decides_pages_without_text(spark, sf_dir):
         assert {answers[100 * k], answers[1000 + k], answers[2000 + k]} == {lang}
 
 
+def test_a_language_with_a_single_text_among_thousands(spark):
+    # Sentences made up for this test; the English ones differ by a number.
+    english = "The quick brown fox jumps over the lazy dog and then the other thing happens in the house number {}"
+    czech = "Příliš žluťoučký kůň úpěl ďábelské ódy a potom šel domů přes celé město, kde už nikdo nebyl"
+    texts = spark.range(12_000).selectExpr("'en' as lang", f"replace('{english}', '{{}}', string(id)) as text")
+    labelled = texts.union(spark.createDataFrame([("cs", czech)] * 3, "lang string, text string"))
+    pages = spark.createDataFrame([(1, None, "<p>Potom šel kůň přes město domů, kde nikdo nebyl"), (2, None, "<p>and then the dog jumps over the house"),
+                                   (3, None, "<p>" + "the other thing happens " * 100_000)], "page_id long, url string, html string")
+    assert {r.page_id: r.lang for r in identify(pages, labelled).collect()} == {1: "cs", 2: "en", 3: "en"}
+
+
+def test_equally_likely_languages(spark):
+    labelled = spark.createDataFrame([("b", "same text"), ("a", "same text")], "lang string, text string")
+    assert [r.lang for r in identify(spark.createDataFrame([(1, None, "same")], "page_id long, url string, html string"), labelled).collect()] == ["a"]
+
+
 def test_empty_tables(spark, documents):
     pages = spark.createDataFrame([(1, "https://a.example", "x")], "page_id long, url string, html string")
     assert identify(pages.limit(0), documents([(1, "some text")])).count() == 0
