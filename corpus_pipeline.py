@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns a DataFrame, which is written as Parquet and read
-again for the next. All but the last return the columns of the documents table.
+again for the next. All but the last return the columns of the documents table; the mixture adds the order of its documents,
+as stored files have none.
 """
 
 from __future__ import annotations
@@ -33,13 +34,14 @@ def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in the order of a mixture of their sources; small sources repeat, large ones give way."""
-    return mixing.mix(docs).repartitionByRange("place").sortWithinPartitions("place").select(*docs.columns)
+    """A mixture of the documents' sources, small ones repeated: behind their columns, ``copy`` and ``place`` in the mixture."""
+    return mixing.mix(docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of 4096 ids, as pieces of documents."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Token sequences of 4096 ids in the order of the mixture, as pieces of documents and their copies."""
+    ordered = docs.repartitionByRange("place").sortWithinPartitions("place")
+    return packing.pack_documents(ordered, tokenizer_path("word_bpe_49k.json"), carry=["copy", "place"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
