@@ -4,9 +4,11 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark shuffles t
 finds, for each, the earliest place (smallest document id, then earliest start). All later windows with the same
 hash are removed; windows that overlap or touch merge into maximal intervals of words.
 
-What keeps the shuffle small: a task sends a window that it meets many times only once, and sends hashes of many
-documents together, as packed arrays. A passage that a third of all documents share therefore costs one entry a
-task, not one a document.
+What keeps the shuffle small: a task sends only the first place of each window to the group of its hash, and hashes of many
+documents together, as packed arrays. Its other places are known to be repeats and go straight to the group of their
+document, so a passage that a third of all documents share is one entry a task where its hash is looked up. A task deals
+hashes to a limited number of groups at a time; larger tables take further rounds, each of which splits every group again.
+That way the number of rows sent grows with the text, not with its square.
 """
 
 from __future__ import annotations
@@ -30,9 +32,11 @@ BLOCK_WORDS = 1_000_000
 #: MB of text whose windows one group of hashes holds on average.
 GROUP_MB = 8
 
+#: Groups that one task deals hashes to in a round.
+FAN = 256
+
 _BASE = 0x9E3779B97F4A7C15
-_SENT_DDL = "part int, hashes binary, docs binary, starts binary, later_docs binary, later_starts binary"
-_SENT = ["part", "hashes", "docs", "starts", "later_docs", "later_starts"]
+_SENT_DDL = "part int, hashes binary, docs binary, starts binary"
 _ADDED = ["text", "n_words", "n_removed", "spans"]
 _SPANS_DDL = "array<struct<start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -75,8 +79,21 @@ def _group_heads(ordered: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(new, np.arange(len(ordered)), 0))
 
 
-def _sent(ids: list[int], hashed: list[np.ndarray], size: int, parts: int) -> pa.RecordBatch:
-    """One row per group of hashes: the block's first window of each hash, and its later ones."""
+def _dealt(part: np.ndarray, hashes: np.ndarray | None, docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that gets something."""
+    order = np.argsort(part, kind="stable")
+    chosen = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+    columns = [pa.array([b"" if hashes is None else hashes[x].tobytes() for x in chosen], pa.binary()), *(pa.array([_pack(of[x]) for x in chosen], pa.binary()) for of in (docs, starts))]
+    return pa.record_batch([pa.array([part[x[0]] for x in chosen], pa.int32()), *columns], names=["part", "hashes", "docs", "starts"])
+
+
+def _group(hashes: np.ndarray, parts: int, step: int) -> np.ndarray:
+    """The group of each hash; of ``step`` neighbouring groups, the first stands for all."""
+    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32) // step * step
+
+
+def _sent(ids: list[int], hashed: list[np.ndarray], size: int, parts: int, step: int) -> Iterator[pa.RecordBatch]:
+    """The block's first place of each window, by hash, and its later places, by document (groups from ``parts`` on)."""
     order = np.argsort(np.array(ids, np.int64), kind="stable")
     hashed = [hashed[i] for i in order]
     lengths = np.array([len(x) for x in hashed])
@@ -86,23 +103,42 @@ def _sent(ids: list[int], hashed: list[np.ndarray], size: int, parts: int) -> pa
     hashes = window_hashes(np.concatenate(hashed), size)[whole]
     docs, starts = docs[whole], starts[whole].astype(np.int32)
 
-    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
     by_hash = np.argsort(hashes, kind="stable")
     heads = _group_heads(hashes[by_hash])
     first = by_hash[heads]
-    later = by_hash[(docs[first] != docs[by_hash]) | (starts[first] != starts[by_hash])]
-    columns = []
-    for chosen in (np.sort(by_hash[np.unique(heads)]), np.sort(later)):
-        chosen = chosen[np.argsort(part[chosen], kind="stable")]
-        ends = np.searchsorted(part[chosen], np.arange(parts + 1))
-        columns.append([chosen[a:b] for a, b in zip(ends[:-1], ends[1:])])
-    return pa.record_batch([
-        pa.array(range(parts), pa.int32()), pa.array([hashes[x].tobytes() for x in columns[0]], pa.binary()),
-        *(pa.array([_pack(of[x]) for x in chosen], pa.binary()) for chosen in columns for of in (docs, starts)),
-    ], names=_SENT)
-
-
-def _windows(size: int, parts: int):
+    later = np.sort(by_hash[(docs[first] != docs[by_hash]) | (starts[first] != starts[by_hash])])
+    first = np.sort(by_hash[np.unique(heads)])
+    yield _dealt(_group(hashes[first], parts, step), hashes[first], docs[first], starts[first])
+    yield _dealt((parts + docs[later] % parts).astype(np.int32), None, docs[later], starts[later])
+
+
+def _split(parts: int, step: int):
+    """Deals the hashes of each group to smaller groups; rows of one group come together."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done() -> pa.RecordBatch:
+            hashes = np.frombuffer(b"".join(row["hashes"] for row in held), np.uint64)
+            return _dealt(_group(hashes, parts, step), hashes, _unpack([row["docs"] for row in held], np.int64), _unpack([row["starts"] for row in held], np.int32))
+
+        held, n = [], 0
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1)
+                if row.column(0)[0].as_py() >= parts:
+                    yield row
+                    continue
+                row = row.to_pylist()[0]
+                if held and (row["part"] != held[0]["part"] or n >= BLOCK_WORDS):
+                    yield done()
+                    held, n = [], 0
+                held.append(row)
+                n += len(row["hashes"]) // 8
+        if held:
+            yield done()
+
+    return run
+
+
+def _windows(size: int, parts: int, step: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, hashed, held = [], [], 0
         for batch in batches:
@@ -114,10 +150,10 @@ def _windows(size: int, parts: int):
                 hashed.append(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)))
                 held += len(found)
                 if held >= BLOCK_WORDS:
-                    yield _sent(ids, hashed, size, parts)
+                    yield from _sent(ids, hashed, size, parts, step)
                     ids, hashed, held = [], [], 0
         if ids:
-            yield _sent(ids, hashed, size, parts)
+            yield from _sent(ids, hashed, size, parts, step)
 
     return run
 
@@ -125,6 +161,9 @@ def _windows(size: int, parts: int):
 def _later(parts: int):
     """Places of windows that are not the first with their hash; one row for each group of documents."""
     def run(group: pa.Table) -> pa.Table:
+        part = group.column("part")[0].as_py()
+        if part >= parts:
+            return group.select(["part", "docs", "starts"]).set_column(0, "part", pa.array([part - parts] * len(group), pa.int32()))
         packed = {name: group.column(name).to_pylist() for name in group.column_names}
         hashes = np.frombuffer(b"".join(packed["hashes"]), np.uint64)
         docs, starts = _unpack(packed["docs"], np.int64), _unpack(packed["starts"], np.int32)
@@ -135,14 +174,8 @@ def _later(parts: int):
         again = again[np.lexsort((starts[again], docs[again], hashes[again]))]
         first = again[_group_heads(hashes[again])]
         later = again[(docs[again] != docs[first]) | (starts[again] != starts[first])]
-        docs = np.concatenate([docs[later], _unpack(packed["later_docs"], np.int64)])
-        starts = np.concatenate([starts[later], _unpack(packed["later_starts"], np.int32)])
-
-        part = docs % parts
-        order = np.lexsort((starts, docs, part))
-        chosen = [x for x in np.split(order, np.searchsorted(part[order], np.arange(1, parts))) if len(x)]
-        return pa.table({"part": pa.array([part[x[0]] for x in chosen], pa.int32()),
-                         "docs": pa.array([_pack(docs[x]) for x in chosen], pa.binary()), "starts": pa.array([_pack(starts[x]) for x in chosen], pa.binary())})
+        later = later[np.lexsort((starts[later], docs[later]))]
+        return pa.Table.from_batches([_dealt((docs[later] % parts).astype(np.int32), None, docs[later], starts[later])]).drop_columns("hashes")
 
     return run
 
@@ -199,9 +232,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     carried = docs.drop(*_ADDED)
     texts = docs.select(*carried.columns, F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), F.coalesce("text", F.lit("")).cast("binary").alias("_body"))
     parts = block_count(texts, "_body", GROUP_MB)
+    steps = [FAN**k for k in range(64) if not k or FAN**k < parts][::-1]
+    sent = texts.select("_id", "_body").mapInArrow(_windows(window, parts, steps[0]), _SENT_DDL)
+    for step in steps[1:]:
+        # As many tasks as groups, so that each has about as much to split as a block.
+        sent = sent.repartition(parts, "part", F.pmod(F.xxhash64("docs"), F.lit(-(-parts // FAN)))).sortWithinPartitions("part").mapInArrow(_split(parts, step), _SENT_DDL)
     spans = (
-        texts.select("_id", "_body").mapInArrow(_windows(window, parts), _SENT_DDL)
-        .groupBy("part").applyInArrow(_later(parts), "part int, docs binary, starts binary")
+        sent.groupBy("part").applyInArrow(_later(parts), "part int, docs binary, starts binary")
         .groupBy("part").applyInArrow(_intervals(window), f"_id long, _spans {_SPANS_DDL}")
     )
     added = StructType.fromDDL(f"text string, n_words long, n_removed long, spans {_SPANS_DDL}")

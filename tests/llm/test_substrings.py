@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from sellerflow.llm import substrings
 from sellerflow.llm.substrings import remove_repeated_passages
 
 
@@ -21,7 +24,10 @@ def brute_force(rows, size):
     return out
 
 
-def test_against_brute_force(documents):
+@pytest.mark.parametrize("fan, parts", [(256, 1), (256, 7), (2, 7), (3, 9)])
+def test_against_brute_force(documents, monkeypatch, fan, parts):
+    monkeypatch.setattr(substrings, "FAN", fan)
+    monkeypatch.setattr(substrings, "block_count", lambda *_: parts)
     rng = random.Random(5)
     passages = [" ".join(rng.choices("a b c é ß x".split(" "), k=rng.randint(3, 12))) for _ in range(12)]
     rows = [(i, rng.choice(" \n\t").join(rng.choices(passages, k=rng.randint(0, 9)))) for i in range(150)]
@@ -40,3 +46,12 @@ def test_repeated_rows_null_ids_and_empty_table(documents):
     assert sorted(((r.doc_id or 0), r.n_removed) for r in rows) == [(0, 0), (1, 5), (1, 5), (2, 5)]
     assert [r.text for r in rows if r.doc_id == 2] == ["six\n"]
     assert remove_repeated_passages(documents([(1, text)]).limit(0)).count() == 0
+
+
+def test_a_shared_passage_is_sent_to_its_hash_once_a_block():
+    import numpy as np
+
+    passage = np.arange(30, dtype=np.uint64)
+    hashed, later = substrings._sent(list(range(5000)), [passage] * 5000, 20, 4, 1)
+    places = lambda batch: sum(len(substrings._unpack([x], np.int64)) for x in batch.column("docs").to_pylist())
+    assert (places(hashed), places(later)) == (11, 11 * 4999) and set(later.column("part").to_pylist()) == {4, 5, 6, 7}
