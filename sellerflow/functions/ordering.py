@@ -84,26 +84,37 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
                     num_partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row within its ``keys`` group under ``order`` (a total order).
 
-    Equivalent to ``row_number() over (partition by keys order by order) - 1`` but without sending a whole
-    group to one task: rows are cut into slices of ``keys + order``, each slice numbers its own part of a
-    group, and a small table of group sizes per slice gives every part its offset.
+    Equivalent to ``row_number() over (partition by keys order by order) - 1``, as a running total of ones.
+    """
+    counted = running_total(df, keys, order, F.lit(1), name, num_partitions)
+    return counted.withColumn(name, (F.col(name) - 1).cast("long"))
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column, name: str = "total",
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the ``keys`` group up to each row under ``order`` (a total order).
+
+    Equivalent to ``sum(value) over (partition by keys order by order rows unbounded preceding)`` but without
+    sending a whole group to one task: rows are cut into slices of ``keys + order``, each slice adds up its own
+    part of a group, and a small table of sums per slice gives every part its offset.
     """
     keys = list(keys)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     tagged = df.withColumn("_slice", slice_number(df, [*keys, *order_cols], n))
     slice_win = Window.partitionBy("_slice", *keys)
-    local = tagged.withColumn("_local", F.row_number().over(slice_win.orderBy(*order_cols)) - 1)
-    sizes = tagged.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_slice_rows"))
+    up_to = slice_win.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(value).over(up_to))
+    sizes = tagged.groupBy("_slice", *keys).agg(F.sum(value).alias("_slice_sum"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
-            F.sum("_slice_rows").over(
+            F.sum("_slice_sum").over(
                 Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
-    ).drop("_slice_rows")
+    ).drop("_slice_sum")
     # Keys may be NULL, so slices are matched with null-safe equality.
     renamed = offsets.select(F.col("_slice").alias("_o_slice"), *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
                              "_offset")
@@ -112,7 +123,7 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{i}"))
     joined = local.join(renamed, on=cond, how="inner")
     out_cols = [c for c in df.columns]
-    return joined.select(*[F.col(c) for c in out_cols], (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+    return joined.select(*[F.col(c) for c in out_cols], (F.col("_offset") + F.col("_local")).alias(name))
 
 
 def previous_within(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,

@@ -7,6 +7,7 @@ without network access. They answer from the request alone, so a retried task ge
 from __future__ import annotations
 
 import hashlib
+import html
 import json
 
 import pandas as pd
@@ -43,6 +44,17 @@ class StandInMarketplace:
         return out
 
 
+class StrictOnTitles(StandInMarketplace):
+    """Marketplace API that refuses titles of more than 80 characters."""
+
+    def __call__(self, batch: pd.DataFrame) -> pd.DataFrame:
+        out = super().__call__(batch)
+        titles = batch["payload"].str.extract("<Title>([^<]*)</Title>", expand=False).fillna("").map(html.unescape)
+        refusal = json.dumps({"Ack": "Failure", "Errors": {"LongMessage": "Title too long"}})
+        out["response"] = out["response"].mask((titles.str.len() > 80).to_numpy(), refusal)
+        return out
+
+
 class SlowWhenSoldOut(StandInMarketplace):
     """Marketplace API that times out on items without stock, to exercise retries."""
 

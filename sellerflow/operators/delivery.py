@@ -24,7 +24,8 @@ def deliver(requests: DataFrame, client: Callable[[pd.DataFrame], pd.DataFrame],
     """Return one response row per request: the request key plus the client's response columns.
 
     ``client`` receives a pandas frame of request rows and returns a frame with ``key`` and the
-    ``response_schema`` columns. After a client exception the batch is sent again row by row, so one bad
+    ``response_schema`` columns. It may get a request twice, also one that went through: after an exception or in a task
+    that runs again. It must treat a repeated ``key`` as the same request, or a listing may be published twice. After a client exception the batch is sent again row by row, so one bad
     request costs no other its answer; a row that fails by itself, or that the client leaves out, comes back
     with status 'error' and the reason. All columns of ``requests`` reach the client. Each task sends the requests with the smallest
     values of column ``first`` first, NULL last.

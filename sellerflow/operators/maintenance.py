@@ -24,6 +24,21 @@ STORE_DEFAULTS = {
     "total_listings": 0,
 }
 
+# Schema defaults of the other tables.
+TABLE_DEFAULTS = {
+    "suppliers": {"is_active": True},
+    "products": {"current_stock": 0, "is_active": True, "ai_optimized": False, "status": "pending"},
+    "listings": {"listing_status": "active", "views": 0, "watchers": 0, "questions": 0},
+    "business_policies": {"is_default": False},
+}
+
+
+def omitted_values(df: DataFrame, defaults: dict[str, object], id_col: str = "id") -> DataFrame:
+    """One row per NULL in a column with a default: ``id, column_name, value`` (the default as text)."""
+    gaps = [F.when(F.col(name).isNull(), F.struct(F.lit(name).alias("column_name"), F.lit(value).cast("string").alias("value")))
+            for name, value in defaults.items()]
+    return df.select(F.col(id_col).alias("id"), F.inline(F.array_compact(F.array(*gaps))))
+
 
 def apply_defaults(df: DataFrame, defaults: dict[str, object], as_of=DEFAULT_AS_OF,
                    timestamp_columns: Sequence[str] = ("created_at",)) -> DataFrame:

@@ -152,6 +152,13 @@ def publish_results(attempts: DataFrame) -> DataFrame:
     )
 
 
+def acknowledged_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The change requests for eBay that the marketplace acknowledged with ``Ack = Success``."""
+    ack, _, _ = response_fields(F.col("response"))
+    acked = responses.where(ack == "Success").select("request_id")
+    return changes.where("platform = 'ebay'").join(acked, "request_id", "left_semi")
+
+
 def apply_listing_changes(listings: DataFrame, changes: DataFrame, responses: DataFrame, as_of=DEFAULT_AS_OF
                           ) -> DataFrame:
     """Apply revise and end requests that the marketplace acknowledged with ``Ack = Success``.
@@ -160,11 +167,7 @@ def apply_listing_changes(listings: DataFrame, changes: DataFrame, responses: Da
     other platforms than eBay are errors and never applied. Revised listings take the new price; ended
     listings get ``listing_status = 'ended'`` and ``ended_at``; both get ``updated_at = as_of``.
     """
-    ack, _, msg = response_fields(F.col("response"))
-    acked = responses.select("request_id", ack.alias("ack"), msg.alias("message"))
-    ok = changes.join(acked, "request_id", "inner").filter(
-        (F.col("ack") == "Success") & (F.col("platform") == "ebay"))
-    per_listing = ok.groupBy("listing_id").agg(
+    per_listing = acknowledged_changes(changes, responses).groupBy("listing_id").agg(
         F.max_by(F.struct("action", "price"), F.col("request_id")).alias("_c"))
     ch = per_listing.select(F.col("listing_id").alias("_lid"), F.col("_c.action").alias("_action"),
                             F.col("_c.price").alias("_price"))

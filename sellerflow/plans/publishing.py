@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal
-from sellerflow.operators import metrics, optimize, publishing, queue
+from sellerflow.operators import metrics, optimize, publishing, queue, selling
 from sellerflow.operators.clients import SlowWhenSoldOut, StandInMarketplace
 from sellerflow.operators.delivery import deliver
 from sellerflow.session import new_run_dir
@@ -300,16 +300,10 @@ FROM tot, b
 
 
 def revise_item_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ReviseItem requests for listed items: the marketplace item id and the current listing price.
-
-    The change set is derived from the listings table: every listing with a marketplace item id whose
-    lifecycle status is active supplies its price (titles are not changed by this job).
-    """
-    listings = read_table(spark, data_dir, "listings")
-    changes = listings.filter(F.col("platform_listing_id").isNotNull() & (F.col("listing_status") == "active")).select(
-        F.col("id").alias("listing_id"), F.col("platform_listing_id").alias("item_id"),
-        F.lit(None).cast("string").alias("title"), "price")
-    return publishing.revise_item_payloads(changes)
+    """ReviseItem requests for live eBay listings whose product has another title or price by now: the marketplace
+    item id and what has changed."""
+    changes = selling.listing_revisions(*_lp(spark, data_dir), read_table(spark, data_dir, "stores"))
+    return publishing.revise_item_payloads(changes.select("listing_id", "item_id", F.col("new_title").alias("title"), F.col("new_price").alias("price")))
 
 
 def apply_listing_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, client=None) -> DataFrame:
@@ -319,7 +313,7 @@ def apply_listing_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     ended; other active listings with an item id take their product's suggested price, if it has one. The
     request documents go through
     ``client`` (a stand-in marketplace by default); responses are written before they are applied. Returns
-    the listings whose row changed.
+    the listings whose change was acknowledged; refused requests change nothing and are only in the responses.
     """
     client = client or StandInMarketplace()
     run_dir = new_run_dir(spark, "listing_changes")
@@ -341,27 +335,25 @@ def apply_listing_changes(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     responses = write_and_reload(spark, deliver(changes.select("request_id", "action", "payload"), client), f"{run_dir}/responses")
     updated = publishing.apply_listing_changes(listings, changes, responses, as_of)
     updated = write_and_reload(spark, updated, f"{run_dir}/listings")
-    touched = changes.select(F.col("listing_id").alias("_lid"), "action")
+    touched = publishing.acknowledged_changes(changes, responses).select(F.col("listing_id").alias("_lid"), "action")
     return updated.join(touched, updated.id == touched._lid, "inner").select(
         F.col("id").alias("listing_id"), "action", "listing_status", "price", "ended_at", "updated_at")
 
 
 def deliver_requests(spark: SparkSession, data_dir: str, client=None, max_concurrent: int = 5,
                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Send every publish request due in the queue by ``as_of`` through the marketplace client and return the
-    responses or errors, one row per request. The client gets the AddItem document of the item's listing (NULL
-    for a listing that is gone). Items whose last attempt failed for good are not sent. Requests carry an idempotency key so a rerun task resends
-    the same request, and responses are written once before anyone reads them."""
+    """Send every publish request due in the queue by ``as_of``, retries included, through the marketplace client and
+    return the responses or errors, one row per request. The client gets the AddItem document of the item's listing (NULL
+    for a listing that is gone). Requests carry an idempotency key for the attempt, so a rerun task resends the same
+    request, and responses are written once before anyone reads them."""
     client = client or StandInMarketplace()
-    events = _events(spark, data_dir)
-    dead = queue.reschedule_failures(events).filter("status = 'dead'").select("queue_id").distinct()
-    items = queue.queue_items(events).filter(F.col("scheduled_at") <= as_of_literal(as_of)).join(dead, "queue_id", "left_anti")
+    items = queue.due_items(_events(spark, data_dir), as_of)
     listings, products = _lp(spark, data_dir)
     documents = publishing.listing_fields(listings, products).groupBy(F.col("id").alias("listing_id")).agg(F.max(
         publishing.add_item_payload(F.col("title"), F.col("description"), F.col("category_id"), F.col("price"),
                                     F.col("condition"), F.col("quantity"), F.col("duration"))).alias("payload"))
     requests = items.join(documents, "listing_id", "left").select(
-        F.concat_ws(":", "queue_id", F.lit("publish")).alias("request_id"), "queue_id", "listing_id", "marketplace", "payload")
+        F.concat_ws(":", "queue_id", "attempt").alias("request_id"), "queue_id", "listing_id", "marketplace", "payload")
     responses = deliver(requests.select("request_id", "marketplace", "payload"), client, max_concurrent=max_concurrent)
     out = write_and_reload(spark, responses, new_run_dir(spark, "deliver_requests") + "/responses")
     return out.join(requests, "request_id").select("request_id", "queue_id", "listing_id", "marketplace", "status",

@@ -56,8 +56,9 @@ def checkpoint_base(spark: SparkSession) -> str | None:
 def output_base(spark: SparkSession) -> str:
     """Shared folder for job outputs.
 
-    Order of preference: ``sellerflow.output.dir``, the session's checkpoint folder, then the SQL warehouse
-    folder (which a cluster configures as shared storage).
+    Order of preference: ``sellerflow.output.dir``, then the session's checkpoint folder. A local session may do
+    without and writes below its SQL warehouse folder; on a cluster that could be a folder of one machine, so
+    one of the settings must be there.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -65,6 +66,8 @@ def output_base(spark: SparkSession) -> str:
     base = checkpoint_base(spark)
     if base:
         return base.rstrip("/") + "/sellerflow"
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sellerflow"
 
 

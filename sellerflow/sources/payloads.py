@@ -25,10 +25,12 @@ def parse_order_payloads(payloads: DataFrame) -> DataFrame:
     A body is malformed when it is not a JSON object or lacks a non-empty ``order_number``. Text fields
     are kept exactly as sent; ``status`` defaults to 'pending'; amounts keep two decimal places.
     """
-    # As the one element of an array, a body with anything behind its object doesn't parse.
+    # As the one element of an array, and again as the one field of an object, a body with anything behind its object
+    # doesn't parse: what closes the first doesn't close the second.
     whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{PAYLOAD_SCHEMA.replace(' string', ':string')}>>")
+    field = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "body struct<order_number:string>")
     parsed = payloads.withColumn("_all", whole).withColumn("_p", F.get("_all", F.lit(0)))
-    is_object = F.trim("body", F.lit(" \t\r\n")).startswith("{") & (F.size("_all") == 1) & F.col("_p").isNotNull()
+    is_object = F.trim("body", F.lit(" \t\r\n")).startswith("{") & (F.size("_all") == 1) & F.col("_p").isNotNull() & field["body"].isNotNull()
     has_number = F.coalesce(F.length(F.col("_p.order_number")) > 0, F.lit(False))
     error = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body is not a JSON object"))
              .when(~has_number, F.lit("missing order_number")))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sellerflow.sources.tables import SCHEMAS
@@ -57,6 +58,43 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
+#: Micro-batches after which a folder's batches are folded into one snapshot.
+SNAPSHOT_EVERY = 10
+
+
+def _last_snapshot(spark: SparkSession, folder: str) -> int:
+    """The batch up to which a folder has a finished snapshot; -1 without one."""
+    if not path_exists(spark, folder):
+        return -1
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [s.getPath().getName() for s in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)]
+    batches = sorted((int(name.split("=")[1]) for name in names if name.startswith("batch_id=")), reverse=True)
+    return next((n for n in batches if batch_committed(spark, folder, n)), -1)
+
+
+def read_folded(spark: SparkSession, folder: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """``fold`` of all micro-batches below ``folder``, from the last snapshot and the batches since; None without rows.
+
+    Folding results of ``fold``, together with further rows, must give the fold of all rows.
+    """
+    last = _last_snapshot(spark, f"{folder}_snapshots")
+    written = read_batches(spark, folder)
+    if written is None:
+        return None
+    since = written.where(F.col("batch_id") > last).drop("batch_id")
+    if last >= 0:
+        since = since.unionByName(spark.read.schema(since.schema).parquet(f"{folder}_snapshots/batch_id={last}"))
+    return fold(since)
+
+
+def snapshot_batches(spark: SparkSession, folder: str, batch_id: int, fold: Callable[[DataFrame], DataFrame], every: int = SNAPSHOT_EVERY) -> None:
+    """After every so many batches, write what they fold to, so that readers need no older batch."""
+    if (batch_id + 1) % every == 0 and _last_snapshot(spark, f"{folder}_snapshots") < batch_id:
+        folded = read_folded(spark, folder, fold)
+        if folded is not None:
+            write_batch(spark, folded, f"{folder}_snapshots", batch_id)
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """Stream the Parquet files of one table from a data folder (``<name>.parquet`` file or folder)."""

@@ -1,7 +1,8 @@
 """Publication state: enqueue, attempt and cancel events folded into each publication's current status.
 
 Streaming state is the first delivery of every event of a publication, kept by a minimum per (queue id, event
-type, attempt), so events may arrive late, repeatedly and in any order. The fold itself goes over these few
+type, attempt), so events may arrive late, repeatedly and in any order. The sink folds its micro-batches into a snapshot
+from time to time, and a reader takes the last snapshot and the batches since. The fold itself goes over these few
 events per publication with native array functions and is the same for a stream's sink and for a whole table.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellerflow.operators.queue import MAX_RETRIES, RETRIED_ERRORS, RETRY_STEP_MINUTES
 from sellerflow.session import new_run_dir
-from sellerflow.streaming.common import read_batches, run_available, table_stream, write_batch
+from sellerflow.streaming.common import read_folded, run_available, snapshot_batches, table_stream, write_batch
 
 KEYS = ["queue_id", "event_type", "attempt"]
 DETAILS = ["event_at", "event_id", "listing_id", "marketplace", "scheduled_at", "outcome", "error_class"]
@@ -68,6 +69,7 @@ def start_publication_state(spark: SparkSession, data_dir: str, sink_dir: str, c
     """Fold publish events into ``sink_dir``: everything available now, or on a schedule such as ``"1 minute"``."""
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(spark, updated, f"{sink_dir}/events", batch_id)
+        snapshot_batches(spark, f"{sink_dir}/events", batch_id, first_deliveries)
 
     events = first_deliveries(table_stream(spark, data_dir, "publish_events", max_files_per_trigger))
     return run_available(events, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)
@@ -78,7 +80,7 @@ def publication_state_stream(spark: SparkSession, data_dir: str, sink_dir: str |
     """Run the publication state stream over the available events and return the current states."""
     sink_dir = sink_dir or new_run_dir(spark, "publication_state_stream")
     start_publication_state(spark, data_dir, sink_dir, max_files_per_trigger=max_files_per_trigger)
-    written = read_batches(spark, f"{sink_dir}/events")
+    written = read_folded(spark, f"{sink_dir}/events", first_deliveries)
     if written is None:
         written = table_stream(spark, data_dir, "publish_events").schema
         written = spark.createDataFrame([], written)

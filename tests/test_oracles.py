@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare
-from sellerflow.plans import catalog, intake, integrity, inventory, publishing, reporting, stores
+from sellerflow.plans import catalog, intake, integrity, inventory, publishing, reporting, selling, stores
 from sellerflow.streaming import tokens
 
 CASES = [
@@ -66,6 +66,12 @@ CASES = [
     ("supplier_confirmation_job", reporting.supplier_confirmation_job, reporting.SUPPLIER_CONFIRMATION_JOB_SQL),
     ("token_grant_job", stores.token_grant_job, stores.TOKEN_GRANT_JOB_SQL),
     ("token_due_reports", tokens.token_due_reports, tokens.TOKEN_DUE_REPORTS_SQL),
+    ("listing_revision_job", selling.listing_revision_job, selling.LISTING_REVISION_JOB_SQL),
+    ("repricing_job", selling.repricing_job, selling.REPRICING_JOB_SQL),
+    ("product_rotation_job", selling.product_rotation_job, selling.PRODUCT_ROTATION_JOB_SQL),
+    ("supplier_purchase_job", selling.supplier_purchase_job, selling.SUPPLIER_PURCHASE_JOB_SQL),
+    ("supplier_delivery_times", selling.supplier_delivery_times, selling.SUPPLIER_DELIVERY_TIMES_SQL),
+    ("schema_defaults", selling.schema_defaults, selling.SCHEMA_DEFAULTS_SQL),
     ("order_intake_job", intake.order_intake_job, intake.ORDER_INTAKE_JOB_SQL),
 ]
 

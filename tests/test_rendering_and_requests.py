@@ -9,6 +9,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import functions as F
 
+from sellerflow.operators import queue
 from sellerflow.operators import templates as tpl
 from sellerflow.plans import catalog, publishing
 from sellerflow.sources.tables import read_table
@@ -99,17 +100,20 @@ def test_assemble_sections_keeps_first_position_and_last_content(spark):
 def test_revise_payloads_parse_back(spark, sf_dir):
     out = publishing.revise_item_payloads(spark, sf_dir).collect()
     listings = {r["id"]: r for r in read_table(spark, sf_dir, "listings").collect()}
-    expected = {i for i, r in listings.items() if r["platform_listing_id"] is not None and r["listing_status"] == "active"}
-    assert {r["listing_id"] for r in out} == expected
+    products = {r["id"]: r for r in read_table(spark, sf_dir, "products").collect()}
+    titles = prices = 0
     for r in out:
-        item = ET.fromstring(r["payload"]).find(f"{NS}Item")
-        lst = listings[r["listing_id"]]
+        item, lst = ET.fromstring(r["payload"]).find(f"{NS}Item"), listings[r["listing_id"]]
+        product = products[lst["product_id"]]
         assert item.find(f"{NS}ItemID").text == lst["platform_listing_id"]
-        assert item.find(f"{NS}Title") is None
-        price = item.find(f"{NS}StartPrice")
-        assert (price is None) == (lst["price"] is None)
-        if price is not None:
-            assert price.text == f"{lst['price']:.2f}"
+        title, price = item.find(f"{NS}Title"), item.find(f"{NS}StartPrice")
+        changed = lst["last_sync"] is None or product["updated_at"] > lst["last_sync"]
+        assert (title.text if title is not None else None) == (product["title"] if changed else None)
+        suggested = product["suggested_price"]
+        repriced = suggested is not None and suggested > 0 and suggested != lst["price"]
+        assert (price.text if price is not None else None) == (f"{suggested:.2f}" if repriced else None)
+        titles, prices = titles + changed, prices + repriced
+    assert titles > 0 and prices > 0
 
 
 class RejectingMarketplace:
@@ -132,13 +136,11 @@ def test_apply_listing_changes_applies_only_acknowledged(spark, sf_dir):
     listings = {r["id"]: r for r in read_table(spark, sf_dir, "listings").collect()}
     suggested = {r["id"]: r["suggested_price"] for r in read_table(spark, sf_dir, "products").collect() if (r["suggested_price"] or 0) > 0}
     requested = {i for i, r in listings.items() if r["listing_status"] == "active" and r["platform_listing_id"]}
-    assert set(out) == requested
+    assert set(out) == {i for i in requested if i % 3 != 0}
     stamp = dt.datetime(2026, 1, 1)
     for lid, r in out.items():
         before = listings[lid]
-        if lid % 3 == 0:
-            assert (r["listing_status"], r["updated_at"]) == (before["listing_status"], before["updated_at"])
-        elif r["action"] == "end":
+        if r["action"] == "end":
             assert r["listing_status"] == "ended" and r["ended_at"] == stamp and r["updated_at"] == stamp
         else:
             assert r["listing_status"] == "active" and r["updated_at"] == stamp
@@ -148,13 +150,16 @@ def test_apply_listing_changes_applies_only_acknowledged(spark, sf_dir):
 def test_deliver_requests_sends_documents_and_reports_each_failure(spark, sf_dir):
     def flaky(batch):
         # Made-up faults: queue ids ending in 7 make a call fail, those ending in 5 get no answer.
-        if batch["request_id"].str.contains("7:publish").any():
+        if batch["request_id"].str.contains("7:").any():
             raise ConnectionError("marketplace unreachable")
-        batch = batch[~batch["request_id"].str.contains("5:publish")]
+        batch = batch[~batch["request_id"].str.contains("5:")]
         return pd.DataFrame({"request_id": batch["request_id"], "status": "ok", "response": batch["payload"], "error": None})
 
     rows = publishing.deliver_requests(spark, sf_dir, client=flaky, max_concurrent=3).collect()
     assert rows and len({r["queue_id"] for r in rows}) == len(rows)
+    # Retries that are due are sent too.
+    assert {r["queue_id"] for r in rows} == {r["queue_id"] for r in queue.due_items(read_table(spark, sf_dir, "publish_events")).collect()}
+    assert {r["request_id"].split(":")[-1] for r in rows} > {"1"}
     for r in rows:
         expected = {"7": "ConnectionError: marketplace unreachable", "5": "no answer"}.get(r["queue_id"][-1])
         assert r["error"] == expected and r["status"] == ("error" if expected else "ok")
@@ -176,10 +181,11 @@ def test_webhook_bodies(spark):
 
     # Bodies made up for the test, some malformed on purpose.
     bodies = ['\n {"order_number":"a","shipping":{"country":"IT"}} \n', '{"order_number":"b","shipping":"fast"}', '{"order_number":"c"} trailing',
-              '{"order_number":"d"},{"order_number":"e"}', '[{"order_number":"f"}]', '{"order_number":""}', "x", None]
+              '{"order_number":"d"},{"order_number":"e"}', '[{"order_number":"f"}]', '{"order_number":""}', "x", None,
+              '{"order_number":"g"}]garbage', '{"order_number":"h"}}garbage', '{"order_number":"i"']
     frame = spark.createDataFrame([(i, None, "x", body) for i, body in enumerate(bodies)], "delivery_id long, received_at timestamp, source string, body string")
     found = {r.delivery_id: (r.parse_error is None, r.ship_country) for r in parse_order_payloads(frame).collect()}
-    assert found == {0: (True, "IT"), 1: (True, None), **{i: (False, None) for i in range(2, 8)}}
+    assert found == {0: (True, "IT"), 1: (True, None), **{i: (False, None) for i in range(2, 11)}}
 
 
 def test_enriched_listing_requests_use_optimized_text(spark, small_dir):

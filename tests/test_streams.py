@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oracle import compare
 from sellerflow.plans import intake
-from sellerflow.streaming import inventory, orders, publications, tokens
+from sellerflow.streaming import common, inventory, orders, publications, sales, tokens
 
 TABLES = ["suppliers", "templates", "stores", "products", "listings", "shop_orders", "order_items",
           "order_payloads", "stock_feed", "token_events", "publish_events", "business_policies"]
@@ -71,6 +71,31 @@ def test_order_intake_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     assert spark.read.parquet(f"{sink}/quarantine").count() > 0
 
 
+def test_sales_board_is_the_same_in_any_order_of_arrival(spark, stage, sf_dir, monkeypatch):
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    data, parts, sink = stage("order_payloads", "received_at")
+    # The latest deliveries come first, so orders are counted again with their earlier ones.
+    for part in reversed(parts):
+        release([part], data, "order_payloads")
+        result = sales.live_sales_stream(spark, data, sink_dir=sink)
+    compare(result, sales.LIVE_SALES_STREAM_SQL, sf_dir)
+    assert spark.read.parquet(f"{sink}/counted").where("corrects").count() > 0
+    compare(sales.live_sales_stream(spark, data, sink_dir=sink), sales.LIVE_SALES_STREAM_SQL, sf_dir)
+
+
+def test_snapshots_spare_older_batches(spark, tmp_path):
+    fold = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    folder = str(tmp_path / "sums")
+    for batch_id in range(7):
+        common.write_batch(spark, spark.range(5).selectExpr("id % 2 as key", "id as n"), folder, batch_id)
+        common.snapshot_batches(spark, folder, batch_id, fold, every=3)
+        read = common.read_folded(spark, folder, fold)
+        assert {r["key"]: r["n"] for r in read.collect()} == {0: 6 * (batch_id + 1), 1: 4 * (batch_id + 1)}
+        # Parts of the last snapshot, and of the batches since.
+        batches = {int(f.split("batch_id=")[1].split("/")[0]) for f in read.inputFiles() if "sums_snapshots" in f}
+        assert batches == ({(batch_id + 1) // 3 * 3 - 1} if batch_id >= 2 else set())
+
+
 def test_inventory_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
     data, parts, sink = stage("stock_feed", "received_at")
     release(parts[:2], data, "stock_feed")
