@@ -1,7 +1,8 @@
 """Licence scans of source trees.
 
 The comments at the start of each file, and licence files as a whole, are compared to whole licence texts and standard
-headers as sparse TF-IDF vectors, and every line of every file to one-line notices. A file's own licence is that of the
+headers as sparse TF-IDF vectors, and each of their lines to one-line notices. What stands further down in a file is not
+looked at: prose may name a licence without being under it. A file's own licence is that of the
 largest cosine; a line that names an SPDX identifier counts as certain. Files without a licence inherit from the nearest
 directory above them that has a licence file, found by joining the directories on their paths.
 
@@ -67,6 +68,11 @@ def _directory(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _speaks(path: Column) -> Column:
+    """Whether a file speaks for its directory."""
+    return F.regexp_extract(path, r"[^/]*$", 0).rlike(LICENCE_FILE)
+
+
 def document_frequencies(files: DataFrame) -> DataFrame:
     """``term, held``: the number of files that hold each term."""
     terms = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
@@ -116,14 +122,14 @@ def telling_terms(rows: Sequence, idf: Mapping[str, float], threshold: float) ->
 
 
 def passages(files: DataFrame, telling: Column) -> DataFrame:
-    """``path, passage, whole, terms``: lines with a telling term, and the whole passages.
+    """``path, passage, whole, terms`` of files with their ``notices``: lines with a telling term, and the whole passages.
 
     Whole passages are the comments at the start of a file, each of their paragraphs, and the text of a licence file.
     """
-    lines = files.select("path", F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"), F.lit(False).alias("whole"))
+    lines = files.select("path", F.explode(F.array_distinct(F.split("notices", "\n"))).alias("text"), F.lit(False).alias("whole"))
     lines = lines.withColumn("terms", _terms(F.col("text"))).where(F.arrays_overlap("terms", telling))
     header = F.regexp_extract("text", _HEADER, 0)
-    speaks = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)
+    speaks = _speaks(F.col("path"))
     whole = F.array_compact(F.concat(F.array(header, F.when(speaks, F.col("text"))), F.split(header, _PARAGRAPH)))
     whole = files.select("path", F.explode(F.array_distinct(whole)).alias("text"), F.lit(True).alias("whole")).where("text != ''")
     return lines.union(whole.withColumn("terms", _terms(F.col("text")))).select("path", F.xxhash64("text", "whole").alias("passage"), "whole", "terms")
@@ -146,20 +152,22 @@ def scan(files: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, thres
     vectors = files.sparkSession.createDataFrame(rows, "notice int, license string, long boolean, term string, weight double")
     telling = F.array(*map(F.lit, sorted(telling_terms(rows, idf, threshold))))
 
-    near = passages(files, telling).select("path", "passage", "whole", F.explode("terms").alias("term"))
+    notices_of = F.when(_speaks(F.col("path")), F.col("text")).otherwise(F.regexp_extract("text", _HEADER, 0))
+    noted = files.select("path", "text", notices_of.alias("notices"))
+    near = passages(noted, telling).select("path", "passage", "whole", F.explode("terms").alias("term"))
     near = near.groupBy("path", "passage", "whole", "term").agg((1 + F.log(F.count("*"))).alias("tf"))
     near = near.join(frequencies, "term", "left").select("path", "passage", "whole", "term", (F.col("tf") * _idf(n)).alias("value"))
     near = stored(near, "license_passages")
     norms = near.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     dots = near.join(F.broadcast(vectors), "term").where("whole or not long").groupBy("path", "passage", "notice", "license").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
     scored = dots.join(norms, ["path", "passage"]).withColumn("similarity", F.round(F.col("dot") / F.col("norm"), 6)).where(F.col("similarity") >= threshold)
-    named = files.where(F.col("text").contains("SPDX-License-Identifier:")).select("path", F.regexp_extract("text", _SPDX, 1).alias("license")).where("license != ''")
+    named = noted.where(F.col("notices").contains("SPDX-License-Identifier:")).select("path", F.regexp_extract("notices", _SPDX, 1).alias("license")).where("license != ''")
     named = named.select("path", F.regexp_replace("license", r"-only\b|-or-later\b|\+", "").alias("license"), F.lit(1.0).alias("similarity"))
     scored = scored.select("path", "license", "similarity").union(named)
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "license"))
     own = stored(scored.groupBy("path").agg(best.alias("best")).select("path", F.col("best.license").alias("license"), (-F.col("best.order")).alias("similarity")), "licenses")
 
-    speaking = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)).withColumn("above", _directory(F.col("path")))
+    speaking = own.where(_speaks(F.col("path"))).withColumn("above", _directory(F.col("path")))
     speaking = speaking.groupBy("above").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license", "path")).alias("given"))
     directories = files.where("path is not null").select(_directory(F.col("path")).alias("directory")).distinct()
     parts = F.split("directory", "/")

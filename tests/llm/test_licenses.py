@@ -7,7 +7,8 @@ FILES = [
     ("a/b/COPYING.txt", "This work is licensed under the GNU General Public License, version 3."),
     ("a/b2/x.py", None), ("a/b2/y.py", ""),
     ("a/b/own.py", "# Licensed under CC BY-NC 4.0.\ncode"),
-    ("a/b/c/long.py", "the under license is this work\n" + "word " * 20000 + "\n// licensed under the apache license, version 2.0"),
+    ("a/b/c/long.py", "// the under license is this work\n// " + "word " * 20000 + "\n// licensed under the apache license, version 2.0\ncode"),
+    ("other/book.txt", "It was a dark night.\nReleased under the MIT License\nstood on the door.\nSPDX-License-Identifier: MIT\n"),
     ("other/x.py", "the license of a bus driver was lost in version two of this work"),
     ("top.py", "x"), (None, "x"), ("a/b2/x.py", None),
 ]
@@ -19,7 +20,7 @@ def test_nearest_licence(spark):
     assert {r.path: (r.license, r.source) for r in rows} == {
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("GPL-3.0", "a/b/COPYING.txt"), "a/b/COPYING.txt": ("GPL-3.0", "a/b/COPYING.txt"),
         "a/b2/x.py": ("MIT", "a/LICENSE"), "a/b2/y.py": ("MIT", "a/LICENSE"), "a/b/own.py": ("CC-BY-NC-4.0", "a/b/own.py"),
-        "a/b/c/long.py": ("Apache-2.0", "a/b/c/long.py"), "other/x.py": (None, None), "top.py": (None, None), None: (None, None)}
+        "a/b/c/long.py": ("Apache-2.0", "a/b/c/long.py"), "other/x.py": (None, None), "other/book.txt": (None, None), "top.py": (None, None), None: (None, None)}
 
 
 def test_a_licence_at_the_top_covers_everything_and_empty_table(spark):
