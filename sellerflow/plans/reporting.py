@@ -55,15 +55,6 @@ def active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
                                    read_table(spark, data_dir, "stores"))
 
 
-ACTIVE_LISTINGS_SQL = """
-SELECT l.id, p.sku, p.title, s.store_name, s.platform, l.price, l.quantity, l.status, l.last_sync
-FROM listings l
-JOIN products p ON l.product_id = p.id AND p.is_active
-JOIN stores s ON l.store_id = s.id
-WHERE l.status = 'active'
-"""
-
-
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored order rows with store details and line counts."""
     return reports.order_summary(read_table(spark, data_dir, "shop_orders"),

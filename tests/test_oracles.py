@@ -9,7 +9,6 @@ from sellerflow.streaming import tokens
 CASES = [
     ("product_performance", reporting.product_performance, reporting.PRODUCT_PERFORMANCE_SQL),
     ("active_products", reporting.active_products, reporting.ACTIVE_PRODUCTS_SQL),
-    ("active_listings", reporting.active_listings, reporting.ACTIVE_LISTINGS_SQL),
     ("order_summary", reporting.order_summary, reporting.ORDER_SUMMARY_SQL),
     ("store_overview", reporting.store_overview, reporting.STORE_OVERVIEW_SQL),
     ("order_profit", reporting.order_profit, reporting.ORDER_PROFIT_SQL),
@@ -79,3 +78,15 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf_dir, name, job, sql):
     compare(job(spark, sf_dir), sql, sf_dir)
+
+
+def test_active_listings(spark, sf_dir):
+    rows = {name: {r["id"]: r for r in spark.read.parquet(f"{sf_dir}/{name}.parquet").collect()} for name in ("listings", "products", "stores")}
+    expected = set()
+    for listing in rows["listings"].values():
+        product, store = rows["products"].get(listing["product_id"]), rows["stores"].get(listing["store_id"])
+        if product and store and product["is_active"] and listing["status"] == "active":
+            expected.add((listing["id"], product["sku"], product["title"], store["store_name"], store["platform"], listing["price"],
+                          listing["quantity"], listing["status"], listing["last_sync"]))
+    found = [tuple(r) for r in reporting.active_listings(spark, sf_dir).collect()]
+    assert len(found) == len(expected) > 0 and set(found) == expected
