@@ -98,6 +98,11 @@ def _run_batch(fn: Callable, frame: pd.DataFrame, params: dict, task: str) -> tu
         return outs, errs
 
 
+def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows dealt round-robin to ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``)."""
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], batch_size: int = 64,
                error_col: str = "model_error", partitions: int | None = None,
                timing_col: str | None = None) -> DataFrame:
@@ -109,7 +114,8 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
     Model calls cost far more per row than moving the narrow input columns, so rows are first spread
     round-robin over ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``). That decouples the
     parallelism of inference from the file layout, where one large row group would otherwise be one task.
-    Pass ``partitions=0`` to keep the input partitioning.
+    Pass ``partitions=0`` to keep the input partitioning, for example of rows that ``spread_rows`` dealt before
+    several inputs were made of one long text.
 
     With ``timing_col`` each row also gets a map from task to the seconds its model call took (the batch
     time shared evenly over the batch's rows); ``model_call_log`` turns it into a call log.
@@ -121,9 +127,8 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
             in_cols.append(c.alias(f"_s{i}_{name}"))
     ship_package(df.sparkSession)
     narrow = df.select(*[F.col(k) for k in keep], *in_cols)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) if partitions is None else partitions
-    if n > 0:
-        narrow = narrow.repartition(n)
+    if partitions != 0:
+        narrow = spread_rows(narrow, partitions)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields if f.name in keep]
                        + [f"`{s.output}` {TASK_TYPES[s.task]}" for s in steps] + [f"`{error_col}` string"]
                        + ([f"`{timing_col}` map<string,double>"] if timing_col else []))

@@ -31,7 +31,7 @@ from sellerflow.operators.enrich import (
     select_keywords,
     title_prompt,
 )
-from sellerflow.operators.models import ModelStep, loader_key, run_models
+from sellerflow.operators.models import ModelStep, loader_key, run_models, spread_rows
 from sellerflow.operators.orders import ROUTED_SUPPLIERS
 from sellerflow.operators.rule_models import default_models
 
@@ -64,7 +64,9 @@ def optimize_listings(products: DataFrame, models: Mapping | None = None, market
     """
     m = _models(models)
     carry = list(carry)
-    base = products.select(
+    # Rows are spread before the model inputs are built, so that each text crosses the shuffle once.
+    needed = ["id", *carry, "title", "description", "category", "brand", "features", "benefits"]
+    base = spread_rows(products.select(*dict.fromkeys(needed))).select(
         "id", *carry, "category", "brand", "features", "benefits",
         title_prompt(F.col("title"), F.col("category"), F.col("features"), marketplace).alias("_p_title"),
         description_prompt(F.col("title"), language).alias("_p_desc"),
@@ -79,7 +81,7 @@ def optimize_listings(products: DataFrame, models: Mapping | None = None, market
         ModelStep("entities", m["entities"], {"text": "_kw_text"}, "_entities"),
     ]
     first = run_models(base, steps, keep=["id", *carry, "category", "brand", "features", "benefits", "confidence",
-                                          "_p_desc"], batch_size=batch_size, error_col="_err1",
+                                          "_p_desc"], batch_size=batch_size, error_col="_err1", partitions=0,
                        timing_col="_t1" if timings else None)
     carried = ["_t1"] if timings else []
     shaped = first.select(
@@ -133,13 +135,15 @@ def optimize_catalog(products: DataFrame, models: Mapping | None = None, level:
     params = {"num_beams": beams, "temperature": temperature}
     m = _models(models)
     keep = list(keep or products.columns)
-    base = products.select(
+    fallback = fallback_text(F.col("title"), F.col("description"))
+    base = spread_rows(products.select(*dict.fromkeys([*keep, "title", "description", "category"]))).select(
         *keep,
         bulk_title_prompt(F.col("title"), F.col("category")).alias("_p_title"),
         bulk_description_prompt(F.col("title"), F.col("category")).alias("_p_desc"),
         F.col("description").alias("_source"),
         F.coalesce(F.col("description"), F.lit("")).alias("_sent_text"),
-        fallback_text(F.col("title"), F.col("description")).alias("_kw_text"),
+        fallback.alias("_kw_text"),
+        first_tokens(fallback).alias("_first_tokens"),
     )
     steps = [
         ModelStep("title", _with_params(m["title"], params), {"prompt": "_p_title"}, "_gen_title"),
@@ -148,10 +152,10 @@ def optimize_catalog(products: DataFrame, models: Mapping | None = None, level:
         ModelStep("entities", m["entities"], {"text": "_kw_text"}, "_entities"),
         ModelStep("sentiment", m["sentiment"], {"text": "_sent_text"}, "_sentiment"),
     ]
-    out = run_models(base, steps, keep=[*keep, "_p_title", "_p_desc", "_kw_text"], batch_size=batch_size)
+    out = run_models(base, steps, keep=[*keep, "_p_desc", "_first_tokens"], batch_size=batch_size, partitions=0)
     title = F.trim(F.col("_gen_title"))
     keywords = F.when(F.col("_entities").isNotNull(), select_keywords(F.col("_entities"), mode="bulk")) \
-        .otherwise(first_tokens(F.col("_kw_text")))
+        .otherwise(F.col("_first_tokens"))
     return out.select(
         *keep,
         title.alias("optimized_title"),
