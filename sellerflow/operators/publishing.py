@@ -13,6 +13,8 @@ from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_literal, money_tex
 
 EBAY_NAMESPACE = "urn:ebay:apis:eBLBaseComponents"
 EBAY_TITLE_LIMIT = 80
+# The elements of a marketplace response that are read.
+RESPONSE_ELEMENTS = "Ack string, ItemID string, Errors array<struct<LongMessage: string>>"
 ITEM_URL_PREFIX = "https://www.ebay.it/itm/"
 # Fields an eBay listing must carry, in the order their errors are reported.
 EBAY_REQUIRED = ["title", "description", "price", "category_id", "condition"]
@@ -116,25 +118,17 @@ def revise_item_payloads(changes: DataFrame) -> DataFrame:
                           revise_item_payload(F.col("item_id"), F.col("title"), F.col("price")).alias("payload"))
 
 
-def _xml_text(doc: Column, path: str) -> Column:
-    """Text of the first element at a simple child path of an XML document, entities decoded."""
-    tags = path.split("/")
-    pattern = "".join(f"<{t}>.*?" for t in tags[:-1]) + f"<{tags[-1]}>([^<]*)</{tags[-1]}>"
-    raw = F.regexp_extract(doc, "(?s)" + pattern, 1)
-    raw = F.when(doc.rlike("(?s)" + pattern), raw)
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        raw = F.replace(raw, F.lit(ent), F.lit(ch))
-    return raw
-
-
 def response_fields(response: Column) -> tuple[Column, Column, Column]:
-    """(Ack, ItemID, Errors.LongMessage) from a JSON object or an XML response element."""
-    is_xml = F.ltrim(response).startswith("<")
-    ack = F.when(is_xml, _xml_text(response, "Ack")).otherwise(F.get_json_object(response, "$.Ack"))
-    item = F.when(is_xml, _xml_text(response, "ItemID")).otherwise(F.get_json_object(response, "$.ItemID"))
-    msg = F.when(is_xml, _xml_text(response, "Errors/LongMessage")).otherwise(
-        F.get_json_object(response, "$.Errors.LongMessage"))
-    return ack, item, msg
+    """(Ack, ItemID, Errors.LongMessage) from a JSON object or an XML response element.
+
+    Elements count whatever their namespace, attributes or CDATA sections. Of several errors the first message is taken.
+    A response that is neither well-formed XML nor JSON has no fields.
+    """
+    document = F.when(F.ltrim(response).startswith("<"), response)
+    xml = F.from_xml(document, RESPONSE_ELEMENTS, {"ignoreNamespace": "true"})
+    message = F.get(F.array_compact(xml["Errors"]["LongMessage"]), F.lit(0))
+    return tuple(F.when(document.isNotNull(), element).otherwise(F.get_json_object(response, path)) for element, path in (
+        (xml["Ack"], "$.Ack"), (xml["ItemID"], "$.ItemID"), (message, "$.Errors.LongMessage")))
 
 
 def publish_results(attempts: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ marketplace request jobs (ReviseItem payloads, applying acknowledged changes, de
 import datetime as dt
 import json
 import re
+import time
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sellerflow.operators import queue
 from sellerflow.operators import templates as tpl
+from sellerflow.operators.clients import StandInMarketplace
+from sellerflow.operators.delivery import deliver
+from sellerflow.operators.publishing import response_fields
 from sellerflow.plans import catalog, publishing
 from sellerflow.sources.tables import read_table
 
@@ -167,6 +172,39 @@ def test_deliver_requests_sends_documents_and_reports_each_failure(spark, sf_dir
     assert documents and all(x.startswith("<AddItemRequest") and x.endswith("</AddItemRequest>") for x in documents)
 
 
+def test_response_documents(spark):
+    """Answers of a marketplace, made up for the test."""
+    answers = {
+        '{"Ack": "Success", "ItemID": "7"}': ("Success", "7", None),
+        "<R><Ack>Success</Ack><ItemID>007</ItemID></R>": ("Success", "007", None),
+        '<?xml version="1.0"?><e:R xmlns:e="urn:x"><e:Ack at="1">Success</e:Ack><e:ItemID><![CDATA[1<2]]></e:ItemID></e:R>': ("Success", "1<2", None),
+        "<R><Ack>Failure</Ack><Errors><Code>1</Code></Errors><Errors><LongMessage>A &amp; B</LongMessage></Errors></R>": ("Failure", None, "A & B"),
+        "<R><Body><Ack>Success</Ack></Body></R>": (None, None, None), "<R><Ack>Success</Ack>": (None, None, None),
+        "no document": (None, None, None), "": (None, None, None), None: (None, None, None),
+    }
+    rows = spark.createDataFrame([(x,) for x in answers], "response string")
+    found = rows.select("response", *response_fields(F.col("response"))).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == answers
+
+
+class Limited(StandInMarketplace):
+    """Takes 40 requests a second, and notes when they came."""
+
+    calls_per_second = 40
+
+    def __call__(self, batch):
+        return super().__call__(batch).assign(response=str(time.time()))
+
+
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_all_tasks_share_a_clients_rate(spark, tasks):
+    requests = spark.range(100).select(F.col("id").cast("string").alias("request_id"))
+    times = sorted(float(r.response) for r in deliver(requests, Limited(), max_concurrent=tasks).collect())
+    assert len(times) == 100
+    # Each task may start with the requests of one second.
+    assert all(late - early > 0.9 for early, late in zip(times, times[2 * Limited.calls_per_second:]))
+
+
 def test_a_second_run_over_the_first_ones_rows_adds_nothing(spark, small_dir, tmp_path):
     from sellerflow.plans import intake
 
