@@ -3,11 +3,14 @@
 The newest reading per (supplier, sku) is a streaming ``max_by`` aggregation kept in Spark's state store,
 so a late reading older than the applied one never wins and the state survives restarts. Every trigger
 writes the pairs whose reading changed, the products whose stock changes with them (compared with the
-stock as of the previous trigger) and their listings, and a log row.
+stock as of the previous trigger) and their listings, and a log row. The stock written so far is folded into a snapshot
+from time to time, so a trigger reads one row per product and the last few batches.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from sellerflow.operators import inventory as inv
 from sellerflow.session import new_run_dir
 from sellerflow.sources.logs import log_records
 from sellerflow.sources.tables import read_table
-from sellerflow.streaming.common import read_batches, run_available, table_stream, write_batch
+from sellerflow.streaming.common import read_batches, read_folded, run_available, snapshot_batches, table_stream, write_batch
 
 APPLIED_SCHEMA = ("supplier_id bigint, supplier_sku string, reading_id bigint, available_quantity int, "
                   "observed_at timestamp")
@@ -32,10 +35,18 @@ def applied_readings(readings: DataFrame) -> DataFrame:
     return agg.select(*inv.PAIR, "r.reading_id", "r.available_quantity", "r.observed_at")
 
 
+def newest_stock(written: DataFrame) -> DataFrame:
+    """Each product's stock as of the last batch that changed it."""
+    return latest_by(written, ["id"], ["version"])
+
+
 def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None, as_of: str = DEFAULT_AS_OF,
+                         max_files_per_trigger: int | None = None, as_of: str | None = None,
                          every: str | None = None):
-    """Apply readings into ``sink_dir``: everything available now, or on a schedule such as ``"30 minutes"``."""
+    """Apply readings into ``sink_dir``: everything available now, or on a schedule such as ``"30 minutes"``.
+
+    Changed rows and log rows are stamped with ``as_of``; on a schedule the default is the time of each trigger.
+    """
     products = read_table(spark, data_dir, "products")
     listings = read_table(spark, data_dir, "listings")
     active = products.filter(F.col("is_active"))
@@ -45,18 +56,16 @@ def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, chec
         pairs = read_batches(spark, f"{sink_dir}/applied/batch_id={batch_id}")
         if pairs is None:
             return
+        stamp = as_of or (_dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") if every else DEFAULT_AS_OF)
         # A product changes when the applied reading differs from its stock as of the previous trigger: the
         # latest version this stream wrote, else the stored one.
         candidates = active.join(pairs, inv.PAIR, "inner").select("id", "current_stock", "available_quantity")
-        earlier = read_batches(spark, f"{sink_dir}/products")
+        # A batch that runs again may find its own stock written.
+        earlier = read_folded(spark, f"{sink_dir}/stock", lambda rows: newest_stock(rows.where(F.col("version") < batch_id)))
         if earlier is not None:
-            ids = candidates.select(F.col("id").alias("_cand"))
-            previous = latest_by(earlier.filter(F.col("batch_id") < batch_id)
-                                 .join(ids, F.col("id") == F.col("_cand"), "left_semi"),
-                                 ["id"], ["batch_id"], ["current_stock"])
-            previous = previous.select(F.col("id").alias("_pid"), F.col("current_stock").alias("_written"))
-            candidates = (candidates.join(previous, F.col("id") == F.col("_pid"), "left")
-                          .withColumn("current_stock", F.coalesce("_written", "current_stock")))
+            previous = earlier.select(F.col("id").alias("_pid"), F.col("current_stock").alias("_written"), F.lit(True).alias("_known"))
+            candidates = candidates.join(previous, F.col("id") == F.col("_pid"), "left").withColumn(
+                "current_stock", F.when(F.col("_known"), F.col("_written")).otherwise(F.col("current_stock")))
         changes = candidates.filter(~F.col("available_quantity").eqNullSafe(F.col("current_stock"))).select(
             F.col("id").alias("product_id"), F.col("available_quantity").alias("new_stock"))
         # Only the changed products and their listings are touched: both tables are first cut down to them
@@ -64,12 +73,16 @@ def start_inventory_sync(spark: SparkSession, data_dir: str, sink_dir: str, chec
         changed_ids = changes.select(F.col("product_id").alias("_cid"))
         touched_products = products.join(changed_ids, F.col("id") == F.col("_cid"), "left_semi")
         touched_listings = listings.join(changed_ids, F.col("product_id") == F.col("_cid"), "left_semi")
-        new_products, new_listings = inv.apply_stock(touched_products, touched_listings, changes, as_of)
+        new_products, new_listings = inv.apply_stock(touched_products, touched_listings, changes, stamp)
         write_batch(spark, new_products, f"{sink_dir}/products", batch_id)
+        stock = changes.select(F.col("product_id").alias("id"), F.col("new_stock").alias("current_stock"), F.lit(batch_id).cast("long").alias("version"))
         write_batch(spark, new_listings, f"{sink_dir}/listings", batch_id)
         counts = changes.agg(F.count(F.lit(1)).alias("products_updated")).withColumn("trigger", F.lit(batch_id))
-        write_batch(spark, log_records(counts, "info", "inventory_stream", "Stock readings applied", as_of),
+        write_batch(spark, log_records(counts, "info", "inventory_stream", "Stock readings applied", stamp),
                     f"{sink_dir}/system_logs", batch_id)
+        # Last, as all that is written above is compared with the stock before this batch.
+        write_batch(spark, stock, f"{sink_dir}/stock", batch_id)
+        snapshot_batches(spark, f"{sink_dir}/stock", batch_id, newest_stock)
 
     stream = applied_readings(table_stream(spark, data_dir, "stock_feed", max_files_per_trigger))
     return run_available(stream, handle, checkpoint or f"{sink_dir}/_checkpoint", output_mode="update", every=every)

@@ -5,6 +5,7 @@ parts; the third part then arrives and the stream restarts from its checkpoint.
 """
 
 import datetime as dt
+import functools
 import os
 import shutil
 
@@ -96,13 +97,15 @@ def test_snapshots_spare_older_batches(spark, tmp_path):
         assert batches == ({(batch_id + 1) // 3 * 3 - 1} if batch_id >= 2 else set())
 
 
-def test_inventory_stream_restarts_to_the_batch_result(spark, stage, sf_dir):
+def test_inventory_stream_restarts_to_the_batch_result(spark, stage, sf_dir, monkeypatch):
+    monkeypatch.setattr(inventory, "snapshot_batches", functools.partial(common.snapshot_batches, every=2))
     data, parts, sink = stage("stock_feed", "received_at")
     release(parts[:2], data, "stock_feed")
     inventory.start_inventory_sync(spark, data, sink, max_files_per_trigger=1)
     release(parts[2:], data, "stock_feed")
     result = inventory.inventory_sync_stream(spark, data, sink_dir=sink, max_files_per_trigger=1)
     compare(result, inventory.INVENTORY_SYNC_STREAM_SQL, sf_dir)
+    assert os.path.exists(f"{sink}/stock_snapshots/batch_id=1/_SUCCESS")
     logs = spark.read.parquet(f"{sink}/system_logs")
     assert logs.select("batch_id").distinct().count() == logs.count() >= 3
     # The last written version of each changed product carries the stock of its applied reading.
