@@ -5,7 +5,7 @@ The model follows Taylor and Letham, "Forecasting at Scale" (2018), in its multi
     y(t) = trend(t) * (1 + yearly(t) + monthly(t) + weekly(t) + holidays(t))
 
 The trend is piecewise linear with 25 potential changepoints in the first 80% of the history; their rate
-changes carry a ridge penalty that plays the part of the sparse prior (scale 0.05). Seasonalities are
+changes have a sparse prior (Laplace, scale 0.05), so most of them are zero. Seasonalities are
 Fourier series (yearly order 10, period 365.25; monthly order 5, period 30.5; weekly order 3). Holidays
 are Italian public holidays, Easter included, with one effect per holiday. Trend and seasonal terms are
 fitted by alternating weighted ridge regressions in NumPy.
@@ -13,8 +13,8 @@ The slope has a prior by the length of the history, so a short series is carried
 
 Store sales are intermittent (most stores sell nothing on most days). The point forecast is the expected
 revenue of a day, so that forecasts add up to what a store will sell; it is not the most likely day.
-Intervals (80% by default) take the matching empirical quantiles of the in-sample residuals and widen with
-the horizon.
+Intervals (80% by default) come from simulated courses: the trend goes on changing as often and as much as it did, days
+without sales keep their share, and the others miss the trend as days of the history did.
 
 Each series is at most one row per day, so a group handed to ``applyInPandas`` stays small however many
 orders a store has: the heavy part (summing orders per store and day) is a partial aggregation on the JVM.
@@ -44,8 +44,15 @@ SEASONALITIES = [("yearly", 365.25, 10), ("monthly", 30.5, 5), ("weekly", 7.0, 3
 # Expected change of the trend within a year, as a part of the largest day.
 SLOPE_PRIOR = 0.5
 ALTERNATIONS = 4
-# Interval coverages whose residual quantiles are stored with each model.
-INTERVALS = [0.8, 0.9, 0.95]
+# Reweighted regressions for the sparse prior, and the rate change below which there is none.
+REWEIGHTINGS = 40
+LEAST_CHANGE = 0.01
+# Standard errors that a rate change must differ from zero by.
+SURE_CHANGE = 3.0
+# Courses that are simulated for an interval.
+SIMULATIONS = 1000
+# Steps between the residual quantiles that are stored with each model.
+RESIDUAL_STEPS = 40
 
 # Fixed-date Italian public holidays: (month, day, name).
 ITALIAN_FIXED_HOLIDAYS = [
@@ -124,6 +131,31 @@ def _ridge(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, weights: np.ndarra
     return np.linalg.solve(xtw @ x + np.diag(penalty) + 1e-9 * np.eye(x.shape[1]), xtw @ y)
 
 
+def _sparse_trend(x: np.ndarray, y: np.ndarray, slope_penalty: float, noise: float) -> np.ndarray:
+    """Slope, level and rate changes with the least squared error and absolute size of the changes.
+
+    The absolute penalty is met by ridge regressions in which a change is penalized by the inverse of its last size.
+    """
+    gram, target = x.T @ x + 1e-9 * np.eye(x.shape[1]), x.T @ y
+    sizes = np.full(x.shape[1] - 2, CHANGEPOINT_PRIOR)
+    for _ in range(REWEIGHTINGS):
+        penalty = np.concatenate([[slope_penalty, 0.0], noise / (CHANGEPOINT_PRIOR * np.maximum(sizes, LEAST_CHANGE / 100))])
+        theta = np.linalg.solve(gram + np.diag(penalty), target)
+        sizes = np.abs(theta[2:])
+    # The changes that stay are fitted once more at their full size, without those that noise could explain.
+    kept = [0, 1, *(np.flatnonzero(sizes >= LEAST_CHANGE) + 2)]
+    while True:
+        inverse = np.linalg.inv(gram[np.ix_(kept, kept)] + np.diag([slope_penalty] + [0.0] * (len(kept) - 1)))
+        found = inverse @ target[kept]
+        certainty = np.abs(found[2:]) / np.sqrt(noise * np.diag(inverse)[2:])
+        if not len(certainty) or certainty.min() >= SURE_CHANGE:
+            break
+        del kept[2 + int(certainty.argmin())]
+    theta = np.zeros(x.shape[1])
+    theta[kept] = found
+    return theta
+
+
 def _epoch_days(dates: list[_dt.date]) -> np.ndarray:
     return np.array([(d - _dt.date(1970, 1, 1)).days for d in dates], dtype=float)
 
@@ -146,15 +178,15 @@ def fit_series(dates: list[_dt.date], y: np.ndarray) -> dict:
     noise = max(float(np.var(ys)), 1e-6)
     # A short series says little about its slope, which would be carried far beyond it.
     slope_pen = noise / (SLOPE_PRIOR * span / 365.25) ** 2
-    trend_pen = np.concatenate([[slope_pen, 0.0], np.full(len(changepoints), noise / CHANGEPOINT_PRIOR ** 2)])
     season_pen = np.full(s.shape[1], max(noise / SEASONALITY_PRIOR ** 2, 1e-4))
-    seasonal = np.zeros(n)
+    seasonal, start = np.zeros(n), noise
     floor = 1e-3 * max(float(np.mean(np.abs(ys))), 1e-6)
     theta = np.zeros(a.shape[1])
     beta = np.zeros(s.shape[1])
     for _ in range(ALTERNATIONS):
-        theta = _ridge(a * (1.0 + seasonal)[:, None], ys, trend_pen)
+        theta = _sparse_trend(a * (1.0 + seasonal)[:, None], ys, slope_pen * noise / start, noise)
         trend = np.maximum(a @ theta, floor)
+        noise = max(float(np.mean((ys - trend * (1.0 + seasonal)) ** 2)), 1e-6)
         beta = _ridge(s, ys / trend - 1.0, season_pen, weights=trend ** 2)
         seasonal = s @ beta
     fitted = np.maximum(np.maximum(a @ theta, floor) * (1.0 + seasonal), 0.0)
@@ -163,40 +195,54 @@ def fit_series(dates: list[_dt.date], y: np.ndarray) -> dict:
     coef = {"model": "piecewise", "t0": dates[0], "span_days": span, "y_scale": scale, "k": float(theta[0]),
             "m": float(theta[1]), "changepoints": changepoints.tolist(), "deltas": theta[2:].tolist(),
             "terms": terms, "betas": beta.tolist(), "sigma": sigma, "n_days": n, "last_ds": last}
-    return {**coef, "resid_quantiles": _residual_quantiles(y - fitted * scale)}
-
-
-def _residual_quantiles(resid: np.ndarray) -> dict:
-    """How far days lie below and above the fit, for each interval."""
-    quantiles = {}
-    for cover in INTERVALS:
-        lo, hi = np.quantile(resid, [(1 - cover) / 2, (1 + cover) / 2])
-        quantiles[f"lower_{cover}"] = float(min(lo, 0.0))
-        quantiles[f"upper_{cover}"] = float(max(hi, 0.0))
-    return quantiles
+    # Days that took no part in the fit would miss it by more, the more so the more terms there are.
+    weighted = (s.T * trend ** 2) @ s
+    freedom = np.trace(np.linalg.solve(weighted + np.diag(season_pen) + 1e-9 * np.eye(s.shape[1]), weighted)) + 2 + np.count_nonzero(theta[2:])
+    return {**coef, "resid_quantiles": _residual_quantiles(y, fitted * scale, n / max(n - freedom, n / 2))}
+
+
+def _residual_quantiles(y: np.ndarray, fitted: np.ndarray, stretch: float) -> dict:
+    """The share of days without sales, and how far the other days lie from the fit."""
+    sold = y != 0
+    steps = np.linspace(0, 1, RESIDUAL_STEPS + 1)
+    values = np.quantile((y - fitted)[sold], steps) * stretch if sold.any() else np.zeros(len(steps))
+    return {"none_sold": float(1 - sold.mean()), **{f"{step:.3f}": float(value) for step, value in zip(steps, values)}}
+
+
+def _simulated(coef: dict, yhat: np.ndarray, seasonal: np.ndarray, horizon: np.ndarray) -> np.ndarray:
+    """Courses that the days may take, one a row; every call draws the same random numbers."""
+    rng = np.random.default_rng(0)
+    deltas = np.asarray(coef["deltas"], dtype=float)
+    ahead, day = int(horizon.max()), 1.0 / float(coef["span_days"])
+    size = float(np.abs(deltas).mean()) if len(deltas) else 0.0
+    changes = rng.laplace(0.0, 1.0, (SIMULATIONS, ahead)) * size * (rng.random((SIMULATIONS, ahead)) < len(deltas) / CHANGEPOINT_RANGE * day)
+    drift = np.column_stack([np.zeros(SIMULATIONS), np.cumsum(np.cumsum(changes, axis=1), axis=1) * day])
+    drift = drift[:, horizon.astype(int)] * (1.0 + seasonal) * float(coef["y_scale"])
+    quantiles = dict(coef["resid_quantiles"])
+    none_sold = quantiles.pop("none_sold")
+    steps = sorted(quantiles)
+    missed = np.interp(rng.random(drift.shape), [float(step) for step in steps], [quantiles[step] for step in steps])
+    return np.where(rng.random(drift.shape) < none_sold, 0.0, np.maximum(yhat + drift + missed, 0.0))
 
 
 def predict_series(coef: dict, dates: list[_dt.date], interval: float = 0.8) -> pd.DataFrame:
     """Point forecast and interval for the given dates from one series' coefficients."""
-    if interval not in INTERVALS:
-        raise ValueError(f"interval must be one of {INTERVALS}")
-    n_hist = max(int(coef["n_days"]), 1)
+    if not 0 < interval < 1:
+        raise ValueError("interval must lie between 0 and 1")
     days = _epoch_days(dates)
-    last = _epoch_days([coef["last_ds"]])[0]
-    horizon = np.maximum(days - last, 0.0)
+    horizon = np.maximum(days - _epoch_days([coef["last_ds"]])[0], 0.0)
     t0 = _epoch_days([coef["t0"]])[0]
     t = (days - t0) / float(coef["span_days"])
     cps = np.asarray(coef["changepoints"], dtype=float)
     theta = np.concatenate([[coef["k"], coef["m"]], np.asarray(coef["deltas"], dtype=float)])
     trend = _trend_matrix(t, cps) @ theta
     seasonal = _seasonal_matrix(days, dates) @ np.asarray(coef["betas"], dtype=float)
-    yhat = trend * (1.0 + seasonal) * float(coef["y_scale"])
-    yhat = np.maximum(yhat, 0.0)
-    widen = np.sqrt(1.0 + horizon / n_hist)
-    q = coef["resid_quantiles"]
-    q = dict(q) if not isinstance(q, dict) else q
-    lower = np.maximum(yhat + q[f"lower_{interval}"] * widen, 0.0)
-    upper = yhat + q[f"upper_{interval}"] * widen
+    yhat = np.maximum(trend * (1.0 + seasonal) * float(coef["y_scale"]), 0.0)
+    courses = np.sort(_simulated(coef, yhat, seasonal, horizon), axis=0)
+    lower = courses[int((1 - interval) / 2 * SIMULATIONS)]
+    # Where nothing lies below, as on days that mostly have no sales, the interval reaches up less far.
+    below = (courses < lower).sum(axis=0)
+    upper = courses[np.minimum(below + int(interval * SIMULATIONS), SIMULATIONS - 1), np.arange(len(dates))]
     return pd.DataFrame({"ds": dates, "yhat": yhat, "yhat_lower": np.minimum(lower, yhat),
                          "yhat_upper": np.maximum(upper, yhat)})
 

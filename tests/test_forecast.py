@@ -42,6 +42,28 @@ def test_recovers_trend_and_weekly_season():
     assert (pred.yhat_lower <= pred.yhat).all() and (pred.yhat <= pred.yhat_upper).all()
 
 
+def test_finds_planted_trend_changes_and_holds_its_intervals():
+    inside = []
+    for seed in range(12):
+        t = np.arange(660)
+        y = 100 + 0.2 * t - 0.5 * np.maximum(t - 200, 0) + 0.6 * np.maximum(t - 400, 0) + np.random.default_rng(seed).normal(0, 4, len(t))
+        dates = [dt.date(2024, 1, 1) + dt.timedelta(days=int(i)) for i in t]
+        coef = forecast.fit_series(dates[:600], y[:600])
+        found = np.flatnonzero(coef["deltas"])
+        assert 2 <= len(found) <= 4
+        assert all(min(abs(599 * coef["changepoints"][k] - day) for day in (200, 400)) < 60 for k in found)
+        pred = forecast.predict_series(coef, dates[600:])
+        inside.append(np.mean((y[600:] >= pred.yhat_lower) & (y[600:] <= pred.yhat_upper)))
+    assert 0.75 <= np.mean(inside) <= 0.85
+
+
+def test_intervals_of_a_series_that_seldom_sells():
+    y = np.where(np.random.default_rng(5).random(430) < 0.4, 50.0, 0.0)
+    dates = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(430)]
+    pred = forecast.predict_series(forecast.fit_series(dates[:400], y[:400]), dates[400:])
+    assert (pred.yhat_lower == 0).all() and (pred.yhat_upper > pred.yhat).all()
+
+
 def test_intermittent_series_beats_naive_on_average():
     rng = np.random.default_rng(3)
     wins = []
