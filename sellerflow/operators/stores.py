@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as _dt
 import itertools
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellerflow.functions.columns import DEFAULT_AS_OF, as_of_date, as_of_literal
 from sellerflow.functions.ordering import latest_by, position_within
 from sellerflow.operators.maintenance import STORE_DEFAULTS, apply_defaults, assign_ids, max_id, upsert
-from sellerflow.session import new_run_dir
+from sellerflow.session import new_run_dir, ship_package
 from sellerflow.sources.tables import write_and_reload
 
 # Marketplaces with a token refresh service.
@@ -143,6 +146,23 @@ def _untaken(candidates: DataFrame, holders: DataFrame) -> DataFrame:
             .join(users, candidates["ebay_username"] == users["_user"], "left_anti"))
 
 
+# Sign-ups that one task may decide.
+SETTLED_TOGETHER = 100_000
+
+
+def _one_after_another(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates in order, with whether their name and username are still free; NULL is never taken."""
+    names, users = set(), set()
+    for batch in batches:
+        accepted = []
+        for name, user in zip(batch.column("store_name").to_pylist(), batch.column("ebay_username").to_pylist()):
+            accepted.append(name not in names and user not in users)
+            if accepted[-1]:
+                names |= {name} - {None}
+                users |= {user} - {None}
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(accepted, pa.bool_())], [*batch.schema.names, "_accepted"])
+
+
 def register_stores(stores: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_OF,
                     order_by: tuple[str, ...] = ("requested_at", "request_id")) -> tuple[DataFrame, DataFrame]:
     """(new stores, rejected candidates) of sign-ups that are decided one after another.
@@ -155,14 +175,23 @@ def register_stores(stores: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_O
     The decisions are taken in passes over the candidates still open. Whoever comes first for its name and
     for its username is accepted, and all who want either of these are rejected. A popular name is thus
     settled in one pass; only chains of candidates that share a name with the one before and a username with
-    the next take several.
+    the next are left. As soon as no more than ``SETTLED_TOGETHER`` candidates are, one task goes through them in order.
     """
     spark = stores.sparkSession
+    ship_package(spark)
     run_dir = new_run_dir(spark, "register_stores")
     place = F.struct(*order_by)
     waiting = _untaken(candidates, stores)
     accepted = waiting.limit(0)
     for number in itertools.count():
+        left = waiting.count()
+        if not left:
+            break
+        if number and left <= SETTLED_TOGETHER:
+            settled = waiting.select(*candidates.columns).repartition(1).sortWithinPartitions(*order_by).mapInArrow(
+                _one_after_another, T.StructType([*candidates.schema, T.StructField("_accepted", T.BooleanType())]))
+            accepted = accepted.unionByName(settled.where("_accepted").drop("_accepted"))
+            break
         by_name = waiting.groupBy("store_name").agg(F.min(place).alias("_first_of_name"))
         by_user = waiting.groupBy("ebay_username").agg(F.min(place).alias("_first_of_user"))
         # Candidates without a name or username find no partner in the join: nobody can be ahead of them.
@@ -171,8 +200,6 @@ def register_stores(stores: DataFrame, candidates: DataFrame, as_of=DEFAULT_AS_O
         decided = waiting.join(by_name, "store_name", "left").join(by_user, "ebay_username", "left").select(
             *candidates.columns, first.alias("_accepted"))
         decided = write_and_reload(spark, decided, f"{run_dir}/pass-{number}")
-        if decided.isEmpty():
-            break
         now = decided.where("_accepted").drop("_accepted")
         accepted = accepted.unionByName(now)
         waiting = _untaken(decided.where("not _accepted").drop("_accepted"), now)

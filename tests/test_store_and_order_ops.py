@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from sellerflow.operators import stores as store_operators
 from sellerflow.operators import templates as tpl
 from sellerflow.operators.orders import apply_fulfilment, judge_confirmations, latest_confirmations
 from sellerflow.operators.queue import client_retry_schedule
@@ -53,7 +54,9 @@ def decide_in_turn(stores, signups):
     return accepted
 
 
-def test_a_rejected_signup_blocks_nobody(spark):
+@pytest.mark.parametrize("together", [0, 100_000])
+def test_a_rejected_signup_blocks_nobody(spark, monkeypatch, together):
+    monkeypatch.setattr(store_operators, "SETTLED_TOGETHER", together)
     # Made-up chain: each wants the name of the one before or the username of the one after.
     day = dt.datetime(2025, 1, 1)
     chain = [(i, f"name {i // 2}", f"user {(i + 1) // 2}", day) for i in range(9)]
@@ -63,6 +66,21 @@ def test_a_rejected_signup_blocks_nobody(spark):
     assert sorted(r["request_id"] for r in rejected.collect()) == [1, 3, 5, 7]
 
 
+def test_a_long_chain_of_signups_is_settled_after_one_pass(spark, tmp_path):
+    # Made-up sign-ups: every other one shares a name with the one before and a username with the next.
+    start = dt.datetime(2025, 1, 1)
+    chain = [(i, f"name {i // 2}", f"user {(i + 1) // 2}" if i % 7 else None, start + dt.timedelta(minutes=i // 3)) for i in range(1000)]
+    cands = spark.createDataFrame(chain, "request_id bigint, store_name string, ebay_username string, requested_at timestamp")
+    before = spark.conf.get("sellerflow.output.dir")
+    spark.conf.set("sellerflow.output.dir", str(tmp_path))
+    try:
+        new, _ = register_stores(_stores(spark), cands, AS_OF)
+    finally:
+        spark.conf.set("sellerflow.output.dir", before)
+    assert sorted(r["request_id"] for r in new.collect()) == sorted(decide_in_turn([tuple(s) for s in _stores(spark).collect()], chain))
+    assert len(list(tmp_path.glob("register_stores/*/pass-*"))) == 1
+
+
 def test_registration_job_decides_as_one_after_another(spark, sf_dir):
     result = store_registration_job(spark, sf_dir).collect()
     stores = read_table(spark, sf_dir, "stores").select("id", "store_name", "ebay_username").collect()
