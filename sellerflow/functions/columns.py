@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
-def as_of_literal(as_of: str | _dt.datetime = DEFAULT_AS_OF) -> Column:
-    """A timestamp literal for a UTC wall-clock time, independent of the session time zone."""
+def as_of_time(as_of: str | _dt.datetime = DEFAULT_AS_OF) -> _dt.datetime:
+    """``as_of`` with its time zone; without one it is a UTC wall-clock time."""
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    return F.lit(as_of)
+    return as_of if as_of.tzinfo else as_of.replace(tzinfo=_dt.timezone.utc)
+
+
+def as_of_literal(as_of: str | _dt.datetime = DEFAULT_AS_OF) -> Column:
+    """A timestamp literal for a UTC wall-clock time, independent of the session time zone."""
+    return F.lit(as_of_time(as_of))
 
 
 def as_of_date(as_of: str | _dt.datetime = DEFAULT_AS_OF) -> _dt.date:

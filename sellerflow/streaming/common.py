@@ -62,8 +62,8 @@ def read_batches(spark: SparkSession, folder: str) -> DataFrame | None:
 SNAPSHOT_EVERY = 10
 
 
-def _last_snapshot(spark: SparkSession, folder: str) -> int:
-    """The batch up to which a folder has a finished snapshot; -1 without one."""
+def last_committed(spark: SparkSession, folder: str) -> int:
+    """The last finished batch of a folder; -1 without one."""
     if not path_exists(spark, folder):
         return -1
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -77,7 +77,7 @@ def read_folded(spark: SparkSession, folder: str, fold: Callable[[DataFrame], Da
 
     Folding results of ``fold``, together with further rows, must give the fold of all rows.
     """
-    last = _last_snapshot(spark, f"{folder}_snapshots")
+    last = last_committed(spark, f"{folder}_snapshots")
     written = read_batches(spark, folder)
     if written is None:
         return None
@@ -89,7 +89,7 @@ def read_folded(spark: SparkSession, folder: str, fold: Callable[[DataFrame], Da
 
 def snapshot_batches(spark: SparkSession, folder: str, batch_id: int, fold: Callable[[DataFrame], DataFrame], every: int = SNAPSHOT_EVERY) -> None:
     """After every so many batches, write what they fold to, so that readers need no older batch."""
-    if (batch_id + 1) % every == 0 and _last_snapshot(spark, f"{folder}_snapshots") < batch_id:
+    if (batch_id + 1) % every == 0 and last_committed(spark, f"{folder}_snapshots") < batch_id:
         folded = read_folded(spark, folder, fold)
         if folded is not None:
             write_batch(spark, folded, f"{folder}_snapshots", batch_id)

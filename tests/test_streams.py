@@ -142,6 +142,45 @@ def test_hourly_runs_report_each_due_token_once(spark, stage, sf_dir):
     assert len(written) == len(set(written)) and set(written) >= {r["event_id"] for r in result.collect()}
 
 
+def token_event(event_id, store_id, event_at, hours):
+    """An event invented for the test, with a token for so many hours, or none."""
+    at = dt.datetime.fromisoformat(event_at).replace(tzinfo=dt.timezone.utc)
+    return event_id, store_id, at + dt.timedelta(hours=hours) if hours else None, at
+
+
+def test_token_runs_look_at_new_events_and_due_timers_only(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    stores = spark.createDataFrame([(i, True, None) for i in range(1, 6)], "id long, is_active boolean, token_expires_at timestamp")
+    arrivals = [
+        # Long ago: due at once, and replaced in time.
+        [(1, 1, "2024-01-01 10:20", 2), (2, 2, "2024-01-01 10:00", 5), (3, 2, "2024-01-01 11:30", None)],
+        [(4, 3, "2025-06-10 08:10", 3), (5, 4, "2025-06-10 08:30", 9)],
+        # Late: store 3's token is replaced by one that isn't due yet.
+        [(6, 3, "2025-06-10 10:40", 6)],
+        [],
+    ]
+    hours = ["2025-06-01 00:00:00", "2025-06-10 10:00:00", "2025-06-10 11:00:00", "2025-06-10 17:00:00"]
+    reported, expected = [], [[1], [], [], [5, 6]]
+    for batch, (arrived, as_of) in enumerate(zip(arrivals, hours)):
+        rows = spark.createDataFrame([token_event(*row) for row in arrived], "event_id long, store_id long, token_expires_at timestamp, event_at timestamp")
+        tokens.write_events(spark, rows, sink, batch)
+        events, last = tokens.taken_events(spark, sink)
+        tokens.write_due_reports(spark, events, last, stores, sink, as_of)
+        state = tokens.current_token_state(spark, events, last, sink, as_of)
+        known = [row for rows in arrivals[:batch + 1] for row in rows if row[2] <= as_of]
+        assert {r["store_id"]: r["event_id"] for r in state.collect()} == {row[1]: row[0] for row in sorted(known, key=lambda row: row[2])}
+        now = sorted(r["event_id"] for r in spark.read.parquet(f"{sink}/reports").collect())
+        assert now == sorted(reported + expected[batch])
+        reported = now
+        if batch == 0:
+            # Deliberately corrupted for the test: a later run that read the old events would fail.
+            old = list((tmp_path / "sink" / "events" / "batch_id=0").rglob("*.parquet"))
+            assert old
+            for path in old:
+                path.write_bytes(b"no parquet file" * 20)
+                (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+
+
 def brute_force_states(rows):
     """Plain-Python fold of publish events, one publication at a time."""
     by_queue = {}
