@@ -1,9 +1,9 @@
 """Token counts of documents, without tokenizing documents.
 
 The corpus is split into pre-tokens (runs of characters between white space). Each distinct pre-token is tokenized
-once, and only its number of pieces is kept. Documents then need no ids: their pre-token frequencies join the piece
-counts, and a sum follows. The pre-tokens that make up most of the text are few and are broadcast, so their
-frequencies are never shuffled; the long tail of rare ones takes an ordinary join.
+once, and only its number of pieces is kept. Documents then need no ids: their pre-token frequencies, counted within
+each row, join the piece counts, and a sum follows. The pre-tokens that make up most of the text are few and are
+broadcast, so their frequencies are never shuffled; the long tail of rare ones takes an ordinary join.
 """
 
 from __future__ import annotations
@@ -47,6 +47,16 @@ def _frequent(vocabulary: DataFrame, most: int) -> DataFrame:
     return vocabulary.withColumn("frequent", chosen)
 
 
+def _with_frequencies(texts: DataFrame) -> DataFrame:
+    """``words`` becomes ``frequencies``: the distinct words of the row, each with the number of times that it is there."""
+    place = F.sequence(F.lit(1), F.size("words"))
+    last = F.filter(place, lambda i: ~F.get("ordered", i - 1).eqNullSafe(F.get("ordered", i)))
+    counted = F.zip_with("last", F.array_prepend(F.col("last"), F.lit(0)), lambda at, before: F.struct(F.get("ordered", at - 1).alias("word"), (at - before).alias("n")))
+    # In order, equal words stand together, and the distance between the last places of two words is the second one's frequency.
+    texts = texts.withColumn("ordered", F.sort_array("words")).withColumn("last", F.when(F.size("words") > 0, last))
+    return texts.withColumn("frequencies", F.slice(counted, F.lit(1), F.size("last"))).drop("words", "ordered", "last")
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> DataFrame:
     """One row per document: ``doc_id, n_bytes`` (UTF-8) and ``n_tokens``, without begin, end or added tokens.
 
@@ -61,8 +71,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, frequent: int = FREQUENT) -> D
     known = F.broadcast(vocabulary.where("frequent").select("word", "pieces"))
 
     common = (
-        texts.select("doc_id", "row", "n_bytes", F.posexplode_outer("words").alias("at", "word")).join(known, "word", "left")
-        .groupBy("row", "doc_id", "n_bytes").agg(F.sum("pieces").alias("common"), F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("copies"))
+        _with_frequencies(texts).select("doc_id", "row", "n_bytes", F.posexplode_outer("frequencies").alias("at", "found"))
+        .select("doc_id", "row", "n_bytes", "at", "found.*").join(known, "word", "left")
+        .groupBy("row", "doc_id", "n_bytes").agg(F.sum(F.col("n") * F.col("pieces")).alias("common"), F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("copies"))
     )
     rare = (
         texts.select("row", F.explode("words").alias("word")).join(known, "word", "left_anti")
