@@ -87,10 +87,13 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     """Pairs ``a, b`` of nodes whose fingerprints differ in ``max_distance`` bits or fewer.
 
     ``prints`` has a ``node`` (long) for each distinct fingerprint ``bits``. No pair is missed.
+
+    A fingerprint visits up to 65 cells at the default distance. Spark doesn't count on that when it estimates sizes, so
+    the merge join is asked for: else it would broadcast all cells.
     """
     cells = prints.select("node", "bits", F.explode(_cells(segment_counts(F.col("bits")), (max_distance + 1) // 2)).alias("cell"))
     near = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") < F.col("y.node")) & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= max_distance)
-    return cells.alias("x").join(cells.alias("y"), near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return cells.alias("x").join(cells.alias("y").hint("merge"), near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -50,6 +50,12 @@ def test_links_of_random_bits(spark):
     assert found == {(i, j) for i, x in enumerate(bits) for j, y in enumerate(bits) if i < j and (x ^ y).bit_count() <= 2}
 
 
+def test_cells_of_a_small_table_are_not_broadcast(spark, capsys):
+    link_fingerprints(spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("bits"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_rows_null_ids_and_empty_table(documents):
     rows = near_duplicates(documents([(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, "q r s t u v")])).collect()
     assert sorted(str(r.component_id) for r in rows) == ["4", "4", "4", "None"]
