@@ -24,6 +24,8 @@ from sellerflow.session import ship_package
 #: Rows of a block, and anchors that are sent to a block together.
 BLOCK_ROWS = 4096
 CHUNK_ANCHORS = 256
+#: Parts that blocks are dealt to, at most. Each part gets all anchors once, so what is sent grows with the rows, not their square.
+MAX_PARTS = 256
 #: Dimensions that are read between two looks at the bounds.
 STRIDE = 8
 _BLOCK_DDL = "ids binary, labels binary, dimensions array<binary>"
@@ -102,12 +104,22 @@ def _search(k: int, same: bool):
     return run
 
 
+def meetings(blocks: DataFrame, n_blocks: int, anchors: DataFrame, n_chunks: int) -> DataFrame:
+    """A row for each block with each chunk of anchors.
+
+    Anchors are repeated for every part. Spark doesn't count on that when it estimates sizes, so the merge join is asked
+    for: else it would broadcast all repeats. A task holds the blocks of a part, and the chunks pass by.
+    """
+    n_parts = min(n_blocks, MAX_PARTS)
+    chunks = anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_chunks)).alias("chunk")).agg(F.collect_list(F.struct("vec_id", "label", "vector", "spans")).alias("anchors"))
+    chunks = chunks.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"))
+    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(n_parts)).cast("int")).repartition(n_parts, "part")
+    return chunks.join(dealt.hint("merge"), "part").select("ids", "labels", "dimensions", "anchors")
+
+
 def _first(blocks: DataFrame, n_blocks: int, anchors: DataFrame, n_chunks: int, k: int, same: bool) -> DataFrame:
     """``anchor_id, span, vec_id, score, rank`` of the first ``k`` rows in each span; ``anchors`` has ``vec_id, label, vector, spans``."""
-    chunks = anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_chunks)).alias("chunk")).agg(F.collect_list(F.struct("vec_id", "label", "vector", "spans")).alias("anchors"))
-    chunks = chunks.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("part"))
-    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(n_blocks)).cast("int")).repartition(n_blocks, "part")
-    found = dealt.join(chunks, "part").select("ids", "labels", "dimensions", "anchors").mapInArrow(_search(k, same), _FOUND_DDL)
+    found = meetings(blocks, n_blocks, anchors, n_chunks).mapInArrow(_search(k, same), _FOUND_DDL)
     order = Window.partitionBy("anchor_id", "span").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

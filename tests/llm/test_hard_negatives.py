@@ -38,3 +38,14 @@ def test_repeated_ids_and_empty_table(spark):
     assert sorted(tuple(r)[:4] for r in mine(rows, F.col("vec_id") == 1).collect()) == [(1, 2, 1, 3), (1, 2, 2, 3)]
     assert mine(rows.limit(0), F.lit(True)).count() == 0
     assert mine(rows, F.lit(False)).count() == 0
+
+
+def test_blocks_meet_all_anchors_without_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(hard_negatives, "MAX_PARTS", 4)
+    blocks = spark.range(9).select(F.col("id").cast("string").cast("binary").alias("ids"), F.lit(b"").alias("labels"), F.array(F.lit(b"")).alias("dimensions"))
+    anchors = spark.range(20).select(F.col("id").alias("vec_id"), F.lit(0).alias("label"), F.array("id").alias("vector"), F.array(F.lit(0)).alias("spans"))
+    met = hard_negatives.meetings(blocks, 9, anchors, 3)
+    pairs = [(bytes(r.ids), a.vec_id) for r in met.collect() for a in r.anchors]
+    assert len(pairs) == len(set(pairs)) == 9 * 20
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
