@@ -6,7 +6,9 @@ weights load once per worker, not per row or per batch. A batch function takes a
 input columns for up to ``batch_size`` rows and returns one output per row, in order.
 
 Only the narrow input columns and the columns a caller asks to keep cross from the JVM to Python, as Arrow
-batches, after one round-robin repartition that spreads the model work evenly over tasks. A failing batch
+batches, after one round-robin repartition that spreads the model work evenly over tasks. Kept columns stay in
+Arrow, and only the inputs of one model batch at a time become pandas objects, so that a worker's memory doesn't
+follow the number of rows that Spark sends at once. A failing batch
 is retried row by row so that one bad input marks only its own row (``model_error``) and never loses the
 rest of the partition.
 """
@@ -19,9 +21,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sellerflow.session import ship_package
 
@@ -34,6 +38,15 @@ TASK_TYPES = {
     "supplier": "string",
 }
 
+_SCORED = [("score", pa.float64())]
+_ARROW_TYPES = {
+    "title": pa.string(),
+    "description": pa.string(),
+    "entities": pa.list_(pa.struct([("word", pa.string()), *_SCORED])),
+    "sentiment": pa.struct([("label", pa.string()), *_SCORED]),
+    "supplier": pa.string(),
+}
+
 Loader = Callable[[], Callable[[pd.DataFrame], Sequence]]
 
 _LOADED: dict[object, Callable] = {}
@@ -98,6 +111,12 @@ def _run_batch(fn: Callable, frame: pd.DataFrame, params: dict, task: str) -> tu
         return outs, errs
 
 
+def _series(column: pa.Array) -> pd.Series:
+    """A column as pandas values; times are those of the session's time zone, without the zone."""
+    values = column.to_pandas(maps_as_pydicts="lossy")
+    return values.dt.tz_localize(None) if isinstance(values.dtype, pd.DatetimeTZDtype) else values
+
+
 def spread_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows dealt round-robin to ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``)."""
     return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -129,34 +148,37 @@ def run_models(df: DataFrame, steps: Sequence[ModelStep], keep: Sequence[str], b
     narrow = df.select(*[F.col(k) for k in keep], *in_cols)
     if partitions != 0:
         narrow = spread_rows(narrow, partitions)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields if f.name in keep]
-                       + [f"`{s.output}` {TASK_TYPES[s.task]}" for s in steps] + [f"`{error_col}` string"]
-                       + ([f"`{timing_col}` map<string,double>"] if timing_col else []))
     keep = list(keep)
-
-    def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = T.StructType([T.StructField(k, narrow.schema[k].dataType) for k in keep])
+    for step in steps:
+        schema = schema.add(step.output, T.DataType.fromDDL(TASK_TYPES[step.task]))
+    schema = schema.add(error_col, "string")
+    if timing_col:
+        schema = schema.add(timing_col, T.MapType(T.StringType(), T.DoubleType()))
+    names = schema.names
+
+    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fns = [loaded(s.loader) for s in steps]
         for batch in batches:
             for start in range(0, len(batch), batch_size):
-                chunk = batch.iloc[start:start + batch_size].reset_index(drop=True)
-                out = chunk[keep].copy()
+                chunk = batch.slice(start, batch_size)
+                out = [chunk.column(k) for k in keep]
                 errors = [None] * len(chunk)
                 seconds = {}
                 for i, (step, fn) in enumerate(zip(steps, fns)):
-                    prefix = f"_s{i}_"
-                    frame = chunk[[c for c in chunk.columns if c.startswith(prefix)]]
-                    frame.columns = [c[len(prefix):] for c in frame.columns]
+                    frame = pd.DataFrame({name: _series(chunk.column(f"_s{i}_{name}")) for name in step.inputs},
+                                         index=range(len(chunk)))
                     started = time.perf_counter()
                     values, errs = _run_batch(fn, frame, step.params, step.task)
                     seconds[step.task] = (time.perf_counter() - started) / max(len(chunk), 1)
-                    out[step.output] = values
+                    out.append(pa.array(values, _ARROW_TYPES[step.task], from_pandas=True))
                     errors = [e0 if e0 is not None else e1 for e0, e1 in zip(errors, errs)]
-                out[error_col] = errors
+                out.append(pa.array(errors, pa.string()))
                 if timing_col:
-                    out[timing_col] = [dict(seconds)] * len(chunk)
-                yield out
+                    out.append(pa.array([list(seconds.items())] * len(chunk), pa.map_(pa.string(), pa.float64())))
+                yield pa.record_batch(out, names=names)
 
-    return narrow.mapInPandas(infer, schema)
+    return narrow.mapInArrow(infer, schema)
 
 
 def model_call_log(results: DataFrame, timing_col: str = "model_seconds", key: str = "id") -> DataFrame:
