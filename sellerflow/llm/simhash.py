@@ -106,6 +106,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Documents with the same fingerprint are one node from the start, so thousands of copies make no pairs. Repeated
     rows are returned as often as given. Groups depend on texts alone: unrelated documents that share an id, or have none,
     stay apart. ``component_id`` is NULL if no document of the group has an id.
+
+    Tables with a row for each fingerprint or group are merge-joined: a broadcast would gather them in the driver's memory.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -114,8 +116,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     nodes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprint_nodes")
     grouped = components(link_fingerprints(nodes.select("bits", F.col("bits").alias("node")), max_distance))
     groups = nodes.join(grouped.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "least", F.coalesce("component", "bits").alias("component"))
-    named = groups.join(groups.groupBy("component").agg(F.min("least").alias("component_id")), "component")
-    return prints.join(named, "bits").select("doc_id", "row", "bits", "component_id", "component")
+    named = groups.join(groups.groupBy("component").agg(F.min("least").alias("component_id")).hint("merge"), "component")
+    return prints.join(named.hint("merge"), "bits").select("doc_id", "row", "bits", "component_id", "component")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -126,7 +128,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
     found = near_duplicates(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"]
     heads = found.groupBy("component").agg(first.alias("_row")).select("_row")
-    return docs.withColumn("_row", row_key()).join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return docs.withColumn("_row", row_key()).join(heads.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

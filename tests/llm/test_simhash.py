@@ -56,6 +56,13 @@ def test_cells_of_a_small_table_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_only_links_are_broadcast(documents, capsys):
+    one_of_each_group(documents([(i, f"text {i}") for i in range(50)])).explain()
+    plan = capsys.readouterr().out
+    # Fingerprints meet their groups, rows their fingerprints, and documents the heads of groups.
+    assert plan.count("SortMergeJoin") == 3
+
+
 def test_repeated_rows_null_ids_and_empty_table(documents):
     rows = near_duplicates(documents([(4, "a b c"), (4, "a b c"), (None, "a b c"), (None, "q r s t u v")])).collect()
     assert sorted(str(r.component_id) for r in rows) == ["4", "4", "4", "None"]
