Sales board: write one file of counted orders per state partition

Symptom: live_sales_stream spent most of its CPU on small files: every task wrote into each of 64 hash buckets, and the batch was then read back twice in 192 tasks.
Evidence: over 0.01 GB, 2455 task seconds, 1216 JVM CPU seconds and 78 GC seconds per GB of input; a local profile showed 474 tasks.
Fix: counted orders go to a bucket per partition of the stream's state, which an order number never leaves. Corrections look up that bucket; buckets of sinks written by earlier versions are still searched.
Effect: at 1 GB of input CPU 986 -> 535 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1597 -> 968 s, shuffle 0.70 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.73 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1124 -> 422 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.13 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -2,8 +2,8 @@
 
 An order counts once, with its earliest delivery, whenever that arrives. Streaming state keeps the earliest delivery of every
 order number. Each micro-batch writes what it changes on the board: new orders add to their day, and where an earlier delivery
-replaces the one counted so far, that one is taken off again. Only such corrections look up older rows, in the part of the
-written orders that their numbers hash to. The board is the sum of all changes; a snapshot from time to time keeps it short.
+replaces the one counted so far, that one is taken off again. Only such corrections look up older rows, among those that the
+same partition of the state has written. The board is the sum of all changes; a snapshot from time to time keeps it short.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from sellerflow.session import new_run_dir
 from sellerflow.sources.payloads import parse_order_payloads
 from sellerflow.streaming.common import read_batches, read_folded, run_available, snapshot_batches, table_stream, write_batch
 
-#: Parts that written orders are dealt to by their number.
-BUCKETS = 64
+#: Written orders lie in a bucket for each partition of the state, numbered from here. Sinks of earlier versions also have buckets
+#: below, which a hash of the order number chose.
+FIRST_BUCKET = 64
 BOARD_SCHEMA = "store_id bigint, sales_date date, orders bigint, revenue decimal(18,2)"
 
 
@@ -46,7 +47,8 @@ def start_live_sales(spark: SparkSession, data_dir: str, sink_dir: str, checkpoi
     def handle(touched: DataFrame, batch_id: int) -> None:
         counted = touched.where("earliest.taken_at = last_taken_at").select(
             "order_number", (F.col("first_taken_at") < F.col("last_taken_at")).alias("corrects"), "earliest.store_id", "earliest.sales_date", "earliest.total_amount",
-            F.pmod(F.xxhash64("order_number"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+            # An order number keeps its partition, so each task writes a single file.
+            (F.spark_partition_id() + FIRST_BUCKET).alias("bucket"))
         write_batch(spark, counted, f"{sink_dir}/counted", batch_id, ["bucket"])
         written = read_batches(spark, f"{sink_dir}/counted")
         if written is None:
@@ -55,7 +57,8 @@ def start_live_sales(spark: SparkSession, data_dir: str, sink_dir: str, checkpoi
         changes = counted.select("store_id", "sales_date", F.lit(1).alias("orders"), "total_amount")
         corrected = counted.where("corrects").select("order_number", "bucket")
         if buckets := [row["bucket"] for row in corrected.select("bucket").distinct().collect()]:
-            before = written.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)).join(corrected.select("order_number"), "order_number", "left_semi")
+            nearby = F.col("bucket").isin(buckets) | (F.col("bucket") < FIRST_BUCKET)
+            before = written.where((F.col("batch_id") < batch_id) & nearby).join(corrected.select("order_number"), "order_number", "left_semi")
             before = latest_by(before, ["order_number"], ["batch_id"], ["store_id", "sales_date", "total_amount"])
             changes = changes.union(before.select("store_id", "sales_date", F.lit(-1), -F.col("total_amount")))
         changes = changes.where("store_id is not null and sales_date is not null").select(

@@ -6,6 +6,7 @@ parts; the third part then arrives and the stream restarts from its checkpoint.
 
 import datetime as dt
 import functools
+import glob
 import os
 import shutil
 
@@ -84,6 +85,27 @@ def test_sales_board_is_the_same_in_any_order_of_arrival(spark, stage, sf_dir, m
     compare(sales.live_sales_stream(spark, data, sink_dir=sink), sales.LIVE_SALES_STREAM_SQL, sf_dir)
 
 
+def test_sales_stream_writes_one_file_per_state_partition(spark, stage):
+    data, parts, sink = stage("order_payloads", "received_at")
+    release(parts, data, "order_payloads")
+    sales.live_sales_stream(spark, data, sink_dir=sink)
+    counted = spark.read.parquet(f"{sink}/counted")
+    assert len(counted.inputFiles()) == counted.select("bucket").distinct().count() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_sales_stream_corrects_orders_in_buckets_of_earlier_versions(spark, stage, sf_dir):
+    data, parts, sink = stage("order_payloads", "received_at")
+    release(parts[1:], data, "order_payloads")
+    sales.live_sales_stream(spark, data, sink_dir=sink)
+    # Made up for the test: buckets in which a hash of the order number could have put them.
+    for bucket in glob.glob(f"{sink}/counted/batch_id=0/bucket=*"):
+        number = int(bucket.rpartition("=")[2])
+        os.rename(bucket, f"{os.path.dirname(bucket)}/bucket={sales.FIRST_BUCKET - 1 - number % sales.FIRST_BUCKET}")
+    release(parts[:1], data, "order_payloads")
+    compare(sales.live_sales_stream(spark, data, sink_dir=sink), sales.LIVE_SALES_STREAM_SQL, sf_dir)
+    assert spark.read.parquet(f"{sink}/counted").where("corrects").count() > 0
+
+
 def test_snapshots_spare_older_batches(spark, tmp_path):
     fold = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
     folder = str(tmp_path / "sums")
