@@ -6,11 +6,15 @@ import json
 import re
 import time
 import xml.etree.ElementTree as ET
+from decimal import Decimal
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import compare
+from sellerflow.operators import publishing as operators
 from sellerflow.operators import queue
 from sellerflow.operators import templates as tpl
 from sellerflow.operators.clients import StandInMarketplace
@@ -243,3 +247,31 @@ def test_enriched_listing_requests_use_optimized_text(spark, small_dir):
             assert (item.find(f"{NS}Description").text or "") == o["optimized_description"]
     for r in out.values():
         assert (r["status"] == "failed") == (r["payload"] is None) == (r["error"] is not None)
+
+
+def test_queue_run_takes_product_texts_for_due_items_only(spark, sf_dir, monkeypatch):
+    taken, fields = [], operators.listing_fields
+    monkeypatch.setattr(operators, "listing_fields", lambda listings, products: taken.append(listings.count()) or fields(listings, products))
+    assert taken == [publishing.publish_queue_run(spark, sf_dir).count()]
+
+
+def test_queue_run_keeps_items_of_missing_and_repeated_listings(spark, tmp_path):
+    at = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    tables = {
+        "publish_events": ("event_id long, queue_id string, listing_id long, marketplace string, event_type string, priority int, scheduled_at timestamp, attempt int, outcome string, error_class string, event_at timestamp", [
+            *[(n, f"q{n}", listing, "ebay", "enqueue", None, None, None, None, None, at) for n, listing in enumerate([1, 2, 3, 4, None, 99, 1, 1])],
+            (10, "q6", 1, "ebay", "attempt", None, None, 1, "failed", "TimeoutError", at),
+            (11, "q6", 1, "ebay", "attempt", None, None, 1, "success", None, at),
+            (12, "q7", 1, "ebay", "attempt", None, None, None, "success", None, at)]),
+        # Listing 2 comes twice, listing 3 has no product, and that of listing 4 is gone.
+        "listings": ("id long, product_id long, price decimal(10,2), quantity int, condition string, duration string", [
+            (1, 1, Decimal(5), 1, "1000", None), (2, 1, None, 1, "1000", None), (2, 2, Decimal(5), 1, "1000", None),
+            (3, None, Decimal(5), 1, "1000", None), (4, 9, Decimal(5), 1, "1000", None)]),
+        "products": ("id long, title string, description string, category_id string", [(1, "Lamp", "A lamp", "7"), (2, None, "No title", "7")]),
+    }
+    for name, (schema, rows) in tables.items():
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), tmp_path / f"{name}.parquet")
+    result = publishing.publish_queue_run(spark, str(tmp_path))
+    compare(result, publishing.PUBLISH_QUEUE_RUN_SQL, str(tmp_path))
+    assert sorted((r["queue_id"], r["attempt"], r["status"]) for r in result.collect()) == [
+        ("q0", 1, "published"), *[(q, 1, "failed") for q in ("q1", "q1", "q2", "q3", "q4", "q5")], ("q6", 2, "published"), ("q7", 1, "published")]
