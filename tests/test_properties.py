@@ -128,6 +128,14 @@ def test_no_unpartitioned_window_over_fact_tables(spark, small_dir, job):
             assert not re.search(r"\], \[\], \[", line), line
 
 
+def test_due_items_sends_fields_not_whole_events_to_the_last_grouping(spark, small_dir):
+    from sellerflow.operators import queue
+
+    due = queue.due_items(read_table(spark, small_dir, "publish_events"))
+    last = next(line for line in due._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line)
+    assert "AS enqueued" in last and not re.search(r"\bevent#", last)
+
+
 def test_due_listings_per_marketplace_matches_plain_python(spark, small_dir):
     from sellerflow.operators import queue
 
