@@ -15,7 +15,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerflow.llm.components import components
@@ -88,10 +88,16 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
     ``prints`` has a ``node`` (long) for each distinct fingerprint ``bits``. No pair is missed.
 
-    A fingerprint visits up to 65 cells at the default distance. Spark doesn't count on that when it estimates sizes, so
-    the merge join is asked for: else it would broadcast all cells.
+    A fingerprint visits up to 65 cells at the default distance, and is alone in most of them. Only cells with several visitors
+    are joined. Visits are dealt by the upper half of the counts, which half of a fingerprint's cells have in common: they
+    travel together, and so compress well, however many partitions there are.
+
+    Spark doesn't count on so many cells when it estimates sizes, so the merge join is asked for: else it could broadcast them.
     """
     cells = prints.select("node", "bits", F.explode(_cells(segment_counts(F.col("bits")), (max_distance + 1) // 2)).alias("cell"))
+    upper = F.shiftright("cell", 32)
+    visited = cells.repartition(upper).withColumn("visitors", F.count("*").over(Window.partitionBy("cell", upper)))
+    cells = stored(visited.where("visitors > 1").select("node", "bits", "cell"), "shared_cells")
     near = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.node") < F.col("y.node")) & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= max_distance)
     return cells.alias("x").join(cells.alias("y").hint("merge"), near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 

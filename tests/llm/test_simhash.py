@@ -3,7 +3,9 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
+from sellerflow.llm import simhash
 from sellerflow.llm.simhash import link_fingerprints, near_duplicates, one_of_each_group
+from sellerflow.llm.text import stored
 
 
 def plain_fingerprint(text):
@@ -50,6 +52,16 @@ def test_links_of_random_bits(spark):
     assert found == {(i, j) for i, x in enumerate(bits) for j, y in enumerate(bits) if i < j and (x ^ y).bit_count() <= 2}
 
 
+def test_cells_with_one_visitor_are_not_joined(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(simhash, "stored", lambda frame, job: kept.append(frame) or stored(frame, job))
+    # The first two differ in one bit; the third is far from both, and so is one without a fingerprint.
+    frame = spark.createDataFrame([(1, 0), (2, 1), (3, -1), (4, None)], "node long, bits long")
+    assert {tuple(r) for r in link_fingerprints(frame).collect()} == {(1, 2)}
+    assert kept[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.node for r in kept[0].collect()} == {1, 2}
+
+
 def test_cells_of_a_small_table_are_not_broadcast(spark, capsys):
     link_fingerprints(spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("bits"))).explain()
     plan = capsys.readouterr().out
